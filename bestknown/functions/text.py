@@ -12,8 +12,18 @@ from pyspark.sql import functions as F
 # Java regex: one Unicode white-space character (tabs, newlines, no-break
 # spaces, ideographic space, ...), not only the ASCII space that trim() removes.
 _WS = r"\p{IsWhite_Space}"
-_EDGE_WS = rf"^{_WS}+|{_WS}+$"
 _INNER_WS = rf"{_WS}+"
+# The Unicode White_Space characters, for trimming both ends with trim(),
+# which only looks at the characters it removes: tab, line feed, line
+# tabulation, form feed, carriage return, space, next line, no-break space,
+# ogham space mark, en quad through hair space (U+2000-U+200A), line
+# separator, paragraph separator, narrow no-break space, medium mathematical
+# space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 # A maximal run of letters, or a maximal run of anything else.
 _LETTER_RUNS = r"(\p{L}+|\P{L}+)"
 
@@ -27,13 +37,16 @@ def _col(c: str | Column) -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def missing_to_null(c: str | Column, tokens=MISSING_TEXT) -> Column:
     """Turn the given exact texts (default: empty and 'nan') into NULL."""
     c = _col(c)
-    return F.when(~c.isin(*tokens), c)
+    out = c
+    for token in tokens:
+        out = F.nullif(out, F.lit(token))
+    return out
 
 
 def clean_text(c: str | Column, tokens=MISSING_TEXT) -> Column:
@@ -65,5 +78,4 @@ def normalize_family(c: str | Column, collapse: bool = True) -> Column:
     s = strip_ws(_col(c))
     if collapse:
         s = collapse_ws(s)
-    key = title_case(s)
-    return F.when(key != "", key)
+    return F.nullif(title_case(s), F.lit(""))
