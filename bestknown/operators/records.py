@@ -62,14 +62,26 @@ def value_summary(
 
     ``_first`` is a struct (year, order_col, *carry) of that earliest row and
     ``n_rows`` counts the group's rows holding the value.
+
+    Without ``carry`` the rows first go through a hash aggregation to
+    (keys, value, year) -> least order_col, whose buffers are fixed-width, so
+    the full table only meets a map-side hash aggregate; the struct minimum
+    then runs on that much smaller table.
     """
+    if carry:
+        source, rows = df, F.count(F.lit(1))
+    else:
+        source = df.groupBy(*keys, metric, year_col).agg(
+            F.min(order_col).alias(order_col), F.count(F.lit(1)).alias("n_rows")
+        )
+        rows = F.sum("n_rows")
     position = F.struct(
         F.col(year_col).alias(year_col),
         F.col(order_col).alias(order_col),
         *[F.col(c).alias(c) for c in carry],
     )
-    return df.groupBy(*keys, metric).agg(
-        F.min(position).alias(_FIRST), F.count(F.lit(1)).alias("n_rows")
+    return source.groupBy(*keys, metric).agg(
+        F.min(position).alias(_FIRST), rows.cast("long").alias("n_rows")
     )
 
 
