@@ -324,3 +324,33 @@ def progression_summary(
         F.coalesce("n_improvements", F.lit(0)).cast("long").alias("n_improvements"),
         "last_improvement_year",
     )
+
+
+def record_intervals(
+    df: DataFrame,
+    keys: Sequence[str] = presets.PROBLEM_KEYS,
+    metric: str = "time_class",
+    year_col: str = "year",
+    order_col: str = "row_id",
+) -> DataFrame:
+    """Years between each non-first improvement and the improvement before it.
+
+    One row per non-first improvement: keys, order_col, year, metric,
+    ``previous_year`` (the year of the group's previous improvement, the
+    first row counting as one) and ``gap_years``. Works on the small event
+    table only, whose size per group is bounded by distinct metric values.
+    """
+    events = progression_events(df, keys, metric, year_col, order_col)
+    w = Window.partitionBy(*keys).orderBy(year_col, order_col)
+    ordered = events.select(
+        *keys, order_col, year_col, metric, "is_first",
+        F.lag(year_col).over(w).alias("previous_year"),
+    )
+    return ordered.where(~F.col("is_first")).select(
+        *keys,
+        order_col,
+        year_col,
+        metric,
+        "previous_year",
+        (F.col(year_col) - F.col("previous_year")).alias("gap_years"),
+    )

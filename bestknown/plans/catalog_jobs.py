@@ -277,3 +277,29 @@ def report_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return primary.report_totals(
         primary.default_period_reports(clean_algorithms(spark, tables_dir))
     )
+
+
+def family_progression_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each family's history with variations pooled: rows, first year, records, best class.
+
+    Records are judged per family over all its variations (the first row of
+    the family is not counted); ``best_class`` is the least time class.
+    """
+    clean = clean_algorithms(spark, tables_dir)
+    summary = records.progression_summary(clean, keys=presets.FAMILY_KEYS)
+    best = clean.groupBy("family").agg(F.min("time_class").alias("best_class"))
+    return summary.join(best, "family").select(
+        "family",
+        "n_rows",
+        "first_year",
+        F.col("n_improvements").alias("n_records"),
+        F.col("last_improvement_year").alias("last_record_year"),
+        "best_class",
+    )
+
+
+def record_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years each problem waited between successive improvements of its time class."""
+    return records.record_intervals(clean_algorithms(spark, tables_dir)).select(
+        "row_id", "family", "variation", "year", "time_class", "previous_year", "gap_years"
+    )

@@ -334,3 +334,31 @@ REPORT_TOTALS_SQL = f"""
 SELECT report, CAST(sum(n) AS BIGINT) AS total, CAST(max(n) AS BIGINT) AS peak, max(value) AS peak_pct
 FROM ({DEFAULT_PERIOD_REPORTS_SQL}) GROUP BY report
 """
+
+FAMILY_PROGRESSION_SUMMARY_SQL = f"""
+WITH {_A},
+m AS (
+  SELECT family, year, time_class,
+         row_number() OVER (PARTITION BY family ORDER BY year, row_id) = 1 AS is_first,
+         min(time_class) OVER (PARTITION BY family ORDER BY year, row_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM a
+)
+SELECT family, CAST(count(*) AS BIGINT) AS n_rows, min(year) AS first_year,
+       CAST(count(*) FILTER (WHERE NOT is_first AND time_class IS NOT NULL
+                             AND (prior IS NULL OR time_class < prior)) AS BIGINT) AS n_records,
+       max(year) FILTER (WHERE NOT is_first AND time_class IS NOT NULL
+                         AND (prior IS NULL OR time_class < prior)) AS last_record_year,
+       min(time_class) AS best_class
+FROM m GROUP BY family
+"""
+
+RECORD_INTERVALS_SQL = f"""
+WITH mk AS ({MARK_IMPROVEMENTS_SQL}),
+ev AS (
+  SELECT *, lag(year) OVER (PARTITION BY family, variation ORDER BY year, row_id) AS previous_year
+  FROM mk WHERE is_improvement
+)
+SELECT row_id, family, variation, year, time_class, previous_year, year - previous_year AS gap_years
+FROM ev WHERE NOT is_first
+"""

@@ -45,6 +45,8 @@ STATEMENTS = {
     "family_improvement_share_per_decade": c.FAMILY_IMPROVEMENT_SHARE_PER_DECADE_SQL,
     "cumulative_families_improved_per_year": c.CUMULATIVE_FAMILIES_IMPROVED_PER_YEAR_SQL,
     "report_totals": c.REPORT_TOTALS_SQL,
+    "family_progression_summary": c.FAMILY_PROGRESSION_SUMMARY_SQL,
+    "record_intervals": c.RECORD_INTERVALS_SQL,
     "primary_report_run": c.DEFAULT_PERIOD_REPORTS_SQL,
     "clean_categories": s.CLEAN_CATEGORIES_SQL,
     "serial_filter": s.SERIAL_FILTER_SQL,
