@@ -1,137 +1,94 @@
 """Strict improvement events maintained from a stream of algorithm rows.
 
 Rows may arrive in any order and in any batching: a late row (earlier year,
-or earlier row id within a year) can withdraw a later event or add one. The
-state kept per problem is exactly what can still matter:
-
-* the problem's first row (year, row_id, value), which is never an event;
-* its *staircase*: the rows with a metric that are strict records so far.
-
-A row that is not on the staircase can never become a record again, since
-new rows only lower the minimum before it. So merging a batch means
-recomputing records over (staircase + first row + new rows), and the state
-stays bounded by the number of distinct metric values per problem, however
-many rows a problem holds. Each batch's rows for a problem are folded in
-chunk by chunk, so a hot problem never has to fit in memory at once.
-
-Every time a problem is touched, its whole current event list is emitted
-with a per-problem version number (plus one marker row without a row id, so
-a problem whose events all vanished is recorded too). The sink writes each
-micro-batch to its own folder, overwriting it on replay, so a restarted
-query that re-runs a batch writes the same files again; the final result
-keeps, per problem, the rows of its latest version.
+or earlier row id within a year) can withdraw a later event or add one. What
+must be kept per problem to stay exact is small:
+
+* the problem's first row, which is never an event;
+* its current records: rows with a value below every earlier value.
+
+A row that is not one of these can never become a record again, since new
+rows only lower the minimum before it. So each micro-batch is reduced on the
+JVM, map-side, to (problem, value) -> earliest row (the same summary that
+batch record marking uses, so a hot problem costs no more than a cold one),
+unioned with the previous snapshot of kept rows, and the records are found
+again over that union. The result is written as the snapshot of this batch
+id; its size is problems times distinct values, independent of input size.
+
+Exactly once: the stream's checkpoint fixes which files form each batch, and
+batch N always rebuilds snapshot N from snapshot N - 1, overwriting it, so a
+batch that is replayed after a failure writes the same snapshot again. A
+stop and restart continues from the last committed batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
+from bestknown import presets
 from bestknown.operators.cleaning import clean_algorithms
-from bestknown.session import ship_package
+from bestknown.operators.records import summary_events, value_summary
 
-STATE_SCHEMA = (
-    "version long, first_year int, first_row long, first_value double, "
-    "rec_years array<int>, rec_rows array<bigint>, rec_values array<double>"
-)
-CHANGE_SCHEMA = (
-    "family string, variation string, version long, row_id long, year int, time_class double"
+KEYS = presets.PROBLEM_KEYS
+METRIC = "time_class"
+SNAPSHOT_SCHEMA = (
+    "family string, variation string, year int, row_id bigint, time_class double, "
+    "is_first boolean, is_record boolean"
 )
 EVENT_COLUMNS = ("row_id", "family", "variation", "year", "time_class")
 
 
-def _records(years: np.ndarray, rows: np.ndarray, values: np.ndarray):
-    """Strict records (with a value) and the first row among candidate rows."""
-    order = np.lexsort((rows, years))
-    years, rows, values = years[order], rows[order], values[order]
-    first = (int(years[0]), int(rows[0]), float(values[0]))
-    filled = np.where(np.isnan(values), np.inf, values)
-    prior = np.minimum.accumulate(np.concatenate(([np.inf], filled[:-1])))
-    keep = ~np.isnan(values) & (filled < prior)
-    return first, years[keep], rows[keep], values[keep]
-
-
-def _advance(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        version, fy, fr, fv, ry, rr, rv = state.get
-        first = (fy, fr, np.nan if fv is None else fv)
-        rec = (
-            np.asarray(ry, dtype=np.int64),
-            np.asarray(rr, dtype=np.int64),
-            np.asarray(rv, dtype=np.float64),
-        )
-    else:
-        version, first = 0, None
-        rec = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float64))
-    for chunk in batches:
-        years = [rec[0], chunk["year"].to_numpy(np.int64)]
-        rows = [rec[1], chunk["row_id"].to_numpy(np.int64)]
-        values = [rec[2], chunk["time_class"].to_numpy(np.float64, na_value=np.nan)]
-        if first is not None:
-            years.append(np.array([first[0]], np.int64))
-            rows.append(np.array([first[1]], np.int64))
-            values.append(np.array([first[2]], np.float64))
-        first, *rec = _records(np.concatenate(years), np.concatenate(rows), np.concatenate(values))
-        # A duplicate delivery of a row yields the same position twice; keep one.
-        _, uniq = np.unique(rec[1], return_index=True)
-        rec = tuple(a[np.sort(uniq)] for a in rec)
-    version += 1
-    state.update(
-        (
-            version,
-            first[0],
-            first[1],
-            None if np.isnan(first[2]) else first[2],
-            [int(y) for y in rec[0]],
-            [int(r) for r in rec[1]],
-            [float(v) for v in rec[2]],
-        )
-    )
-    later = rec[1] != first[1]
-    family, variation = key
-    n = int(later.sum())
-    yield pd.DataFrame(
-        {
-            "family": [family] * (n + 1),
-            "variation": [variation] * (n + 1),
-            "version": [version] * (n + 1),
-            "row_id": pd.array([None, *rec[1][later].tolist()], dtype="Int64"),
-            "year": pd.array([None, *rec[0][later].tolist()], dtype="Int32"),
-            "time_class": pd.array([None, *rec[2][later].tolist()], dtype="Float64"),
-        }
-    )
+def _snapshot_path(out_dir: str, batch_id: int) -> str:
+    return f"{out_dir}/snapshots/batch_id={batch_id}"
 
 
-def improvement_changes(raw_stream: DataFrame) -> DataFrame:
-    """Per-problem snapshots of the current events, from a stream of raw sheet rows."""
-    ship_package(raw_stream.sparkSession)
-    clean = clean_algorithms(raw_stream).select("row_id", "family", "variation", "year", "time_class")
-    return clean.groupBy("family", "variation").applyInPandasWithState(
-        _advance, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+def _previous_snapshot(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
+    if batch_id == 0:
+        return None
+    try:
+        return spark.read.schema(SNAPSHOT_SCHEMA).parquet(_snapshot_path(out_dir, batch_id - 1))
+    except AnalysisException:
+        return None
+
+
+def merge_batch(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """The new snapshot of kept rows from a batch of raw rows and the previous snapshot."""
+    rows = clean_algorithms(batch).select("row_id", *KEYS, "year", METRIC)
+    summary = value_summary(rows, KEYS, METRIC).select(*KEYS, METRIC, "_first")
+    if previous is not None:
+        kept = previous.select(
+            *KEYS, METRIC, F.struct(F.col("year"), F.col("row_id")).alias("_first")
+        )
+        summary = (
+            summary.unionByName(kept)
+            .groupBy(*KEYS, METRIC)
+            .agg(F.min("_first").alias("_first"))
+        )
+    return summary_events(summary, KEYS, METRIC).select(
+        *KEYS, "year", "row_id", METRIC, "is_first", "is_record"
     )
 
 
 def run_improvement_stream(
     raw_stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ):
-    """Start the query that keeps ``out_dir`` up to date; returns the StreamingQuery.
+    """Start the query that keeps the snapshots in ``out_dir``; returns the StreamingQuery.
 
     Progress lives in ``checkpoint_dir``; restarting with the same folders
     resumes after the last committed batch.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}")
+        spark = batch.sparkSession
+        previous = _previous_snapshot(spark, out_dir, batch_id)
+        merge_batch(batch, previous).write.mode("overwrite").parquet(
+            _snapshot_path(out_dir, batch_id)
+        )
 
     writer = (
-        improvement_changes(raw_stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        raw_stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
     )
     if available_now:
@@ -140,11 +97,11 @@ def run_improvement_stream(
 
 
 def current_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The maintained events: per problem, the rows of its latest snapshot."""
-    changes = spark.read.schema(CHANGE_SCHEMA).parquet(f"{out_dir}/changes")
-    latest = F.max("version").over(Window.partitionBy("family", "variation"))
-    return (
-        changes.withColumn("_latest", latest)
-        .where((F.col("version") == F.col("_latest")) & F.col("row_id").isNotNull())
-        .select(*EVENT_COLUMNS)
+    """The maintained events: non-first records of the latest snapshot."""
+    snapshots = spark.read.schema(SNAPSHOT_SCHEMA + ", batch_id bigint").parquet(
+        f"{out_dir}/snapshots"
     )
+    latest = snapshots.select(F.max("batch_id")).scalar()
+    return snapshots.where(
+        (F.col("batch_id") == latest) & F.col("is_record") & ~F.col("is_first")
+    ).select(*EVENT_COLUMNS)

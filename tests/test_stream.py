@@ -39,6 +39,10 @@ def test_stream_equals_batch_with_late_rows_and_restart(spark, small_dir, scratc
     improvements.run_improvement_stream(_stream(spark, src), out, ckpt).awaitTermination()
     # Replaying a finished stream changes nothing.
     improvements.run_improvement_stream(_stream(spark, src), out, ckpt).awaitTermination()
+    # Rows delivered a second time, in a later file, are not counted twice.
+    parts.append(pieces[::7])
+    add_file(len(parts) - 1)
+    improvements.run_improvement_stream(_stream(spark, src), out, ckpt).awaitTermination()
 
     want = improvement_events(clean_algorithms(table)).select(*improvements.EVENT_COLUMNS)
     assert rows_of(improvements.current_events(spark, out)) == rows_of(want)
