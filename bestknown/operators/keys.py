@@ -57,7 +57,14 @@ def family_filter(df: DataFrame, name: str, col: str = "family") -> DataFrame:
     return df.where(F.lower(F.col(col)) == F.lit(name.lower()))
 
 
-def resolve_family(requests: DataFrame, rows: DataFrame) -> DataFrame:
+def family_first_rows(rows: DataFrame) -> DataFrame:
+    """(category, family, first_row): each family's least row_id per category."""
+    return rows.groupBy("category", "family").agg(F.min("row_id").alias("first_row"))
+
+
+def resolve_family(
+    requests: DataFrame, rows: DataFrame | None = None, families: DataFrame | None = None
+) -> DataFrame:
     """Match each requested family name to one family per category.
 
     For each (requested, category): the family equal to the name ignoring
@@ -67,9 +74,11 @@ def resolve_family(requests: DataFrame, rows: DataFrame) -> DataFrame:
 
     ``requests`` has one column ``requested``; it is a short list chosen by a
     user or by a top-n selection, so it is broadcast and each family is
-    tested against it in one pass over the (category, family) table.
+    tested against it in one pass over the (category, family) table. Pass
+    either the rows or their ``family_first_rows`` table.
     """
-    families = rows.groupBy("category", "family").agg(F.min("row_id").alias("first_row"))
+    if families is None:
+        families = family_first_rows(rows)
     req = F.broadcast(
         requests.select(
             "requested",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bestknown import presets
 from bestknown.functions.labels import event_label
 from bestknown.operators import compare, keys, periods, records, stats
+from bestknown.session import checkpoint_root
 
 
 def _quantum(cats: DataFrame) -> DataFrame:
@@ -124,14 +125,48 @@ def tradeoff_report(cats: DataFrame, k: int = presets.TRADEOFF_MIN_ROWS) -> Data
     )
 
 
-def record_frontier(cats: DataFrame) -> DataFrame:
-    """Strict record events per (category, family), variations pooled, with labels."""
+def family_summary(cats: DataFrame) -> DataFrame:
+    """One pass over the rows: per (category, family, class) the earliest row and least row id.
+
+    The earliest row carries its event label. Record frontiers, the family
+    selection and name resolution of the timeline all read this table, whose
+    size is families times distinct classes, so the rows are scanned once.
+    """
     labelled = cats.withColumn("label", event_label(None, "variation"))
-    return records.record_frontier(labelled, carry=["label"]).select(
-        "category", "family", "seq", "row_id", "year", "time_class", "label"
+    return labelled.groupBy("category", "family", "time_class").agg(
+        F.min(F.struct("year", "row_id", "label")).alias("_first"),
+        F.min("row_id").alias("first_row"),
     )
 
 
+def _materialized(summary: DataFrame) -> DataFrame:
+    """Write the (small) summary to the shared checkpoint folder and read it from there.
+
+    Several branches read the summary with different columns pruned, which
+    keeps Spark from reusing one computation; a reliable checkpoint makes
+    them share one scan of the rows.
+    """
+    checkpoint_root(summary.sparkSession)
+    return summary.checkpoint(eager=True)
+
+
+def frontier_from_summary(summary: DataFrame) -> DataFrame:
+    """Record events per (category, family) from ``family_summary``, numbered by seq."""
+    keys_ = ("category", "family")
+    events = records.summary_events(
+        summary.where(F.col("time_class").isNotNull()), keys_, "time_class", carry=["label"]
+    )
+    order = Window.partitionBy(*keys_).orderBy("year", "row_id")
+    return events.where(F.col("is_record")).select(
+        *keys_, F.row_number().over(order).alias("seq"), "row_id", "year", "time_class", "label"
+    )
+
+
+def record_frontier(cats: DataFrame) -> DataFrame:
+    """Strict record events per (category, family), variations pooled, with labels."""
+    return frontier_from_summary(family_summary(cats))
+
+
 def step_series(cats: DataFrame, extend_to: int = presets.TIMELINE_EXTEND_TO) -> DataFrame:
     """Step-line vertices of best-known class per (category, family)."""
     return records.step_vertices(record_frontier(cats), extend_to=extend_to)
@@ -147,11 +182,14 @@ def select_families(
     ``events`` is a family's quantum record count minus one. Columns: rank,
     family, events.
     """
-    frontier = records.record_frontier(_quantum(cats), keys=("family",))
+    return _select_from_frontier(record_frontier(_quantum(cats)), cats.sparkSession, n, priority)
+
+
+def _select_from_frontier(frontier: DataFrame, spark, n: int, priority: Sequence[str]) -> DataFrame:
+    frontier = frontier.where(F.col("category") == "quantum")
     counts = frontier.groupBy("family").agg(
         F.greatest(F.count(F.lit(1)) - 1, F.lit(0)).cast("long").alias("events")
     )
-    spark = cats.sparkSession
     prio = spark.createDataFrame(
         [(name, i) for i, name in enumerate(priority)], "family string, _prio int"
     )
@@ -161,15 +199,21 @@ def select_families(
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "family", "events")
 
 
-def resolve_family(cats: DataFrame, families: Sequence[str] | None = None) -> DataFrame:
-    """Each requested name matched to one family per category (default: selected families)."""
+def _resolved(summary: DataFrame, frontier: DataFrame, spark, families: Sequence[str] | None) -> DataFrame:
     if families is None:
-        requests = select_families(cats).select(F.col("family").alias("requested"))
+        requests = _select_from_frontier(
+            frontier, spark, presets.TIMELINE_FAMILIES, presets.TIMELINE_PRIORITY
+        ).select(F.col("family").alias("requested"))
     else:
-        requests = cats.sparkSession.createDataFrame(
-            [(f,) for f in families], "requested string"
-        )
-    return keys.resolve_family(requests, cats)
+        requests = spark.createDataFrame([(f,) for f in families], "requested string")
+    first_rows = summary.groupBy("category", "family").agg(F.min("first_row").alias("first_row"))
+    return keys.resolve_family(requests, families=first_rows)
+
+
+def resolve_family(cats: DataFrame, families: Sequence[str] | None = None) -> DataFrame:
+    """Each requested name matched to one family per category (default: selected families)."""
+    summary = _materialized(family_summary(cats))
+    return _resolved(summary, frontier_from_summary(summary), cats.sparkSession, families)
 
 
 def timeline_report(
@@ -179,15 +223,17 @@ def timeline_report(
 ) -> DataFrame:
     """Step lines of best-known class per category for chosen or given families.
 
-    Only rows of the resolved families are marked, so the record search runs
-    on the few families drawn rather than on the whole table.
+    Selection, name resolution and the step lines all come from one summary
+    of the rows, so the table is scanned once.
     """
-    resolved = resolve_family(cats, families)
+    summary = _materialized(family_summary(cats))
+    frontier = frontier_from_summary(summary)
+    resolved = _resolved(summary, frontier, cats.sparkSession, families)
     # Resolved pairs are at most (names x categories): a bounded broadcast.
-    picked = cats.join(F.broadcast(resolved.select("category", "family").distinct()),
-                       ["category", "family"], "left_semi")
-    frontier = record_frontier(picked)
-    steps = records.step_vertices(frontier, extend_to=extend_to, carry=["label"])
+    picked = frontier.join(
+        F.broadcast(resolved.select("category", "family").distinct()), ["category", "family"], "left_semi"
+    )
+    steps = records.step_vertices(picked, extend_to=extend_to, carry=["label"])
     lines = steps.join(F.broadcast(resolved), ["category", "family"])
     return lines.select(
         "requested",
