@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bestknown import presets
 from bestknown.operators import periods, records
 from bestknown.operators.keys import restrict_to_known
+from bestknown.session import checkpoint_root
 
 _BINS = (periods.BY_YEAR, periods.BY_DECADE)
 
@@ -100,18 +101,18 @@ def family_improvements_report(
     return periods.with_running_total(series) if show_cumulative else series
 
 
-# The ten reports of the default primary run: (name, builder).
+# The ten reports of the default primary run: (name, what is counted, period kind).
 DEFAULT_RUN = (
-    ("problems_year", lambda a: introductions_report(a, by="problem", bin_by="year")),
-    ("problems_decade", lambda a: introductions_report(a, by="problem", bin_by="decade")),
-    ("families_year", lambda a: introductions_report(a, by="family", bin_by="year")),
-    ("families_decade", lambda a: introductions_report(a, by="family", bin_by="decade")),
-    ("improvements_year", lambda a: improvements_report(a, bin_by="year")),
-    ("improvements_decade", lambda a: improvements_report(a, bin_by="decade")),
-    ("families_improved_year", lambda a: family_improvements_report(a, bin_by="year")),
-    ("families_improved_decade", lambda a: family_improvements_report(a, bin_by="decade")),
-    ("family_share_year", lambda a: family_improvements_report(a, bin_by="year", as_fraction=True)),
-    ("family_share_decade", lambda a: family_improvements_report(a, bin_by="decade", as_fraction=True)),
+    ("problems_year", "problems", "year"),
+    ("problems_decade", "problems", "decade"),
+    ("families_year", "families", "year"),
+    ("families_decade", "families", "decade"),
+    ("improvements_year", "improvements", "year"),
+    ("improvements_decade", "improvements", "decade"),
+    ("families_improved_year", "families_improved", "year"),
+    ("families_improved_decade", "families_improved", "decade"),
+    ("family_share_year", "family_share", "year"),
+    ("family_share_decade", "family_share", "decade"),
 )
 
 
@@ -119,10 +120,30 @@ def default_period_reports(algorithms: DataFrame) -> DataFrame:
     """All ten default reports in one table: report, period, label, n, value.
 
     ``value`` is the percentage for the share reports and NULL otherwise.
+    All ten come from one aggregation of the table to (problem, class) ->
+    earliest row, written once to the checkpoint folder: events, first
+    years per problem and family, and the family count all derive from it,
+    so the table is scanned once rather than once per report.
     """
+    checkpoint_root(algorithms.sparkSession)
+    keys_ = presets.PROBLEM_KEYS
+    summary = records.value_summary(algorithms, keys_, "time_class").checkpoint(eager=True)
+    events = records.summary_events(summary, keys_, "time_class").where(~F.col("is_first"))
+    problem_firsts = summary.groupBy(*keys_).agg(F.min("_first.year").alias("first_year"))
+    family_firsts = problem_firsts.groupBy("family").agg(F.min("first_year").alias("first_year"))
+    n_families = family_firsts.select(F.count(F.lit(1))).scalar()
+    builders = {
+        "problems": lambda by: periods.count_per_period(problem_firsts, by, year_col="first_year"),
+        "families": lambda by: periods.count_per_period(family_firsts, by, year_col="first_year"),
+        "improvements": lambda by: periods.count_per_period(events, by),
+        "families_improved": lambda by: periods.count_per_period(events, by, distinct=["family"]),
+        "family_share": lambda by: periods.with_share(
+            periods.count_per_period(events, by, distinct=["family"]), n_families
+        ),
+    }
     out = None
-    for name, build in DEFAULT_RUN:
-        series = build(algorithms)
+    for name, what, by in DEFAULT_RUN:
+        series = builders[what](by)
         value = F.col("pct") if "pct" in series.columns else F.lit(None).cast("double")
         part = series.select(F.lit(name).alias("report"), "period", "label", "n", value.alias("value"))
         out = part if out is None else out.unionByName(part)
