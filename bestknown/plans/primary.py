@@ -25,12 +25,18 @@ def _check(bin_by: str) -> None:
         raise ValueError(f"unknown bin_by {bin_by!r}; use 'year' or 'decade'")
 
 
-def _scope(algorithms: DataFrame, problems: DataFrame | None, restrict: bool) -> DataFrame:
+def _known(per_problem: DataFrame, problems: DataFrame | None, restrict: bool) -> DataFrame:
+    """Keep per-problem rows whose problem is listed, when asked.
+
+    Restricting to known problems keeps or drops whole problems, and first
+    years and records are judged per problem, so the restriction is applied
+    to the small per-problem results instead of to the algorithm rows.
+    """
     if not restrict:
-        return algorithms
+        return per_problem
     if problems is None:
         raise ValueError("restricting to known problems needs the problem table")
-    return restrict_to_known(algorithms, problems)
+    return restrict_to_known(per_problem, problems)
 
 
 def introductions_report(
@@ -46,14 +52,11 @@ def introductions_report(
     Columns: period, label, n[, cumulative].
     """
     _check(bin_by)
-    if by == "problem":
-        keys = presets.PROBLEM_KEYS
-    elif by == "family":
-        keys = presets.FAMILY_KEYS
-    else:
+    if by not in ("problem", "family"):
         raise ValueError(f"unknown by {by!r}; use 'problem' or 'family'")
-    scoped = _scope(algorithms, problems, restrict_to_problems)
-    firsts = records.first_year(scoped, keys)
+    firsts = _known(records.first_year(algorithms), problems, restrict_to_problems)
+    if by == "family":
+        firsts = firsts.groupBy("family").agg(F.min("first_year").alias("first_year"))
     series = periods.count_per_period(firsts, bin_by, year_col="first_year")
     return periods.with_running_total(series) if show_cumulative else series
 
@@ -69,8 +72,8 @@ def improvements_report(
 ) -> DataFrame:
     """Strict improvement events per period. Columns: period, label, n[, cumulative]."""
     _check(bin_by)
-    scoped = _scope(algorithms, problems, restrict_to_problems)
-    events = records.improvement_events(scoped, metric=metric, include_first=include_first)
+    events = records.improvement_events(algorithms, metric=metric, include_first=include_first)
+    events = _known(events, problems, restrict_to_problems)
     series = periods.count_per_period(events, bin_by)
     return periods.with_running_total(series) if show_cumulative else series
 
@@ -92,11 +95,12 @@ def family_improvements_report(
     more than once. Columns: period, label, n[, pct | cumulative].
     """
     _check(bin_by)
-    scoped = _scope(algorithms, problems, restrict_to_problems)
-    events = records.improvement_events(scoped, include_first=include_first)
+    events = records.improvement_events(algorithms, include_first=include_first)
+    events = _known(events, problems, restrict_to_problems)
     series = periods.count_per_period(events, bin_by, distinct=["family"])
     if as_fraction:
-        n_families = scoped.select(F.count_distinct("family")).scalar()
+        in_scope = _known(records.first_year(algorithms), problems, restrict_to_problems)
+        n_families = in_scope.select(F.count_distinct("family")).scalar()
         return periods.with_share(series, n_families)
     return periods.with_running_total(series) if show_cumulative else series
 
