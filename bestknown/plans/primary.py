@@ -99,7 +99,11 @@ def family_improvements_report(
     events = _known(events, problems, restrict_to_problems)
     series = periods.count_per_period(events, bin_by, distinct=["family"])
     if as_fraction:
-        in_scope = _known(records.first_year(algorithms), problems, restrict_to_problems)
+        in_scope = (
+            _known(records.first_year(algorithms), problems, True)
+            if restrict_to_problems
+            else algorithms
+        )
         n_families = in_scope.select(F.count_distinct("family")).scalar()
         return periods.with_share(series, n_families)
     return periods.with_running_total(series) if show_cumulative else series
