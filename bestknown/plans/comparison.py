@@ -167,6 +167,21 @@ def record_frontier(cats: DataFrame) -> DataFrame:
     return frontier_from_summary(family_summary(cats))
 
 
+def category_record_intervals(cats: DataFrame) -> DataFrame:
+    """Years between successive records of each family in each category.
+
+    One row per record after a family's first: category, family, seq, row_id,
+    year, time_class, previous_year and gap_years. Computed on the frontier,
+    whose size per family is bounded by its distinct classes.
+    """
+    frontier = record_frontier(cats)
+    w = Window.partitionBy("category", "family").orderBy("seq")
+    return frontier.select(
+        "category", "family", "seq", "row_id", "year", "time_class",
+        F.lag("year").over(w).alias("previous_year"),
+    ).where(F.col("seq") > 1).withColumn("gap_years", F.col("year") - F.col("previous_year"))
+
+
 def step_series(cats: DataFrame, extend_to: int = presets.TIMELINE_EXTEND_TO) -> DataFrame:
     """Step-line vertices of best-known class per (category, family)."""
     return records.step_vertices(record_frontier(cats), extend_to=extend_to)

@@ -133,3 +133,8 @@ def resolve_family(spark: SparkSession, tables_dir: str) -> DataFrame:
 def timeline_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Step lines of best-known class over time per category for the selected families."""
     return comparison.timeline_report(clean_categories(spark, tables_dir))
+
+
+def category_record_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years between successive records per family in each category."""
+    return comparison.category_record_intervals(clean_categories(spark, tables_dir))

@@ -298,3 +298,13 @@ SELECT res.requested, st.category, st.family, st.vertex, st.x, st.y, st.is_event
        CASE WHEN st.is_event THEN st.label ELSE '' END AS label
 FROM st JOIN res ON res.category = st.category AND res.family = st.family
 """
+
+CATEGORY_RECORD_INTERVALS_SQL = f"""
+WITH {_C}, fr AS ({_frontier('cats')})
+SELECT * FROM (
+  SELECT category, family, seq, row_id, year, time_class,
+         lag(year) OVER (PARTITION BY category, family ORDER BY seq) AS previous_year,
+         year - lag(year) OVER (PARTITION BY category, family ORDER BY seq) AS gap_years
+  FROM fr)
+WHERE seq > 1
+"""

@@ -70,4 +70,5 @@ STATEMENTS = {
     "select_families": s.SELECT_FAMILIES_SQL,
     "resolve_family": s.RESOLVE_FAMILY_SQL,
     "timeline_report": s.TIMELINE_REPORT_SQL,
+    "category_record_intervals": s.CATEGORY_RECORD_INTERVALS_SQL,
 }
