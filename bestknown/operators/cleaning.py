@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from bestknown import presets
 from bestknown.functions.numbers import parse_number, truncate_int
 from bestknown.functions.text import clean_text, normalize_family
+from bestknown.operators.compare import union_categories
 
 
 def rename_headers(df: DataFrame, headers: Mapping[str, str]) -> DataFrame:
@@ -179,10 +180,10 @@ def clean_categories(
     quantum: DataFrame, serial: DataFrame, parallel: DataFrame
 ) -> DataFrame:
     """One long table of the three comparison sheets, keyed by (category, row_id)."""
-    return (
-        clean_category(quantum, "quantum")
-        .unionByName(clean_category(serial, "serial"))
-        .unionByName(clean_category(parallel, "parallel"))
+    return union_categories(
+        clean_category(quantum, "quantum"),
+        clean_category(serial, "serial"),
+        clean_category(parallel, "parallel"),
     )
 
 
