@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
 from bestknown.operators.cleaning import clean_algorithms
 from bestknown.sources import exports
 from tests.helpers import raw_algorithms, rows_of
@@ -31,9 +35,11 @@ def test_json_round_trip_keeps_nulls(spark, scratch):
     assert rows_of(back) == rows_of(clean)
 
 
-def test_export_jobs_on_tables(spark, small_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_export_jobs_on_tables(spark, data_root, folder):
     from bestknown.plans import catalog_jobs, run_jobs
 
-    want = rows_of(catalog_jobs.clean_algorithms(spark, small_dir))
-    assert rows_of(run_jobs.csv_export(spark, small_dir)) == want
-    assert rows_of(run_jobs.json_export(spark, small_dir)) == want
+    tables = os.path.join(data_root, folder)
+    want = rows_of(catalog_jobs.clean_algorithms(spark, tables))
+    assert rows_of(run_jobs.csv_export(spark, tables)) == want
+    assert rows_of(run_jobs.json_export(spark, tables)) == want
