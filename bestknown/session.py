@@ -67,9 +67,9 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per SparkContext.
 
-    Jobs that run pandas functions on executors (workbook decoding, the
-    improvement stream) call this; the package is zipped on the driver and
-    handed to ``addPyFile``, which distributes it to every executor.
+    Jobs that run pandas functions on executors (workbook decoding) call
+    this; the package is zipped on the driver and handed to ``addPyFile``,
+    which distributes it to every executor.
     """
     import os
     import zipfile

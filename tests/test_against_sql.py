@@ -13,7 +13,7 @@ import duckdb
 import pytest
 
 from bestknown.plans import catalog_jobs, comparison_jobs
-from bestknown.plans.oracles import STATEMENTS
+from bestknown.plans.sql_statements import STATEMENTS
 from bestknown.sources.sheets import SCHEMAS
 from tests.helpers import frame_rows, rows_of
 

@@ -50,7 +50,7 @@ def test_primary_cleaning_and_flags(spark):
 
 
 def _brute_force(rows):
-    """Row-loop reference: rows are (row_id, key, year, value or None)."""
+    """The rule as a plain row loop: rows are (row_id, key, year, value or None)."""
     out = {}
     best, seen = {}, set()
     for row_id, key, year, value in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
