@@ -10,7 +10,12 @@ booleans (TRUE/FALSE) and cached formula results; missing cells are NULL.
 Each decoded row keeps ``source_file`` (the file name) and ``sheet_row``
 (1-based row number, the header being row 1). ``row_id`` orders rows by
 file name, then row: the file's rank among the listed files times 2^32 plus
-the row number, computed from the small per-file table, not from the rows.
+the row number. Ranks come from the file listing alone (one row per file,
+contents not read) through a distributed dense index, and are attached to
+the files before decoding, so decoded rows are never joined or shuffled.
+The rank table is broadcast only while the file count is within
+``BROADCAST_MAX_FILES``; beyond it the listing is joined by a shuffle on the
+file name, one row per file on each side.
 """
 
 from __future__ import annotations
@@ -23,11 +28,16 @@ from collections.abc import Iterator, Mapping, Sequence
 from xml.etree.ElementTree import iterparse
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bestknown.operators.ordering import dense_index
 from bestknown.session import ship_package
 
+# Largest file count whose rank table (a name and a long per file, a few
+# megabytes at this count) is broadcast to the decoding tasks.
+BROADCAST_MAX_FILES = 50_000
+
 _NS_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _NS_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _NS_PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -148,32 +158,28 @@ def read_workbook_sheet(
     ship_package(spark)
     rename = dict(rename or {})
     out_names = [rename.get(h, h) for h in headers]
-    files = (
+    listing = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .select(F.regexp_extract("path", r"([^/]+)$", 1).alias("source_file"), "content")
+        .withColumn("source_file", F.regexp_extract("path", r"([^/]+)$", 1))
+    )
+    ranks = dense_index(listing, "source_file", "_file_rank")
+    if ranks.count() <= BROADCAST_MAX_FILES:
+        ranks = F.broadcast(ranks)
+    files = listing.select("source_file", "content").join(ranks, "source_file")
+    schema = "row_id long, source_file string, sheet_row int, " + ", ".join(
+        f"`{n}` string" for n in out_names
     )
-    schema = "source_file string, sheet_row int, " + ", ".join(f"`{n}` string" for n in out_names)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for name, content in zip(batch["source_file"], batch["content"]):
+            for name, rank, content in zip(batch["source_file"], batch["_file_rank"], batch["content"]):
                 rows = decode_sheet(bytes(content), sheet, headers)
                 rows.columns = ["sheet_row", *out_names]
                 rows.insert(0, "source_file", name)
+                rows.insert(0, "row_id", rows["sheet_row"].astype("int64") + (int(rank) << 32))
                 yield rows
 
-    decoded = files.mapInPandas(decode, schema)
-    # One row per listed file: a bounded table, small enough to broadcast.
-    ranks = files.select("source_file").distinct().select(
-        "source_file",
-        (F.dense_rank().over(Window.orderBy("source_file")) - 1).cast("long").alias("_file_rank"),
-    )
-    return decoded.join(F.broadcast(ranks), "source_file").select(
-        (F.col("_file_rank") * F.lit(1 << 32) + F.col("sheet_row")).alias("row_id"),
-        "source_file",
-        "sheet_row",
-        *[F.col(f"`{n}`") for n in out_names],
-    )
+    return files.mapInPandas(decode, schema)

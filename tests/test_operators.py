@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bestknown.operators import cleaning, compare, periods, records
+from bestknown.operators.ordering import dense_index
 from tests.helpers import rows_of
 
 
@@ -53,3 +54,22 @@ def test_record_intervals_use_the_previous_improvement(spark):
     )
     got = [(r.row_id, r.previous_year, r.gap_years) for r in records.record_intervals(df).orderBy("row_id").collect()]
     assert got == [(2, 1990, 5), (4, 1995, 9)]
+
+
+def test_dense_index_matches_sorted_positions_across_partitions(spark):
+    # Repeated values, a NULL, names sharing prefixes and mixed case, spread over many partitions.
+    names = [f"book-{i % 997:04d}.xlsx" for i in range(5000)] + ["B.xlsx", "a.xlsx", "a.xlsx", None, ""]
+    df = spark.createDataFrame([(n,) for n in names], "name string").repartition(13)
+    # Keep the sorted values in several range partitions so that the offsets matter.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        indexed = dense_index(df, "name", "pos")
+        n_parts = indexed.rdd.getNumPartitions()
+        got = dict(indexed.collect())
+    finally:
+        spark.conf.set(key, before)
+    assert n_parts > 1
+    want = {n: i for i, n in enumerate(sorted({n for n in names if n is not None}))}
+    assert got == want
