@@ -175,6 +175,11 @@ def space_improvements_per_decade(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def space_improvements_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict space-class improvements per year, 1980-2026."""
+    return primary.improvements_report(clean_algorithms(spark, tables_dir), metric="space_class")
+
+
 def problems_introduced_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Problems first tackled per year, 1980-2026."""
     return primary.introductions_report(clean_algorithms(spark, tables_dir))
@@ -265,6 +270,21 @@ def family_improvement_share_per_decade(spark: SparkSession, tables_dir: str) ->
     )
 
 
+def known_family_improvement_share_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of families with a strict improvement per decade, problems in the problem sheet only.
+
+    Both the improving families and the families they are a share of are
+    taken from the problems the problem sheet lists.
+    """
+    return primary.family_improvements_report(
+        clean_algorithms(spark, tables_dir),
+        clean_problems(spark, tables_dir),
+        bin_by="decade",
+        as_fraction=True,
+        restrict_to_problems=True,
+    )
+
+
 def cumulative_families_improved_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Families with a strict improvement per year, with a running total."""
     return primary.family_improvements_report(

@@ -243,8 +243,12 @@ FROM mk GROUP BY family, variation
 
 
 def _series(source: str, year_expr: str, by: str, count: str = "count(*)",
-            cumulative: bool = False, share: bool = False) -> str:
-    """Zero-filled series over the year or decade axis from CTEs ``source``."""
+            cumulative: bool = False, share: bool = False, share_of: str = "a") -> str:
+    """Zero-filled series over the year or decade axis from CTEs ``source``.
+
+    With ``share`` the count is also given as a percentage of the distinct
+    families of the CTE ``share_of``.
+    """
     axis = YEAR_AXIS if by == "year" else DECADE_AXIS
     period = (
         f"CASE WHEN {year_expr} BETWEEN 1980 AND 2026 THEN {year_expr} END"
@@ -254,7 +258,7 @@ def _series(source: str, year_expr: str, by: str, count: str = "count(*)",
     if cumulative:
         extra = ", CAST(sum(coalesce(c.n, 0)) OVER (ORDER BY axis.period) AS BIGINT) AS cumulative"
     if share:
-        extra = ", coalesce(c.n, 0) / greatest((SELECT count(DISTINCT family) FROM a), 1) * 100.0 AS pct"
+        extra = f", coalesce(c.n, 0) / greatest((SELECT count(DISTINCT family) FROM {share_of}), 1) * 100.0 AS pct"
     return f"""
 WITH {source},
 c AS (SELECT period, CAST({count} AS BIGINT) AS n
@@ -285,7 +289,7 @@ _KNOWN_EV_SRC = f"""{_A}, {_P},
 ak AS (SELECT * FROM a WHERE EXISTS (SELECT 1 FROM p WHERE p.family = a.family AND p.variation = a.variation)),
 src AS (
   SELECT * FROM (
-    SELECT year, time_class,
+    SELECT family, year, time_class,
            row_number() OVER (PARTITION BY family, variation ORDER BY year, row_id) = 1 AS is_first,
            min(time_class) OVER (PARTITION BY family, variation ORDER BY year, row_id
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
@@ -301,6 +305,7 @@ IMPROVEMENTS_WITH_FIRSTS_PER_YEAR_SQL = _series(_EVF_SRC, "year", "year")
 KNOWN_IMPROVEMENTS_PER_DECADE_SQL = _series(_KNOWN_EV_SRC, "year", "decade")
 CUMULATIVE_IMPROVEMENTS_PER_DECADE_SQL = _series(_EV_SRC, "year", "decade", cumulative=True)
 SPACE_IMPROVEMENTS_PER_DECADE_SQL = _series(_SPACE_EV_SRC, "year", "decade")
+SPACE_IMPROVEMENTS_PER_YEAR_SQL = _series(_SPACE_EV_SRC, "year", "year")
 
 _DISTINCT_FAMILIES = "count(DISTINCT family)"
 FAMILIES_IMPROVED_PER_YEAR_SQL = _series(_EV_SRC, "year", "year", _DISTINCT_FAMILIES)
@@ -310,6 +315,9 @@ FAMILY_IMPROVEMENT_SHARE_PER_DECADE_SQL = _series(_EV_SRC, "year", "decade", _DI
 CUMULATIVE_FAMILIES_IMPROVED_PER_YEAR_SQL = _series(
     _EV_SRC, "year", "year", _DISTINCT_FAMILIES, cumulative=True
 )
+KNOWN_FAMILY_IMPROVEMENT_SHARE_PER_DECADE_SQL = _series(
+    _KNOWN_EV_SRC, "year", "decade", _DISTINCT_FAMILIES, share=True, share_of="ak"
+)
 
 _DEFAULT_RUN_PARTS = (
     ("problems_year", PROBLEMS_INTRODUCED_PER_YEAR_SQL, False),

@@ -28,6 +28,7 @@ STATEMENTS = {
     "current_best_per_problem": c.CURRENT_BEST_PER_PROBLEM_SQL,
     "problem_progression_summary": c.PROBLEM_PROGRESSION_SUMMARY_SQL,
     "space_improvements_per_decade": c.SPACE_IMPROVEMENTS_PER_DECADE_SQL,
+    "space_improvements_per_year": c.SPACE_IMPROVEMENTS_PER_YEAR_SQL,
     "problems_introduced_per_year": c.PROBLEMS_INTRODUCED_PER_YEAR_SQL,
     "problems_introduced_per_decade": c.PROBLEMS_INTRODUCED_PER_DECADE_SQL,
     "families_introduced_per_year": c.FAMILIES_INTRODUCED_PER_YEAR_SQL,
@@ -43,6 +44,7 @@ STATEMENTS = {
     "families_improved_per_decade": c.FAMILIES_IMPROVED_PER_DECADE_SQL,
     "family_improvement_share_per_year": c.FAMILY_IMPROVEMENT_SHARE_PER_YEAR_SQL,
     "family_improvement_share_per_decade": c.FAMILY_IMPROVEMENT_SHARE_PER_DECADE_SQL,
+    "known_family_improvement_share_per_decade": c.KNOWN_FAMILY_IMPROVEMENT_SHARE_PER_DECADE_SQL,
     "cumulative_families_improved_per_year": c.CUMULATIVE_FAMILIES_IMPROVED_PER_YEAR_SQL,
     "report_totals": c.REPORT_TOTALS_SQL,
     "family_progression_summary": c.FAMILY_PROGRESSION_SUMMARY_SQL,
