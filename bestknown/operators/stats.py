@@ -2,8 +2,8 @@
 
 Exact quartiles are computed from a (group, value) -> count table that is
 aggregated map-side first; its size is groups times distinct values, so a
-hot group costs no more memory than a cold one, and the whisker pass joins
-the per-group quartiles to that small table rather than to the raw rows.
+hot group costs no more memory than a cold one. Whiskers and outliers come
+from the same small table in one more aggregation, never from raw rows.
 """
 
 from __future__ import annotations
@@ -38,41 +38,42 @@ def box_stats(
     Quartiles interpolate linearly at position p(n - 1). The low whisker is
     the least value >= q1 - whisker * IQR, but never above q1; the high
     whisker the greatest value <= q3 + whisker * IQR, never below q3. Values
-    beyond the whiskers are outliers. Columns: keys, n, whisker_lo, q1,
-    median, q3, whisker_hi, n_outliers.
+    beyond the whiskers are outliers, which are exactly the values beyond the
+    fences q1 - whisker * IQR and q3 + whisker * IQR (no value lies between
+    a fence and its whisker). Columns: keys, n, whisker_lo, q1, median, q3,
+    whisker_hi, n_outliers.
+
+    The quartiles are a window aggregate over each group's rows of the
+    (group, value) -> count table, so the whiskers and outliers follow in
+    one aggregation of that table, with no join back.
     """
     counts = value_counts(df, keys, value)
-    quart = counts.groupBy(*keys).agg(
-        F.sum("w").cast("long").alias("n"),
-        F.percentile(value, list(QUARTILES), F.col("w")).alias("_q"),
-    ).select(
-        *keys,
-        "n",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-    )
-    iqr = F.col("q3") - F.col("q1")
-    lo_fence = F.col("q1") - F.lit(whisker) * iqr
-    hi_fence = F.col("q3") + F.lit(whisker) * iqr
+    quartiles = F.percentile(value, list(QUARTILES), F.col("w")).over(Window.partitionBy(*keys))
+    framed = counts.select(*keys, value, "w", quartiles.alias("_q"))
+    q1, median, q3 = F.col("_q")[0], F.col("_q")[1], F.col("_q")[2]
+    lo_fence = q1 - F.lit(whisker) * (q3 - q1)
+    hi_fence = q3 + F.lit(whisker) * (q3 - q1)
     v = F.col(value)
-    reach = counts.join(quart, list(keys)).groupBy(*keys, "n", "q1", "median", "q3").agg(
+    per_group = framed.groupBy(*keys).agg(
+        F.sum("w").cast("long").alias("n"),
+        F.min(q1).alias("q1"),
+        F.min(median).alias("median"),
+        F.min(q3).alias("q3"),
         F.min(F.when(v >= lo_fence, v)).alias("_lo"),
         F.max(F.when(v <= hi_fence, v)).alias("_hi"),
-    )
-    whisker_lo = F.least(F.col("_lo"), F.col("q1"))
-    whisker_hi = F.greatest(F.col("_hi"), F.col("q3"))
-    bounded = reach.select(
-        *keys, "n", whisker_lo.alias("whisker_lo"), "q1", "median", "q3",
-        whisker_hi.alias("whisker_hi"),
-    )
-    outliers = counts.join(bounded.select(*keys, "whisker_lo", "whisker_hi"), list(keys)).groupBy(*keys).agg(
-        F.sum(F.when((v < F.col("whisker_lo")) | (v > F.col("whisker_hi")), F.col("w")).otherwise(0))
+        F.sum(F.when((v < lo_fence) | (v > hi_fence), F.col("w")).otherwise(0))
         .cast("long")
-        .alias("n_outliers")
+        .alias("n_outliers"),
     )
-    return bounded.join(outliers, list(keys)).select(
-        *keys, "n", "whisker_lo", "q1", "median", "q3", "whisker_hi", "n_outliers"
+    return per_group.select(
+        *keys,
+        "n",
+        F.least("_lo", "q1").alias("whisker_lo"),
+        "q1",
+        "median",
+        "q3",
+        F.greatest("_hi", "q3").alias("whisker_hi"),
+        "n_outliers",
     )
 
 
