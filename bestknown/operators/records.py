@@ -305,13 +305,19 @@ def progression_summary(
     metric: str = "time_class",
     year_col: str = "year",
     order_col: str = "row_id",
+    best_name: str | None = None,
 ) -> DataFrame:
-    """Per key: row count, first year, non-first improvements and the last one's year."""
+    """Per key: row count, first year, non-first improvements and the last one's year.
+
+    With ``best_name`` the key's least metric value is added under that name.
+    """
     summary = value_summary(df, keys, metric, year_col, order_col)
     events = summary_events(summary, keys, metric, year_col, order_col)
+    best = [F.min(metric).alias(best_name)] if best_name else []
     sizes = summary.groupBy(*keys).agg(
         F.sum("n_rows").cast("long").alias("n_rows"),
         F.min(f"{_FIRST}.{year_col}").alias("first_year"),
+        *best,
     )
     later = events.where(~F.col("is_first")).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_improvements"),
@@ -323,6 +329,7 @@ def progression_summary(
         "first_year",
         F.coalesce("n_improvements", F.lit(0)).cast("long").alias("n_improvements"),
         "last_improvement_year",
+        *([best_name] if best_name else []),
     )
 
 

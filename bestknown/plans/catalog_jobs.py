@@ -305,10 +305,10 @@ def family_progression_summary(spark: SparkSession, tables_dir: str) -> DataFram
     Records are judged per family over all its variations (the first row of
     the family is not counted); ``best_class`` is the least time class.
     """
-    clean = clean_algorithms(spark, tables_dir)
-    summary = records.progression_summary(clean, keys=presets.FAMILY_KEYS)
-    best = clean.groupBy("family").agg(F.min("time_class").alias("best_class"))
-    return summary.join(best, "family").select(
+    summary = records.progression_summary(
+        clean_algorithms(spark, tables_dir), keys=presets.FAMILY_KEYS, best_name="best_class"
+    )
+    return summary.select(
         "family",
         "n_rows",
         "first_year",
