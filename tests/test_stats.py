@@ -61,3 +61,36 @@ def test_top_studied_ties_by_name(spark, k):
     df = spark.createDataFrame([("b", 5, 1.0), ("a", 5, 1.0), ("c", 9, 1.0)], "family string, n long, std double")
     got = [r.family for r in stats.top_studied(df, k).orderBy("rank").collect()]
     assert got == ["c", "a", "b"][:k]
+
+
+def _box_by_rule(values):
+    """Box statistics by the plain rule: clamp each whisker, then count values beyond it."""
+    x = np.asarray(values, dtype=float)
+    q1, med, q3 = np.percentile(x, [25, 50, 75])
+    iqr = q3 - q1
+    low = x[x >= q1 - 1.5 * iqr]
+    high = x[x <= q3 + 1.5 * iqr]
+    lo = q1 if len(low) == 0 or low.min() > q1 else low.min()
+    hi = q3 if len(high) == 0 or high.max() < q3 else high.max()
+    return (len(x), lo, q1, med, q3, hi, int(((x < lo) | (x > hi)).sum()))
+
+
+def test_box_per_group_matches_the_rule_on_odd_groups(spark):
+    rng = np.random.default_rng(11)
+    groups = {
+        "single": [4.0],
+        "pair": [1.0, 8.0],
+        "flat": [3.0] * 7,
+        "tails": [1.0, 1.5] + [5.0] * 40 + [5.5, 6.0, 9.0, 9.5],
+        "random": list(rng.integers(2, 19, size=500) / 2.0),
+        "skewed": [2.0] * 900 + list(rng.integers(2, 19, size=60) / 2.0),
+    }
+    rows = [(g, float(v)) for g, vs in groups.items() for v in vs] + [("single", None), ("nulls", None)]
+    df = spark.createDataFrame(rows, "g string, time_class double").repartition(5)
+    got = {
+        r.g: (r.n, r.whisker_lo, r.q1, r.median, r.q3, r.whisker_hi, r.n_outliers)
+        for r in stats.box_stats(df, ["g"]).collect()
+    }
+    assert set(got) == set(groups)
+    for g, vs in groups.items():
+        assert got[g] == pytest.approx(_box_by_rule(vs)), g
