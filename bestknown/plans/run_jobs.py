@@ -8,6 +8,7 @@ Outputs go to a fresh folder under the session's shared checkpoint folder
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,10 +68,22 @@ def comparison_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     cats.write.mode("overwrite").parquet(f"{root}/categories")
     cats = spark.read.parquet(f"{root}/categories")
     comparison.category_summary(cats).coalesce(1).write.mode("overwrite").json(f"{root}/summary")
-    index = None
-    for name, build in comparison.COMPARISON_REPORTS:
+
+    def write_report(name: str, build) -> str:
         path = f"{root}/reports/{name}"
         build(cats).write.mode("overwrite").parquet(path)
+        return path
+
+    # The reports are independent small jobs over the written table; submitting
+    # them together lets the scheduler run their stages side by side.
+    with ThreadPoolExecutor(max_workers=len(comparison.COMPARISON_REPORTS)) as pool:
+        futures = [
+            (name, pool.submit(write_report, name, build))
+            for name, build in comparison.COMPARISON_REPORTS
+        ]
+        paths = [(name, future.result()) for name, future in futures]
+    index = None
+    for name, path in paths:
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), "n_rows"
         )
