@@ -16,6 +16,8 @@ appending. Readers take the Parquet tables, whose row ids equal the input's.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -65,11 +67,25 @@ def publish_clean_tables(
         "algorithms": clean_algorithms(algorithms_raw),
         "problems": clean_problems(problems_raw),
     }
-    for name, df in cleaned.items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
-        published = spark.read.parquet(f"{target}/{name}")
-        write_csv(published, f"{target}/{name}_csv")
-        write_json_lines(published, f"{target}/{name}_json")
+
+    def write_parquet(name: str) -> None:
+        cleaned[name].write.mode("overwrite").parquet(f"{target}/{name}")
+
+    def export(name: str, writer, suffix: str) -> None:
+        writer(spark.read.parquet(f"{target}/{name}"), f"{target}/{name}_{suffix}")
+
+    # The tables, and then their exports, are independent jobs: submitted
+    # together, the scheduler runs their stages side by side.
+    with ThreadPoolExecutor(max_workers=2 * len(cleaned)) as pool:
+        for future in [pool.submit(write_parquet, name) for name in cleaned]:
+            future.result()
+        exports = [
+            pool.submit(export, name, writer, suffix)
+            for name in cleaned
+            for writer, suffix in ((write_csv, "csv"), (write_json_lines, "json"))
+        ]
+        for future in exports:
+            future.result()
     summary = None
     for name in TABLES:
         part = table_summary(spark.read.parquet(f"{target}/{name}")).select(
