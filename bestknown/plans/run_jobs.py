@@ -47,7 +47,7 @@ def primary_report_run(spark: SparkSession, tables_dir: str, version: str = "v1"
     )
     algorithms = publish.read_published(spark, root, version, "algorithms")
     problems = publish.read_published(spark, root, version, "problems")
-    target = publish.publication_dir(root, version)
+    target = publish.current_build_dir(spark, root, version)
     keys.key_coverage(algorithms, problems).coalesce(1).write.mode("overwrite").json(
         f"{target}/coverage"
     )

@@ -1,21 +1,27 @@
 """Publishing the cleaned tables once, for every report to read.
 
 ``publish_clean_tables`` cleans the raw algorithm and problem sheets and
-writes, under ``<root>/<version>/``:
+writes one build of a version, under ``<root>/<version>/builds/<build id>/``:
 
 * ``algorithms/`` and ``problems/``: the cleaned tables as Parquet;
 * ``algorithms_csv/``, ``problems_csv/``: headed CSV exports;
-* ``algorithms_json/``, ``problems_json/``: JSON Lines exports;
-* ``summary/``: rows, distinct problems and distinct families per table,
-  written last, so it marks a complete publication.
+* ``algorithms_json/``, ``problems_json/``: JSON Lines exports.
+
+Then ``<root>/<version>/summary/`` (rows, distinct problems and distinct
+families per table, and the build id) is written last. The summary is the
+commit point: readers take the tables of the build it names, so a build
+that fails midway is never read, and the previous complete build stays in
+use until a new summary replaces the old one.
 
 A rerun with the same version reuses a complete publication untouched
-unless ``rebuild`` is set; a rebuild overwrites each table whole, never
-appending. Readers take the Parquet tables, whose row ids equal the input's.
+unless ``rebuild`` is set; a rebuild writes every table whole into a new
+build, never appending. Readers take the Parquet tables, whose row ids equal
+the input's.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +32,8 @@ from bestknown.operators.cleaning import clean_algorithms, clean_problems
 from bestknown.operators.stats import table_summary
 from bestknown.sources.exports import write_csv, write_json_lines
 
-SUMMARY_SCHEMA = "table_name string, n_rows bigint, n_problems bigint, n_families bigint"
+SUMMARY_SCHEMA = "table_name string, n_rows bigint, n_problems bigint, n_families bigint, build string"
+SUMMARY_COLUMNS = ("table_name", "n_rows", "n_problems", "n_families")
 TABLES = ("algorithms", "problems")
 
 
@@ -34,6 +41,10 @@ def publication_dir(root: str, version: str) -> str:
     return f"{root.rstrip('/')}/{version}"
 
 
+def build_dir(root: str, version: str, build: str) -> str:
+    return f"{publication_dir(root, version)}/builds/{build}"
+
+
 def read_summary(spark: SparkSession, root: str, version: str) -> DataFrame | None:
     """The summary of a complete publication, or None when there is none."""
     try:
@@ -44,9 +55,19 @@ def read_summary(spark: SparkSession, root: str, version: str) -> DataFrame | No
         return None
 
 
+def current_build_dir(spark: SparkSession, root: str, version: str) -> str:
+    """The folder of the build that the version's summary names."""
+    summary = read_summary(spark, root, version)
+    if summary is None:
+        raise FileNotFoundError(f"no complete publication {version!r} under {root}")
+    # One value from the two-row summary.
+    build = summary.select("build").first()["build"]
+    return build_dir(root, version, build)
+
+
 def read_published(spark: SparkSession, root: str, version: str, table: str) -> DataFrame:
-    """One published cleaned table ('algorithms' or 'problems')."""
-    return spark.read.parquet(f"{publication_dir(root, version)}/{table}")
+    """One published cleaned table ('algorithms' or 'problems') of the current build."""
+    return spark.read.parquet(f"{current_build_dir(spark, root, version)}/{table}")
 
 
 def publish_clean_tables(
@@ -61,8 +82,9 @@ def publish_clean_tables(
     if not rebuild:
         existing = read_summary(spark, root, version)
         if existing is not None:
-            return existing
-    target = publication_dir(root, version)
+            return existing.select(*SUMMARY_COLUMNS)
+    build = uuid.uuid4().hex
+    target = build_dir(root, version, build)
     cleaned = {
         "algorithms": clean_algorithms(algorithms_raw),
         "problems": clean_problems(problems_raw),
@@ -89,8 +111,9 @@ def publish_clean_tables(
     summary = None
     for name in TABLES:
         part = table_summary(spark.read.parquet(f"{target}/{name}")).select(
-            F.lit(name).alias("table_name"), "*"
+            F.lit(name).alias("table_name"), "*", F.lit(build).alias("build")
         )
         summary = part if summary is None else summary.unionByName(part)
-    summary.coalesce(1).write.mode("overwrite").json(f"{target}/summary")
-    return spark.read.schema(SUMMARY_SCHEMA).json(f"{target}/summary")
+    summary_dir = f"{publication_dir(root, version)}/summary"
+    summary.coalesce(1).write.mode("overwrite").json(summary_dir)
+    return spark.read.schema(SUMMARY_SCHEMA).json(summary_dir).select(*SUMMARY_COLUMNS)

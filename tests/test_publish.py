@@ -26,3 +26,21 @@ def test_publish_reuse_and_rebuild(spark, scratch):
     assert rebuilt == {"algorithms": 4, "problems": 3}
     published = publish.read_published(spark, scratch, "v1", "algorithms")
     assert sorted(r.row_id for r in published.collect()) == [1, 2, 3, 4]
+
+
+def test_failed_rebuild_leaves_the_previous_build_in_use(spark, scratch):
+    import pytest
+    from pyspark.sql import functions as F
+
+    alg = raw_algorithms(spark, PRIMARY_ROWS)
+    prob = raw_problems(spark, [dict(row_id=1, family_name="Sorting", variation="Comparison")])
+    publish.publish_clean_tables(alg, prob, scratch)
+    # A made-up failure: the row id fails to compute while the rebuild writes.
+    failing = alg.withColumn(
+        "row_id", F.when(F.col("row_id") > 0, F.raise_error(F.lit("lost"))).otherwise(F.col("row_id"))
+    )
+    with pytest.raises(Exception):
+        publish.publish_clean_tables(failing, prob, scratch, rebuild=True)
+    assert publish.read_published(spark, scratch, "v1", "algorithms").count() == 13
+    again = {r.table_name: r.n_rows for r in publish.publish_clean_tables(alg, prob, scratch).collect()}
+    assert again == {"algorithms": 13, "problems": 1}
