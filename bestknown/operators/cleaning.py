@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from bestknown import presets
 from bestknown.functions.numbers import parse_number, truncate_int
-from bestknown.functions.text import clean_text, normalize_family
+from bestknown.functions.text import clean_text, normalize_family, strip_ws
 from bestknown.operators.compare import union_categories
 
 
@@ -93,6 +93,24 @@ def serial_filter(df: DataFrame) -> DataFrame:
     return df.where((F.col("parallel") == 0) & ~F.col("quantum").eqNullSafe(1.0))
 
 
+def family_key(raw: str, collapse: bool) -> Column:
+    """The canonical family key of a text column whose rows all hold a family.
+
+    Callers keep only rows whose trimmed family text is present and
+    non-empty before computing the key, and the key of such a text is never
+    empty, so the ``coalesce`` never substitutes anything. It declares the
+    column non-nullable: NULL checks on the key that come later (joins,
+    grouping keys) then fold away instead of being pushed below this
+    projection, where they would evaluate the title-casing a second time.
+    """
+    return F.coalesce(normalize_family(raw, collapse=collapse), F.lit(""))
+
+
+def has_family(raw: str) -> Column:
+    """True when the trimmed family text is present and non-empty."""
+    return F.nullif(strip_ws(F.col(raw)), F.lit("")).isNotNull()
+
+
 def _fields_of(fields, kind):
     return [name for name, _raw, k in fields if k == kind]
 
@@ -110,7 +128,7 @@ def clean_algorithms(raw: DataFrame, fields=presets.ALGORITHM_FIELDS) -> DataFra
     df = exclude_sentinel(df)
     df = require_values(df, ["family", "year"])
     df = df.withColumn("year", truncate_int("year")).where(F.col("year").isNotNull())
-    df = df.withColumn("family", normalize_family("family", collapse=True))
+    df = df.withColumn("family", family_key("family", collapse=True))
     return default_variation(df)
 
 
@@ -120,7 +138,7 @@ def clean_problems(raw: DataFrame, fields=presets.PROBLEM_FIELDS) -> DataFrame:
     df = coerce_numeric(df, _fields_of(fields, "number"))
     df = clean_strings(df, _fields_of(fields, "text"))
     df = require_values(df, ["family"])
-    df = df.withColumn("family", normalize_family("family", collapse=True))
+    df = df.withColumn("family", family_key("family", collapse=True))
     return default_variation(df)
 
 
@@ -157,7 +175,7 @@ def clean_category(raw: DataFrame, category: str) -> DataFrame:
     cols = {
         "category": F.lit(category),
         "row_id": F.col("row_id"),
-        "family": normalize_family("family_name", collapse=False),
+        "family": family_key("family_name", collapse=False),
         "variation": F.col("variation"),
         "year": parse_number("year"),
         "time_class": parse_number("time_class"),
@@ -168,8 +186,8 @@ def clean_category(raw: DataFrame, category: str) -> DataFrame:
     if category == "serial":
         cols["parallel"] = parse_number("parallel")
         cols["quantum"] = parse_number("quantum")
-    df = raw.select([c.alias(n) for n, c in cols.items()])
-    df = require_values(df, ["family", "year"])
+    df = raw.where(has_family("family_name")).select([c.alias(n) for n, c in cols.items()])
+    df = require_values(df, ["year"])
     df = df.withColumn("year", truncate_int("year")).where(F.col("year").isNotNull())
     if category == "serial":
         df = serial_filter(df)
@@ -189,12 +207,12 @@ def clean_categories(
 
 def serial_candidates(serial: DataFrame) -> DataFrame:
     """Serial sheet after comparison cleaning, before the serial filter."""
-    df = serial.select(
+    df = serial.where(has_family("family_name")).select(
         "row_id",
-        normalize_family("family_name", collapse=False).alias("family"),
+        family_key("family_name", collapse=False).alias("family"),
         parse_number("year").alias("year"),
         parse_number("parallel").alias("parallel"),
         parse_number("quantum").alias("quantum"),
     )
-    df = require_values(df, ["family", "year"])
+    df = require_values(df, ["year"])
     return df.where(truncate_int("year").isNotNull())

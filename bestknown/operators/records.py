@@ -25,6 +25,7 @@ unique.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -264,11 +265,21 @@ def step_vertices(
 def first_year(
     df: DataFrame, keys: Sequence[str] = presets.PROBLEM_KEYS, year_col: str = "year"
 ) -> DataFrame:
-    """Earliest year per key (rows with or without a metric); NULL keys dropped."""
+    """Earliest year per key (rows with or without a metric); NULL keys dropped.
+
+    Keys are the same on every row of a group, so a group with a NULL key
+    part is dropped after grouping, by a count over the group. A row filter
+    on the keys would be pushed below the projection that derives them and
+    evaluate it twice.
+    """
+    keys_present = F.count_if(
+        functools.reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    )
     return (
-        df.dropna(subset=list(keys))
-        .groupBy(*keys)
-        .agg(F.min(year_col).alias("first_year"))
+        df.groupBy(*keys)
+        .agg(F.min(year_col).alias("first_year"), keys_present.alias("_keys_present"))
+        .where(F.col("_keys_present") > 0)
+        .drop("_keys_present")
     )
 
 
