@@ -36,3 +36,15 @@ def test_record_marking_windows_only_the_summary(spark, small_dir):
     agg_below = [i for i, line in enumerate(lines) if "Aggregate" in line and "time_class" in line]
     # Every window sits above an aggregation of (problem, value): none reads raw rows.
     assert window_depths and agg_below and max(window_depths) < max(agg_below)
+
+
+@pytest.mark.parametrize(
+    "job, scans",
+    [(catalog_jobs.problems_introduced_per_year, 1), (catalog_jobs.restrict_to_known, 2),
+     (comparison_jobs.best_by_family_report, 3), (comparison_jobs.tradeoff_report, 2)],
+)
+def test_family_key_is_derived_once_per_scan(spark, small_dir, job, scans):
+    # NULL checks on the key (dropped keys, join filters) must not re-derive it below the projection.
+    plan = _plan(job(spark, small_dir))
+    assert plan.count("FileScan parquet") == scans
+    assert plan.count("regexp_extract_all") == scans
