@@ -106,3 +106,22 @@ def test_timeline_rows_for_a_given_family(cats):
     lines = comparison.timeline_report(cats, ["Integer Factoring"])
     quantum = [(r.vertex, r.x, r.y, r.label) for r in lines.where("category = 'quantum'").orderBy("vertex").collect()]
     assert len(quantum) % 2 == 1 and quantum[-1][1] == 2026
+
+
+def test_comparison_profile_drops_only_blank_families(spark):
+    from bestknown.operators.cleaning import clean_category
+
+    rows = [
+        dict(row_id=1, family_name=" 　\t", year="1990"),
+        dict(row_id=2, family_name=None, year="1990"),
+        dict(row_id=3, family_name="", year="1990"),
+        dict(row_id=4, family_name="nan", year="1990"),
+        dict(row_id=5, family_name=" shor's  algorithm ", year="1994.7"),
+        dict(row_id=6, family_name="Sorting", year="not a year"),
+    ]
+    got = clean_category(raw_parallel(spark, rows), "parallel")
+    assert [(r.row_id, r.family, r.year) for r in got.orderBy("row_id").collect()] == [
+        (4, "Nan", 1990),
+        (5, "Shor'S  Algorithm", 1994),
+    ]
+    assert not got.schema["family"].nullable
