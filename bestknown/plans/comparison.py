@@ -79,8 +79,13 @@ def best_histogram_report(cats: DataFrame) -> DataFrame:
 
 
 def best_pairs_report(cats: DataFrame) -> DataFrame:
-    """Each family's best classical and quantum class, with the notable ones flagged."""
-    return compare.best_pairs(gaps(cats))
+    """Each family's best classical and quantum class, with the notable ones flagged.
+
+    The per-family gaps feed both the pairs and the notable top list, so they
+    are written once to the checkpoint folder (one row per family) and the
+    rows are scanned once.
+    """
+    return compare.best_pairs(_materialized(gaps(cats)))
 
 
 def notable_advantage(cats: DataFrame) -> DataFrame:
