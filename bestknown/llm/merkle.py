@@ -8,14 +8,15 @@ which keeps short texts comparable. A node's
 digest covers those below it, and the root covers every byte of the text:
 equal texts have equal roots, different ones different roots.
 
-A fingerprint is written as the root (32 hex digits), a colon, and 9
-characters per phrase: its 8-digit code, then ``-`` within a paragraph, ``.``
-at a paragraph's and ``/`` at a section's end.
+A fingerprint is written as the root (32 hex digits), a colon, and 6
+characters per phrase: its code of 5 letters, digits, ``+`` or ``_``, then
+``-`` within a paragraph, ``.`` at a paragraph's and ``/`` at a section's end.
 """
 
 from __future__ import annotations
 
 import hashlib
+import string
 from collections.abc import Iterable
 
 import numpy as np
@@ -29,9 +30,10 @@ SINGLE_WORDS = 4
 FINE_WORDS = 32
 PHRASE_WORDS = 8
 ROOT_CHARS = 32
-LEAF_CHARS = 9
+CODE_CHARS = 5
+LEAF_CHARS = CODE_CHARS + 1
 
-_HEX = np.array([list(b"%02x" % b) for b in range(256)], np.uint8)
+_DIGITS = np.frombuffer((string.digits + string.ascii_letters + "+_").encode(), np.uint8)
 
 
 def _digest(parts: bytes) -> bytes:
@@ -61,8 +63,9 @@ def fingerprints(texts: Iterable[str | None]) -> list[str]:
         first_words = np.append(0, ends + 1)[:-1]
         codes = block.range_hashes(block.starts[first_words], block.ends[ends]) if len(ends) else block.words
         leaves = np.empty((len(ends), LEAF_CHARS), np.uint8)
-        leaves[:, :8] = _HEX[(codes >> np.uint64(32)).astype(">u4").view(np.uint8).reshape(-1, 4)].reshape(-1, 8)
-        leaves[:, 8] = marks
+        for k in range(CODE_CHARS):
+            leaves[:, k] = _DIGITS[(codes >> np.uint64(58 - 6 * k)).astype(np.int64) & 63]
+        leaves[:, CODE_CHARS] = marks
         of_doc = np.searchsorted(ends, block.doc_words)
         # Node digests cover all bytes: a phrase reaches to the next one, the first from the text's start.
         from_byte = block.starts[first_words]
@@ -95,7 +98,7 @@ def _root(leaves: bytes, marks: bytes) -> bytes:
 
 
 def _codes(fingerprint: str) -> set[str]:
-    return {fingerprint[i : i + 8] for i in range(ROOT_CHARS + 1, len(fingerprint), LEAF_CHARS)}
+    return {fingerprint[i : i + CODE_CHARS] for i in range(ROOT_CHARS + 1, len(fingerprint), LEAF_CHARS)}
 
 
 def likeness(left: str, right: str) -> float:
@@ -114,8 +117,8 @@ def changed_paragraphs(left: str, right: str) -> list[tuple[int, int]]:
     def paragraphs(fingerprint: str) -> list[tuple[int, int, str]]:
         out, section, paragraph, own = [], 0, 0, ""
         for i in range(ROOT_CHARS + 1, len(fingerprint), LEAF_CHARS):
-            own += fingerprint[i : i + 8]
-            mark = fingerprint[i + 8]
+            own += fingerprint[i : i + CODE_CHARS]
+            mark = fingerprint[i + CODE_CHARS]
             if mark != "-":
                 out.append((section, paragraph, own))
                 section, paragraph, own = (section + 1, 0, "") if mark == "/" else (section, paragraph + 1, "")
