@@ -13,18 +13,20 @@ sketch lets more single hashes pass, which costs time but no results.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bestknown.llm.columns import batch_column
+from bestknown.llm.text_arrays import mix
 from bestknown.session import ship_package
 
 LEAST_BITS, MOST_BITS = 22, 29
 SHARD_BITS = 22
-FLUSH_HASHES = 4_000_000
+FLUSH_HASHES = 1_000_000
 CELLS_PER_HASH = 12
 
 
@@ -68,14 +70,14 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield done()
 
 
-def repeated_cells(docs: DataFrame, hashes_of: Callable[[list[str | None]], Iterator[np.ndarray]], bits: int, text: str = "text") -> np.ndarray:
-    """Bits of the cells that the hashes of ``text`` reach at least twice."""
+def repeated_cells(docs: DataFrame, hashes_of: Callable[[Iterable], Iterator[np.ndarray]], bits: int, column: str = "text") -> np.ndarray:
+    """Bits of the cells that the hashes of ``column`` reach at least twice."""
     ship_package(docs.sparkSession)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for hashes in hashes_of(batch.column(0).to_pylist()):
+            for hashes in hashes_of(v.as_py() for v in batch.column(0)):
                 held.append(hashes)
                 size += len(hashes)
                 if size >= FLUSH_HASHES:
@@ -84,7 +86,7 @@ def repeated_cells(docs: DataFrame, hashes_of: Callable[[list[str | None]], Iter
         if size:
             yield from _partial(held, bits)
 
-    partial = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(sketch, "shard int, once binary, more binary")
+    partial = docs.select(column).mapInArrow(sketch, "shard int, once binary, more binary")
     shards = partial.repartition("shard").sortWithinPartitions("shard").mapInArrow(_merged, "shard int, bits binary")
     out = np.zeros((1 << (bits - SHARD_BITS), (1 << SHARD_BITS) // 8), np.uint8)
     for row in shards.toLocalIterator():  # one row per shard, 64 MB in all at most
@@ -97,3 +99,23 @@ def maybe_repeated(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     bits = len(cells).bit_length() + 2
     at = hashes >> np.uint64(64 - bits)
     return (cells[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _number_hashes(numbers: Iterable[int]) -> np.ndarray:
+    return mix(np.fromiter(numbers, np.int64).view(np.uint64))
+
+
+def only_with(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Rows whose long ``column`` may occur in ``wanted``; none that does is lost.
+
+    It spares a following join the shuffle of most other rows.
+    """
+    bits = bits_for(wanted.count())
+    # Each number counts twice, so that its cell is set.
+    twice = lambda numbers: iter([np.repeat(_number_hashes(n for n in numbers if n is not None), 2)])
+    cells = rows.sparkSession.sparkContext.broadcast(repeated_cells(wanted, twice, bits, column))
+
+    def found(numbers: pa.Array) -> pa.Array:
+        return pa.array(maybe_repeated(cells.value, _number_hashes(n or 0 for n in numbers.to_pylist())))
+
+    return rows.where(F.col(column).isNotNull() & batch_column(found, "boolean", F.col(column)))

@@ -19,7 +19,7 @@ window that also starts anywhere else is removed, the first occurrence too.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +60,7 @@ def _windows(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return whole, anchors[whole], groups
 
 
-def _anchor_hashes(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
+def _anchor_hashes(texts: Iterable[str | None], width: int) -> Iterator[np.ndarray]:
     """The hash at every place that is the anchor of some window."""
     for block in blocks(texts):
         starts, anchors, groups = _windows(block, width)
@@ -84,7 +84,7 @@ def _ranges(keys: np.ndarray, starts: np.ndarray, width: int) -> pa.RecordBatch:
     fresh = np.ones(len(keys), bool)
     fresh[1:] = (keys[1:] != keys[:-1]) | (starts[1:] > starts[:-1] + width)
     first = np.flatnonzero(fresh)
-    last = np.append(first[1:], len(keys)) - 1
+    last = np.append(first[1:], len(keys))[: len(first)] - 1
     row = np.flatnonzero(np.append(True, np.diff(keys[first]) != 0)) if len(first) else first
     offsets = pa.array(np.append(row, len(first)), pa.int32())
     ranges = pa.StructArray.from_arrays([pa.array(starts[first], pa.int32()), pa.array(starts[last] + width, pa.int32())], ["start", "end"])
@@ -199,7 +199,7 @@ def repeated_ranges(docs: DataFrame, text: str = "text", width: int = WIDTH) ->
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, done = batch.column(1).to_numpy(), 0
-            for block in blocks(batch.column(0).to_pylist()):
+            for block in blocks(t.as_py() for t in batch.column(0)):
                 n = len(block.doc_words) - 1
                 yield from _candidates(block, keys[done : done + n], cells.value, width, parts)
                 done += n

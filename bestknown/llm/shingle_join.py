@@ -7,25 +7,29 @@ the Jaccard similarity of their sets is at least 0.8. The join is exact:
 1. Sets fall into bands by size. Linked sets of one band differ in at most a
    known number of shingles, ``k``. The shingle domain is dealt into groups,
    enough for one of them to hold at most one difference, and each group into
-   three parts. A signature covers two of a group's three parts, so one
-   signature of that group leaves the difference out and is shared.
+   ``PARTS`` parts. The signatures of a group cover all its parts but one, so
+   one signature of that group leaves the difference out and is shared.
    A document needs only the signatures of its first ``k / 2 + 1`` groups with
    shingles in two parts or more.
 2. A count-min sketch drops signatures that no other document can have.
 3. The documents of a signature are assigned to its hub, the document with
    the most shared signatures. Near copies of one text thus meet at one or a
    few hubs, and their texts are sent there rather than to every signature.
-4. At a hub the sets are compared exactly, by sparse counts; only a tree of
-   links leaves, never all pairs. Hubs with more than ``BLOCK`` texts are
-   dealt into pairs of blocks.
-5. Links are joined to components.
+4. Documents that only share a common passage meet at hubs too. So a hub first
+   compares small sketches (the lowest hash in each of ``BINS`` bins) and keeps
+   groups with an estimated similarity of ``LEAST_ESTIMATE``. A linked pair
+   falls below it with a probability under one in ten million.
+5. The texts of each group are compared exactly, by sparse counts; only a tree
+   of links leaves, never all pairs. Hubs with more than ``BLOCK`` documents
+   are dealt into pairs of blocks.
+6. Links are joined to components.
 
 Documents with equal sets count as one until the end, so exact copies cost nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,18 +38,20 @@ from pyspark.sql import functions as F
 
 from bestknown.llm.columns import batch_column
 from bestknown.llm.components import component_labels
-from bestknown.llm.count_sketch import bits_for, maybe_repeated, repeated_cells, text_bytes
+from bestknown.llm.count_sketch import bits_for, maybe_repeated, only_with, repeated_cells, text_bytes
 from bestknown.llm.text_arrays import Block, blocks, chain, mix, windows
 from bestknown.session import work_dir
 
 WORDS = 5
-PARTS = 3
+PARTS = 2
 # Linked sets with r and s shingles differ in at most (r + s) / 9 of them, and s <= 1.25 r.
 SHARE, OF = 80, 100
 BAND_TOPS = 4 * 2 ** np.arange(40)
 LEAST_SIZE = 4
 BLOCK = 3000
-BYTES_PER_SIGNATURE = 12
+BINS = 64
+LEAST_ESTIMATE = 0.5
+BYTES_PER_SIGNATURE = 20
 
 _U = np.uint64
 
@@ -89,6 +95,29 @@ def set_ids(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> np.ndar
     return out
 
 
+def sketches(hashes: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:
+    """Per text the lowest hash in each bin of the hash range, 0 for an empty bin."""
+    out = np.zeros((n_texts, BINS), np.uint32)
+    spread = mix(hashes)
+    order = np.lexsort((spread, owner))
+    spread, owner = spread[order], owner[order]
+    first = _starts(owner * BINS + (spread >> _U(58)).astype(np.int64))
+    out[owner[first], (spread[first] >> _U(58)).astype(np.int64)] = (spread[first] >> _U(20)).astype(np.uint32) | np.uint32(1)
+    return out
+
+
+def alike_groups(sketch: np.ndarray, at_once: int = 16_000_000) -> np.ndarray:
+    """Group of each text, as the lowest position in it, by estimated similarity."""
+    n = len(sketch)
+    links = np.zeros((n, n), bool)
+    step = max(at_once // (n * BINS), 1)
+    for a in range(0, n, step):
+        left = sketch[a : a + step, None, :]
+        used = ((left | sketch) != 0).sum(2)
+        links[a : a + step] = ((left == sketch) & (left != 0)).sum(2) >= LEAST_ESTIMATE * used
+    return _reachable(links)
+
+
 def signatures(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """PartEnum signatures of the sets, and the text of each.
 
@@ -152,17 +181,17 @@ def _add_empty(found, owners, poor, n_groups, band, doc, group, of_part) -> None
     owners.append(np.array(texts, np.int64))
 
 
-def _all_signatures(texts: list[str | None]) -> Iterator[np.ndarray]:
+def _all_signatures(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
     for block in blocks(texts, fold_case=True):
         yield signatures(*_sets(block))[0]
 
 
 def _described(text: Column, cells) -> Column:
-    """Struct of the set's size, its id (NULL if empty) and the signatures that may be shared."""
+    """Struct of the set's size, its id (NULL if empty), its sketch and the signatures that may be shared."""
 
     def rows(texts: pa.Array) -> pa.Array:
-        sizes, ids, shared, lengths = [], [], [], []
-        for block in blocks(texts.to_pylist(), fold_case=True):
+        sizes, ids, shared, lengths, drawn = [], [], [], [], []
+        for block in blocks((t.as_py() for t in texts), fold_case=True):
             sets = _sets(block)
             found, owner = signatures(*sets)
             keep = maybe_repeated(cells.value, found)
@@ -171,15 +200,16 @@ def _described(text: Column, cells) -> Column:
             lengths.append(np.bincount(owner, minlength=len(sets[2])))
             sizes.append(sets[2])
             ids.append(set_ids(*sets).view(np.int64))
+            drawn += map(np.ndarray.tobytes, sketches(sets[0], sets[1], len(sets[2])))
         join = lambda arrays: np.concatenate(arrays) if arrays else np.zeros(0, np.int64)
         offsets = np.append(0, np.cumsum(join(lengths))).astype(np.int32)
         own = join(ids)
         return pa.StructArray.from_arrays(
-            [pa.array(join(sizes), pa.int64()), pa.array(own, pa.int64(), mask=own == 0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(join(shared), pa.int64()))],
-            ["n_shingles", "set_id", "signatures"],
+            [pa.array(join(sizes), pa.int64()), pa.array(own, pa.int64(), mask=own == 0), pa.array(drawn, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(join(shared), pa.int64()))],
+            ["n_shingles", "set_id", "sketch", "signatures"],
         )
 
-    return batch_column(rows, "n_shingles long, set_id long, signatures array<long>", text)
+    return batch_column(rows, "n_shingles long, set_id long, sketch binary, signatures array<long>", text)
 
 
 def linked(sets: list[np.ndarray], columns: int = 4_000_000) -> np.ndarray:
@@ -201,11 +231,16 @@ def linked(sets: list[np.ndarray], columns: int = 4_000_000) -> np.ndarray:
         has[owner[a:b], feature[a:b] - start] = 1
         common += has @ has.T
     common = common.astype(np.int32)
-    links = OF * common >= SHARE * (sizes[:, None] + sizes - common)
-    label, seen = np.arange(len(sets)), np.zeros(len(sets), bool)
-    for i in range(len(sets)):
+    return _reachable(OF * common >= SHARE * (sizes[:, None] + sizes - common))
+
+
+def _reachable(links: np.ndarray) -> np.ndarray:
+    """Lowest position reachable from each by a symmetric link matrix."""
+    n = len(links)
+    label, seen = np.arange(n), np.zeros(n, bool)
+    for i in range(n):
         if not seen[i]:
-            reached = front = links[i] | (np.arange(len(sets)) == i)
+            reached = front = links[i] | (np.arange(n) == i)
             while front.any():
                 more = links[front].any(0) & ~reached
                 reached, front = reached | more, more
@@ -213,13 +248,43 @@ def linked(sets: list[np.ndarray], columns: int = 4_000_000) -> np.ndarray:
     return label
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the texts of each hub; rows are sorted by hub and block pair."""
-    group, ids, texts = None, [], []
+def _by_group(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[list[tuple]]:
+    """The other columns of consecutive rows with equal first ``n_keys`` columns, for groups of two rows or more."""
+    group, rows = None, []
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns)):
+            if row[:n_keys] != group:
+                if len(rows) > 1:
+                    yield rows
+                group, rows = row[:n_keys], []
+            rows.append(row[n_keys:])
+    if len(rows) > 1:
+        yield rows
+
 
-    def compared() -> pa.RecordBatch:
-        sets, known = [], []
-        done = 0
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split the members of each hub and block pair into groups of similar sketches; single ones go.
+
+    A group is named by a hash of the ids in it, so equal groups of several hubs are compared once.
+    """
+    for rows in _by_group(batches, 3):
+        doc_ids, set_ids_, drawn = zip(*rows)
+        label = alike_groups(np.frombuffer(b"".join(drawn), np.uint32).reshape(-1, BINS))
+        ids = np.array(set_ids_, np.int64)
+        times = np.bincount(label, minlength=len(label))
+        names = np.zeros(len(label), np.uint64)
+        np.add.at(names, label, mix(ids.view(np.uint64)))
+        chosen = np.flatnonzero(times[label] > 1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.array(doc_ids, np.int64)[chosen]), pa.array(ids[chosen]), pa.array(names.view(np.int64)[label[chosen]])], ["doc_id", "set_id", "meeting"]
+        )
+
+
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the texts of each group exactly and join those that link to a tree."""
+    for rows in _by_group(batches, 1):
+        ids, texts = zip(*rows)
+        sets, known, done = [], [], 0
         for block in blocks(texts, fold_case=True):
             hashes, owner, sizes = _sets(block)
             own = set_ids(hashes, owner, sizes).view(np.int64)
@@ -230,29 +295,22 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     sets.append(hashes[ends[i] - n : ends[i]])
                     known.append(own[i])
             done += len(sizes)
-        label = linked(sets) if len(sets) > 1 else np.zeros(len(sets), np.int64)
-        known = np.array(known, np.int64)
-        joined = np.flatnonzero(label != np.arange(len(label)))
-        return pa.RecordBatch.from_arrays([pa.array(known[joined]), pa.array(known[label[joined]])], ["a", "b"])
+        if len(sets) > 1:
+            label, known = linked(sets), np.array(known, np.int64)
+            joined = np.flatnonzero(label != np.arange(len(label)))
+            yield pa.RecordBatch.from_arrays([pa.array(known[joined]), pa.array(known[label[joined]])], ["a", "b"])
 
-    for batch in batches:
-        for *key, set_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-            if key != group:
-                if len(ids) > 1:
-                    yield compared()
-                group, ids, texts = key, [], []
-            ids.append(set_id)
-            texts.append(text)
-    if len(ids) > 1:
-        yield compared()
-
-
-def _meetings(sets: DataFrame) -> DataFrame:
-    """Which text to send to which hub and pair of blocks: ``doc_id``, ``set_id``, ``hub``, ``pair``."""
+
+def _hub_members(sets: DataFrame) -> DataFrame:
+    """The hubs of each set: ``doc_id`` of one text with that set, ``set_id``, ``hub``."""
     one_each = sets.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "signatures")).alias("s"))
-    shared = one_each.select("set_id", "s.doc_id", F.size("s.signatures").alias("weight"), F.explode("s.signatures").alias("signature"))
-    hubs = shared.groupBy("signature").agg(F.count("*").alias("n"), F.max(F.struct("weight", "set_id")).alias("hub")).where("n > 1")
-    members = shared.join(hubs.select("signature", F.col("hub.set_id").alias("hub")), "signature").select("doc_id", "set_id", "hub").distinct()
+    shared = one_each.select(F.struct(F.size("s.signatures").alias("weight"), "set_id", "s.doc_id").alias("member"), F.explode("s.signatures").alias("signature"))
+    hubs = shared.groupBy("signature").agg(F.count("*").alias("n"), F.max("member").alias("hub")).where("n > 1")
+    return shared.join(hubs, "signature").select("member.doc_id", "member.set_id", F.col("hub.set_id").alias("hub")).distinct()
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Deal the members of each hub into blocks and send each to all pairs with its own block."""
     n_blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("n_blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("n_blocks") - 1), lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
@@ -267,14 +325,20 @@ def components(docs: DataFrame, text: str = "text") -> DataFrame:
     component is NULL. Repeated rows stay.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", F.col(text).cast("string").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col(text).cast("string").alias("text"))
     bits = bits_for(text_bytes(texts) / BYTES_PER_SIGNATURE)
     cells = spark.sparkContext.broadcast(repeated_cells(texts, _all_signatures, bits))
     path = work_dir(spark, "shingle_join")
-    texts.select("doc_id", _described(F.col("text"), cells).alias("s")).select("doc_id", "s.*").write.parquet(path)
-    sets = spark.read.parquet(path)
-    sent = _meetings(sets).join(texts, "doc_id").select("hub", "pair.low", "pair.high", "set_id", "text")
-    links = sent.repartition("hub", "low", "high").sortWithinPartitions("hub", "low", "high").mapInArrow(_links, "a long, b long")
+    texts.select("doc_id", _described(F.col("text"), cells).alias("s")).select("doc_id", "s.*").write.parquet(f"{path}/sets")
+    sets = spark.read.parquet(f"{path}/sets")
+    _hub_members(sets).write.parquet(f"{path}/members")
+    members = _block_pairs(spark.read.parquet(f"{path}/members")).join(sets.select("doc_id", "set_id", "sketch"), ["doc_id", "set_id"])
+    at_hubs = members.select("hub", "pair.low", "pair.high", "doc_id", "set_id", "sketch").dropDuplicates(["hub", "low", "high", "set_id"])
+    groups = at_hubs.repartition("hub", "low", "high").sortWithinPartitions("hub", "low", "high").mapInArrow(_groups, "doc_id long, set_id long, meeting long")
+    groups.distinct().write.parquet(f"{path}/groups")
+    groups = spark.read.parquet(f"{path}/groups")
+    sent = groups.join(only_with(texts, "doc_id", groups), "doc_id").select("meeting", "set_id", "text")
+    links = sent.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(_links, "a long, b long")
     labels = component_labels(links)
     known = sets.where("set_id is not null and doc_id is not null").select("doc_id", "n_shingles", "set_id")
     lowest = known.groupBy("set_id").agg(F.min("doc_id").alias("lowest"))
