@@ -161,16 +161,8 @@ def clean_category(raw: DataFrame, category: str) -> DataFrame:
     The family is trimmed and title-cased with inner white space kept; other
     text is untouched and a missing variation stays missing. Only the
     quantum sheet carries space columns; the serial sheet is filtered to
-    rows that are neither parallel nor quantum.
+    rows that are neither parallel nor quantum. A missing column is an error.
     """
-    present = set(raw.columns)
-
-    def text(name):
-        return F.col(name) if name in present else F.lit(None).cast("string")
-
-    def number(name):
-        return parse_number(name) if name in present else F.lit(None).cast("double")
-
     is_quantum = category == "quantum"
     cols = {
         "category": F.lit(category),
@@ -179,9 +171,9 @@ def clean_category(raw: DataFrame, category: str) -> DataFrame:
         "variation": F.col("variation"),
         "year": parse_number("year"),
         "time_class": parse_number("time_class"),
-        "time_expr": text("time_expr"),
-        "space_class": number("space_class") if is_quantum else F.lit(None).cast("double"),
-        "space_expr": text("space_expr") if is_quantum else F.lit(None).cast("string"),
+        "time_expr": F.col("time_expr"),
+        "space_class": parse_number("space_class") if is_quantum else F.lit(None).cast("double"),
+        "space_expr": F.col("space_expr") if is_quantum else F.lit(None).cast("string"),
     }
     if category == "serial":
         cols["parallel"] = parse_number("parallel")

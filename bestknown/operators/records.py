@@ -372,3 +372,18 @@ def record_intervals(
         "previous_year",
         (F.col(year_col) - F.col("previous_year")).alias("gap_years"),
     )
+
+
+def record_drops(df: DataFrame, keys: Sequence[str], metric: str, year_col: str = "year", order_col: str = "row_id") -> DataFrame:
+    """How far each strict improvement lowers its group's best ``metric``: keys, year, order_col, ``drop``.
+
+    A group's first known value has no predecessor and therefore no drop. The
+    window runs over records only, at most one row per group and value.
+    """
+    events = summary_events(value_summary(df, keys, metric, year_col, order_col), keys, metric, year_col, order_col)
+    before = F.lag(metric).over(Window.partitionBy(*keys).orderBy(year_col, order_col))
+    return (
+        events.where("is_record")
+        .select(*keys, year_col, order_col, (before - F.col(metric)).alias("drop"))
+        .where(F.col("drop").isNotNull())
+    )

@@ -323,3 +323,14 @@ def record_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.record_intervals(clean_algorithms(spark, tables_dir)).select(
         "row_id", "family", "variation", "year", "time_class", "previous_year", "gap_years"
     )
+
+
+def improvement_magnitude_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much strict improvements lower the best-known time class, in total and on average per decade."""
+    drops = records.record_drops(clean_algorithms(spark, tables_dir), presets.PROBLEM_KEYS, "time_class")
+    sums = drops.groupBy(periods.period_of("decade").alias("period")).agg(
+        F.count("*").alias("n"), F.sum("drop").alias("total_drop"), F.avg("drop").alias("mean_drop")
+    )
+    return periods.period_axis(spark, "decade").join(sums, "period", "left").select(
+        "period", "label", F.coalesce("n", F.lit(0)).cast("long").alias("n"), F.coalesce("total_drop", F.lit(0.0)).alias("total_drop"), "mean_drop"
+    )

@@ -276,11 +276,12 @@ def category_summary(cats: DataFrame) -> DataFrame:
     )
 
 
-# The six reports of a comparison run, by output name.
+# The reports of a comparison run, by output name; the third has two tables.
 COMPARISON_REPORTS = (
     ("best_by_family", best_by_family_report),
     ("distribution", distribution_report),
     ("best_histogram", best_histogram_report),
+    ("best_pairs", best_pairs_report),
     ("cumulative", cumulative_report),
     ("tradeoff", tradeoff_report),
     ("timeline", timeline_report),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bestknown import presets
 from bestknown.operators import cleaning, keys
 from bestknown.plans import comparison, primary
-from bestknown.session import work_dir
+from bestknown.session import durable_dir, work_dir
 from bestknown.sources import exports, publish, sheets
 from bestknown.streaming import improvements
 
@@ -25,13 +25,18 @@ def _clean_schema(spark: SparkSession, tables_dir: str):
     return cleaning.clean_algorithms(sheets.read_algorithms(spark, tables_dir)).schema
 
 
-def publish_clean_tables(spark: SparkSession, tables_dir: str, version: str = "v1") -> DataFrame:
-    """Clean both sheets once and publish them; a second call reuses the publication."""
-    root = work_dir(spark, "publish_clean_tables")
+def publish_clean_tables(
+    spark: SparkSession, tables_dir: str, version: str = "v1", root: str | None = None, rebuild: bool = False
+) -> DataFrame:
+    """Clean both sheets once and publish them under ``root``; later calls and sessions reuse the version.
+
+    ``root`` defaults to a folder for these tables in the configured
+    checkpoint folder. Set ``rebuild`` after the tables have changed.
+    """
+    root = root or durable_dir(spark, "publications", tables_dir)
     alg = sheets.read_algorithms(spark, tables_dir)
     prob = sheets.read_problems(spark, tables_dir)
-    publish.publish_clean_tables(alg, prob, root, version)
-    return publish.publish_clean_tables(alg, prob, root, version)
+    return publish.publish_clean_tables(alg, prob, root, version, rebuild)
 
 
 def primary_report_run(spark: SparkSession, tables_dir: str, version: str = "v1") -> DataFrame:
@@ -55,7 +60,7 @@ def primary_report_run(spark: SparkSession, tables_dir: str, version: str = "v1"
 
 
 def comparison_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the three sheets once, then write the six comparison reports.
+    """Clean the three sheets once, then write the comparison reports.
 
     Returns one row per report with its output folder and row count.
     """
@@ -123,17 +128,15 @@ def sheet_stream(spark: SparkSession, tables_dir: str, name: str = presets.ALGOR
     return reader.parquet(path)
 
 
-def stream_improvement_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_improvement_events(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Maintain improvement events from the algorithm sheet read as a stream.
 
-    The query runs until all available input is processed, is stopped, and is
-    started again from its saved progress (which then finds nothing new); the
-    maintained events are returned.
+    Processes the input that is new since the last call with the same
+    ``root`` and returns the maintained events. ``root`` holds the summaries
+    and the progress; it defaults to a folder for these tables in the
+    configured checkpoint folder.
     """
-    root = work_dir(spark, "stream_improvement_events")
-    for _run in range(2):
-        query = improvements.run_improvement_stream(
-            sheet_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint"
-        )
-        query.awaitTermination()
+    root = root or durable_dir(spark, "improvement_stream", tables_dir)
+    query = improvements.run_improvement_stream(sheet_stream(spark, tables_dir), f"{root}/out", f"{root}/progress")
+    query.awaitTermination()
     return improvements.current_events(spark, f"{root}/out")

@@ -8,6 +8,7 @@ that setting gets a fresh temporary folder, which is what tests use.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -61,7 +62,17 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/bestknown/{job}/{uuid.uuid4().hex}"
 
 
-_SHIPPED: set[int] = set()
+def durable_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """A folder for results of ``job`` over ``tables_dir`` that later sessions find again.
+
+    It lies in the configured checkpoint folder itself; the folder that Spark
+    makes there for its own checkpoints changes with every application.
+    """
+    root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/bestknown/{job}/{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
+
+
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -75,7 +86,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="bestknown-pkg-"), "bestknown.zip")
@@ -86,4 +97,4 @@ def ship_package(spark: SparkSession) -> None:
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)

@@ -7,11 +7,11 @@ writes one build of a version, under ``<root>/<version>/builds/<build id>/``:
 * ``algorithms_csv/``, ``problems_csv/``: headed CSV exports;
 * ``algorithms_json/``, ``problems_json/``: JSON Lines exports.
 
-Then ``<root>/<version>/summary/`` (rows, distinct problems and distinct
+Then ``<root>/<version>/summaries/<build id>/`` (rows, distinct problems and distinct
 families per table, and the build id) is written last. The summary is the
 commit point: readers take the tables of the build it names, so a build
 that fails midway is never read, and the previous complete build stays in
-use until a new summary replaces the old one.
+use until a newer summary is complete. No summary is ever deleted.
 
 A rerun with the same version reuses a complete publication untouched
 unless ``rebuild`` is set; a rebuild writes every table whole into a new
@@ -21,6 +21,7 @@ the input's.
 
 from __future__ import annotations
 
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -48,11 +49,13 @@ def build_dir(root: str, version: str, build: str) -> str:
 def read_summary(spark: SparkSession, root: str, version: str) -> DataFrame | None:
     """The summary of a complete publication, or None when there is none."""
     try:
-        summary = spark.read.schema(SUMMARY_SCHEMA).json(f"{publication_dir(root, version)}/summary")
-        summary.head(1)
-        return summary
+        summaries = spark.read.schema(SUMMARY_SCHEMA).json(f"{publication_dir(root, version)}/summaries/*")
+        # Builds are named by time; one is complete when its summary holds every table.
+        complete = summaries.groupBy("build").agg(F.count_distinct("table_name").alias("n")).where(F.col("n") == len(TABLES))
+        latest = complete.agg(F.max("build")).first()[0]
     except AnalysisException:
         return None
+    return summaries.where(F.col("build") == latest) if latest else None
 
 
 def current_build_dir(spark: SparkSession, root: str, version: str) -> str:
@@ -83,7 +86,7 @@ def publish_clean_tables(
         existing = read_summary(spark, root, version)
         if existing is not None:
             return existing.select(*SUMMARY_COLUMNS)
-    build = uuid.uuid4().hex
+    build = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
     target = build_dir(root, version, build)
     cleaned = {
         "algorithms": clean_algorithms(algorithms_raw),
@@ -114,6 +117,6 @@ def publish_clean_tables(
             F.lit(name).alias("table_name"), "*", F.lit(build).alias("build")
         )
         summary = part if summary is None else summary.unionByName(part)
-    summary_dir = f"{publication_dir(root, version)}/summary"
-    summary.coalesce(1).write.mode("overwrite").json(summary_dir)
+    summary_dir = f"{publication_dir(root, version)}/summaries/{build}"
+    summary.coalesce(1).write.json(summary_dir)
     return spark.read.schema(SUMMARY_SCHEMA).json(summary_dir).select(*SUMMARY_COLUMNS)

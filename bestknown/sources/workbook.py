@@ -60,6 +60,7 @@ def _sheet_paths(zf: zipfile.ZipFile) -> dict[str, str]:
     """Sheet name -> worksheet part inside the package."""
     rels = {}
     with zf.open("xl/_rels/workbook.xml.rels") as fh:
+        row_no = 0
         for _ev, el in iterparse(fh):
             if el.tag == f"{_NS_PKG}Relationship":
                 target = el.get("Target")
@@ -68,6 +69,7 @@ def _sheet_paths(zf: zipfile.ZipFile) -> dict[str, str]:
                 )
     out = {}
     with zf.open("xl/workbook.xml") as fh:
+        row_no = 0
         for _ev, el in iterparse(fh):
             if el.tag == f"{_NS_MAIN}sheet":
                 out[el.get("name")] = rels[el.get(f"{_NS_REL}id")]
@@ -79,6 +81,7 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
         return []
     strings = []
     with zf.open("xl/sharedStrings.xml") as fh:
+        row_no = 0
         for _ev, el in iterparse(fh):
             if el.tag == f"{_NS_MAIN}si":
                 strings.append(_text_of(el))
@@ -104,10 +107,12 @@ def _cell_value(cell, shared: list[str]) -> str | None:
 def iter_sheet_rows(zf: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
     """(row number, {column index: text}) for every non-empty row of a sheet."""
     with zf.open(part) as fh:
+        row_no = 0
         for _ev, el in iterparse(fh):
             if el.tag != f"{_NS_MAIN}row":
                 continue
-            row_no = int(el.get("r"))
+            # A row without its optional number follows the one before.
+            row_no = int(el.get("r") or row_no + 1)
             cells = {}
             for pos, cell in enumerate(el.iter(f"{_NS_MAIN}c")):
                 ref = cell.get("r")
@@ -134,7 +139,8 @@ def decode_sheet(content: bytes, sheet: str, headers: Sequence[str]) -> pd.DataF
         position: dict[str, int] = {}
         for row_no, cells in iter_sheet_rows(zf, parts[sheet], shared):
             if not position:
-                position = {text: col for col, text in cells.items()}
+                for col, text in cells.items():
+                    position.setdefault(text, col)
                 continue
             cols["sheet_row"].append(row_no)
             for h in headers:
@@ -165,10 +171,10 @@ def read_workbook_sheet(
         .load(folder)
         .withColumn("source_file", F.regexp_extract("path", r"([^/]+)$", 1))
     )
-    ranks = dense_index(listing, "source_file", "_file_rank")
+    ranks = dense_index(listing, "path", "_file_rank")
     if ranks.count() <= BROADCAST_MAX_FILES:
         ranks = F.broadcast(ranks)
-    files = listing.select("source_file", "content").join(ranks, "source_file")
+    files = listing.select("path", "source_file", "content").join(ranks, "path")
     schema = "row_id long, source_file string, sheet_row int, " + ", ".join(
         f"`{n}` string" for n in out_names
     )

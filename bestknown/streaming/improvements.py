@@ -1,31 +1,24 @@
 """Strict improvement events maintained from a stream of algorithm rows.
 
 Rows may arrive in any order and in any batching: a late row (earlier year,
-or earlier row id within a year) can withdraw a later event or add one. What
-must be kept per problem to stay exact is small:
-
-* the problem's first row, which is never an event;
-* its current records: rows with a value below every earlier value.
-
-A row that is not one of these can never become a record again, since new
-rows only lower the minimum before it. So each micro-batch is reduced on the
-JVM, map-side, to (problem, value) -> earliest row (the same summary that
-batch record marking uses, so a hot problem costs no more than a cold one),
-unioned with the previous snapshot of kept rows, and the records are found
-again over that union. The result is written as the snapshot of this batch
-id; its size is problems times distinct values, independent of input size.
-
-Exactly once: the stream's checkpoint fixes which files form each batch, and
-batch N always rebuilds snapshot N from snapshot N - 1, overwriting it, so a
-batch that is replayed after a failure writes the same snapshot again. A
-stop and restart continues from the last committed batch.
+or earlier row id within a year) can withdraw a later event or add one. So
+each micro-batch is reduced on the JVM, map-side, to (problem, value) ->
+earliest row, the same summary that batch record marking uses, and written
+under its batch id. Batches never read each other: the cost of a batch follows
+the batch, and no batch can lose what an earlier one wrote. Readers reduce the
+union of all batches, at most problems times distinct values rows each, and
+find the records in it.
+
+Exactly once: the stream's checkpoint fixes which files form each batch, and a
+batch that is replayed after a failure overwrites its own summary with the
+same rows. Every summary holds one marker row without a problem, so a missing
+batch is noticed and raises an error.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from bestknown import presets
 from bestknown.operators.cleaning import clean_algorithms
@@ -33,59 +26,28 @@ from bestknown.operators.records import summary_events, value_summary
 
 KEYS = presets.PROBLEM_KEYS
 METRIC = "time_class"
-SNAPSHOT_SCHEMA = (
-    "family string, variation string, year int, row_id bigint, time_class double, "
-    "is_first boolean, is_record boolean"
-)
+SUMMARY_SCHEMA = "family string, variation string, year int, row_id bigint, time_class double"
 EVENT_COLUMNS = ("row_id", "family", "variation", "year", "time_class")
 
 
-def _snapshot_path(out_dir: str, batch_id: int) -> str:
-    return f"{out_dir}/snapshots/batch_id={batch_id}"
-
-
-def _previous_snapshot(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
-    if batch_id == 0:
-        return None
-    try:
-        return spark.read.schema(SNAPSHOT_SCHEMA).parquet(_snapshot_path(out_dir, batch_id - 1))
-    except AnalysisException:
-        return None
-
-
-def merge_batch(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """The new snapshot of kept rows from a batch of raw rows and the previous snapshot."""
+def summarise_batch(batch: DataFrame) -> DataFrame:
+    """The earliest row of each problem and value in a batch of raw rows, and the marker row."""
     rows = clean_algorithms(batch).select("row_id", *KEYS, "year", METRIC)
-    summary = value_summary(rows, KEYS, METRIC).select(*KEYS, METRIC, "_first")
-    if previous is not None:
-        kept = previous.select(
-            *KEYS, METRIC, F.struct(F.col("year"), F.col("row_id")).alias("_first")
-        )
-        summary = (
-            summary.unionByName(kept)
-            .groupBy(*KEYS, METRIC)
-            .agg(F.min("_first").alias("_first"))
-        )
-    return summary_events(summary, KEYS, METRIC).select(
-        *KEYS, "year", "row_id", METRIC, "is_first", "is_record"
-    )
+    summary = value_summary(rows, KEYS, METRIC).select(*KEYS, "_first.year", "_first.row_id", METRIC)
+    return summary.union(batch.sparkSession.createDataFrame([(None,) * 5], SUMMARY_SCHEMA))
 
 
 def run_improvement_stream(
     raw_stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ):
-    """Start the query that keeps the snapshots in ``out_dir``; returns the StreamingQuery.
+    """Start the query that writes batch summaries to ``out_dir``; returns the StreamingQuery.
 
     Progress lives in ``checkpoint_dir``; restarting with the same folders
     resumes after the last committed batch.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = _previous_snapshot(spark, out_dir, batch_id)
-        merge_batch(batch, previous).write.mode("overwrite").parquet(
-            _snapshot_path(out_dir, batch_id)
-        )
+        summarise_batch(batch).write.mode("overwrite").parquet(f"{out_dir}/batches/batch_id={batch_id}")
 
     writer = (
         raw_stream.writeStream.foreachBatch(write_batch)
@@ -97,11 +59,14 @@ def run_improvement_stream(
 
 
 def current_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The maintained events: non-first records of the latest snapshot."""
-    snapshots = spark.read.schema(SNAPSHOT_SCHEMA + ", batch_id bigint").parquet(
-        f"{out_dir}/snapshots"
+    """The improvement events over all batches; raises if the summary of a batch is missing."""
+    batches = spark.read.schema(SUMMARY_SCHEMA + ", batch_id bigint").parquet(f"{out_dir}/batches")
+    marks = batches.where("family is null").agg(F.count_distinct("batch_id").alias("found"), F.max("batch_id").alias("last")).first()
+    if marks["found"] != (marks["last"] if marks["last"] is not None else -1) + 1:
+        raise FileNotFoundError(f"{out_dir} holds {marks['found']} batch summaries up to number {marks['last']}")
+    summary = (
+        batches.where("family is not null")
+        .groupBy(*KEYS, METRIC)
+        .agg(F.min(F.struct("year", "row_id")).alias("_first"))
     )
-    latest = snapshots.select(F.max("batch_id")).scalar()
-    return snapshots.where(
-        (F.col("batch_id") == latest) & F.col("is_record") & ~F.col("is_first")
-    ).select(*EVENT_COLUMNS)
+    return summary_events(summary, KEYS, METRIC).where(F.col("is_record") & ~F.col("is_first")).select(*EVENT_COLUMNS)

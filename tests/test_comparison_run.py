@@ -1,6 +1,6 @@
 """The whole comparison job and the sketch quartiles, on real and odd tables.
 
-The comparison job writes six reports; each one read back must equal the SQL
+Each report that the comparison job writes, read back, must equal the SQL
 statement of that report. Sketch quartiles have no exact answer, so each is
 checked against the sorted values of its group: it must be one of them, at
 a rank near the exact quartile's position.
@@ -23,6 +23,7 @@ REPORT_STATEMENTS = {
     "best_by_family": "best_by_family_report",
     "distribution": "distribution_report",
     "best_histogram": "best_histogram_report",
+    "best_pairs": "best_pairs_report",
     "cumulative": "cumulative_report",
     "tradeoff": "tradeoff_report",
     "timeline": "timeline_report",

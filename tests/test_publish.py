@@ -44,3 +44,13 @@ def test_failed_rebuild_leaves_the_previous_build_in_use(spark, scratch):
     assert publish.read_published(spark, scratch, "v1", "algorithms").count() == 13
     again = {r.table_name: r.n_rows for r in publish.publish_clean_tables(alg, prob, scratch).collect()}
     assert again == {"algorithms": 13, "problems": 1}
+
+
+def test_an_incomplete_summary_is_no_publication(spark, scratch):
+    alg = raw_algorithms(spark, PRIMARY_ROWS)
+    prob = raw_problems(spark, [dict(row_id=1, family_name="Sorting", variation="Comparison")])
+    partial = spark.createDataFrame([("algorithms", 1, 1, 1, "0")], publish.SUMMARY_SCHEMA)
+    partial.write.json(f"{scratch}/v1/summaries/0")
+    partial.limit(0).write.json(f"{scratch}/v1/summaries/1")
+    assert publish.read_summary(spark, scratch, "v1") is None
+    assert publish.publish_clean_tables(alg, prob, scratch).count() == 2

@@ -152,3 +152,23 @@ def test_current_best_and_progression_summary(spark):
     assert best == [("F", "v", 4.0, 2001, 3, 4)]
     summary = rows_of(records.progression_summary(df))
     assert summary == [("F", "v", 4, 2000, 2, 2001), ("G", "w", 1, 1999, 0, None)]
+
+
+def test_improvement_magnitude_per_decade_equals_a_row_loop(spark, data_root):
+    import os
+
+    from bestknown.plans import catalog_jobs
+
+    for name in ("sf0.001", "odd"):
+        folder = os.path.join(data_root, name)
+        best, drops = {}, {p: [] for p in range(1, 6)}
+        rows = catalog_jobs.clean_algorithms(spark, folder).collect()
+        for r in sorted(rows, key=lambda r: (r.year, r.row_id)):
+            key, value = (r.family, r.variation), r.time_class
+            if value is None or value >= best.get(key, float("inf")):
+                continue
+            if key in best and r.year <= 2030:
+                drops[next(p for p, top in enumerate((1990, 2000, 2010, 2020, 2030), 1) if r.year <= top)].append(best[key] - value)
+            best[key] = value
+        got = {r.period: (r.n, r.total_drop, r.mean_drop) for r in catalog_jobs.improvement_magnitude_per_decade(spark, folder).collect()}
+        assert got == {p: (len(d), sum(d), sum(d) / len(d) if d else None) for p, d in drops.items()}

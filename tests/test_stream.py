@@ -8,7 +8,7 @@ from bestknown.operators.cleaning import clean_algorithms
 from bestknown.operators.records import improvement_events
 from bestknown.sources.sheets import ALGORITHMS_SCHEMA
 from bestknown.streaming import improvements
-from tests.helpers import rows_of
+from tests.helpers import raw_algorithms, rows_of
 
 
 def _stream(spark, folder):
@@ -46,3 +46,16 @@ def test_stream_equals_batch_with_late_rows_and_restart(spark, small_dir, scratc
 
     want = improvement_events(clean_algorithms(table)).select(*improvements.EVENT_COLUMNS)
     assert rows_of(improvements.current_events(spark, out)) == rows_of(want)
+
+
+def test_a_missing_batch_is_an_error(spark, scratch):
+    import pytest
+
+    rows = raw_algorithms(spark, [dict(row_id=1, family_name="Sorting", variation="Comparison", year="1990", time_class="5")])
+    for batch_id in (0, 2):
+        improvements.summarise_batch(rows).write.parquet(f"{scratch}/batches/batch_id={batch_id}")
+    with pytest.raises(FileNotFoundError):
+        improvements.current_events(spark, scratch)
+    # A batch without usable rows counts as present.
+    improvements.summarise_batch(rows.limit(0)).write.parquet(f"{scratch}/batches/batch_id=1")
+    assert improvements.current_events(spark, scratch).collect() == []
