@@ -60,7 +60,6 @@ def _sheet_paths(zf: zipfile.ZipFile) -> dict[str, str]:
     """Sheet name -> worksheet part inside the package."""
     rels = {}
     with zf.open("xl/_rels/workbook.xml.rels") as fh:
-        row_no = 0
         for _ev, el in iterparse(fh):
             if el.tag == f"{_NS_PKG}Relationship":
                 target = el.get("Target")
@@ -69,7 +68,6 @@ def _sheet_paths(zf: zipfile.ZipFile) -> dict[str, str]:
                 )
     out = {}
     with zf.open("xl/workbook.xml") as fh:
-        row_no = 0
         for _ev, el in iterparse(fh):
             if el.tag == f"{_NS_MAIN}sheet":
                 out[el.get("name")] = rels[el.get(f"{_NS_REL}id")]
@@ -81,7 +79,6 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
         return []
     strings = []
     with zf.open("xl/sharedStrings.xml") as fh:
-        row_no = 0
         for _ev, el in iterparse(fh):
             if el.tag == f"{_NS_MAIN}si":
                 strings.append(_text_of(el))
