@@ -48,7 +48,7 @@ PARTS = 2
 SHARE, OF = 80, 100
 BAND_TOPS = 4 * 2 ** np.arange(40)
 LEAST_SIZE = 4
-BLOCK = 3000
+BLOCK = 1500
 BINS = 64
 LEAST_ESTIMATE = 0.5
 BYTES_PER_SIGNATURE = 20
@@ -106,7 +106,7 @@ def sketches(hashes: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:
     return out
 
 
-def alike_groups(sketch: np.ndarray, at_once: int = 16_000_000) -> np.ndarray:
+def alike_groups(sketch: np.ndarray, at_once: int = 4_000_000) -> np.ndarray:
     """Group of each text, as the lowest position in it, by estimated similarity."""
     n = len(sketch)
     links = np.zeros((n, n), bool)
@@ -214,7 +214,7 @@ def _described(text: Column, cells) -> Column:
 
 def linked(sets: list[np.ndarray], columns: int = 4_000_000) -> np.ndarray:
     """Component of each set under the link rule, as the lowest position in it."""
-    sizes = np.array([len(s) for s in sets])
+    sizes = np.array([len(s) for s in sets], np.int32)
     hashes, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(hashes, kind="stable")
     hashes, owner = hashes[order], owner[order]
