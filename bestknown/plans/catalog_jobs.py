@@ -15,7 +15,7 @@ from bestknown.functions.labels import event_label as event_label_of
 from bestknown.functions.numbers import parse_number
 from bestknown.functions.text import normalize_family as normalize_family_of
 from bestknown.operators import cleaning, keys, periods, records, stats
-from bestknown.plans import primary
+from bestknown.plans import insights, primary
 from bestknown.sources.sheets import read_algorithms, read_problems
 
 
@@ -334,3 +334,18 @@ def improvement_magnitude_per_decade(spark: SparkSession, tables_dir: str) -> Da
     return periods.period_axis(spark, "decade").join(sums, "period", "left").select(
         "period", "label", F.coalesce("n", F.lit(0)).cast("long").alias("n"), F.coalesce("total_drop", F.lit(0.0)).alias("total_drop"), "mean_drop"
     )
+
+
+def unlisted_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Problems that the problem sheet lacks, with the closest variation it lists for the family."""
+    return insights.unlisted_problems(clean_algorithms(spark, tables_dir), clean_problems(spark, tables_dir))
+
+
+def domain_progress_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Improvements and improved problems per problem domain and decade."""
+    return insights.domain_progress(clean_algorithms(spark, tables_dir), clean_problems(spark, tables_dir))
+
+
+def author_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors with their algorithms, improvements and best-known results still held."""
+    return insights.author_records(clean_algorithms(spark, tables_dir))

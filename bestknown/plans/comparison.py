@@ -130,6 +130,67 @@ def tradeoff_report(cats: DataFrame, k: int = presets.TRADEOFF_MIN_ROWS) -> Data
     )
 
 
+def tradeoff_frontier(cats: DataFrame, k: int = presets.TRADEOFF_MIN_ROWS) -> DataFrame:
+    """Time and space class pairs that no other algorithm of the family beats, for well-supported families.
+
+    A pair is beaten by one that is no higher in both classes and lower in
+    one. With ``n_rows`` holding the pair and the earliest of them. The window
+    sees a family's distinct pairs, not its rows.
+    """
+    rows = _quantum(cats).dropna(subset=["time_class", "space_class"])
+    yearly = rows.groupBy("family", "time_class", "space_class", "year").agg(F.min("row_id").alias("row_id"), F.count("*").alias("n"))
+    pairs = yearly.groupBy("family", "time_class", "space_class").agg(
+        F.sum("n").alias("n_rows"), F.min(F.struct("year", "row_id")).alias("first")
+    )
+    family = Window.partitionBy("family")
+    faster = family.orderBy("time_class", "space_class").rowsBetween(Window.unboundedPreceding, -1)
+    least_before = F.min("space_class").over(faster)
+    judged = pairs.select(
+        "*", F.sum("n_rows").over(family).alias("support"), (least_before.isNull() | (F.col("space_class") < least_before)).alias("unbeaten")
+    )
+    return judged.where((F.col("support") >= k) & F.col("unbeaten")).select(
+        "family", "time_class", "space_class", "n_rows", F.col("first.year").alias("first_year"), F.col("first.row_id").alias("first_row_id")
+    )
+
+
+def advantage_over_time(
+    cats: DataFrame, first_year: int = presets.CUMULATIVE_FIRST_YEAR, last_year: int = presets.CUMULATIVE_LAST_YEAR
+) -> DataFrame:
+    """Per year, the families where quantum leads, ties or trails the best classical class known by then.
+
+    A family's standing changes only in years with a row of its own, so the
+    changes are summed per year and then over the years; families are never
+    multiplied by years. Rows before ``first_year`` count from the start.
+    """
+    is_quantum = F.col("category") == "quantum"
+    yearly = (
+        cats.where(F.col("time_class").isNotNull() & (F.col("year") <= last_year))
+        .groupBy("family", F.greatest("year", F.lit(first_year)).alias("year"))
+        .agg(F.min(F.when(is_quantum, F.col("time_class"))).alias("quantum"), F.min(F.when(~is_quantum, F.col("time_class"))).alias("classical"))
+    )
+    in_time = Window.partitionBy("family").orderBy("year")
+    gap = F.min("classical").over(in_time) - F.min("quantum").over(in_time)
+    standing = {
+        "n_shared": F.col("gap").isNotNull(),
+        "n_quantum_ahead": F.col("gap") > 0,
+        "n_tied": F.col("gap") == 0,
+        "n_classical_ahead": F.col("gap") < 0,
+    }
+    states = yearly.select("family", "year", gap.alias("gap")).select(
+        "family", "year", *(F.coalesce(flag.cast("long"), F.lit(0)).alias(name) for name, flag in standing.items()),
+        F.coalesce("gap", F.lit(0.0)).alias("total_gap"),
+    )
+    measures = [*standing, "total_gap"]
+    changes = states.select("year", *((F.col(m) - F.lag(m, 1, 0).over(in_time)).alias(m) for m in measures))
+    per_year = changes.groupBy("year").agg(*(F.sum(m).alias(m) for m in measures))
+    axis = periods.period_axis(cats.sparkSession, periods.BY_YEAR, first_year, last_year).select(F.col("period").alias("year"))
+    # One row per year of the axis: the window over all of them stays small.
+    so_far = Window.orderBy("year")
+    totals = axis.join(per_year, "year", "left").select("year", *(F.coalesce(F.sum(m).over(so_far), F.lit(0)).alias(m) for m in measures))
+    mean_gap = F.when(F.col("n_shared") > 0, F.col("total_gap") / F.col("n_shared"))
+    return totals.select("year", *standing, mean_gap.alias("mean_gap"))
+
+
 def family_summary(cats: DataFrame) -> DataFrame:
     """One pass over the rows: per (category, family, class) the earliest row and least row id.
 
@@ -137,11 +198,15 @@ def family_summary(cats: DataFrame) -> DataFrame:
     selection and name resolution of the timeline all read this table, whose
     size is families times distinct classes, so the rows are scanned once.
     """
-    labelled = cats.withColumn("label", event_label(None, "variation"))
-    return labelled.groupBy("category", "family", "time_class").agg(
-        F.min(F.struct("year", "row_id", "label")).alias("_first"),
+    # Fixed-width buffers let the rows themselves meet only a hash aggregate;
+    # the minimum over text and the labels come after it.
+    earliest = cats.groupBy("category", "family", "variation", "time_class", "year").agg(F.min("row_id").alias("row_id"))
+    per_class = earliest.groupBy("category", "family", "time_class").agg(
+        F.min(F.struct("year", "row_id", "variation")).alias("_row"),
         F.min("row_id").alias("first_row"),
     )
+    first = F.struct("_row.year", "_row.row_id", event_label(None, F.col("_row.variation")).alias("label"))
+    return per_class.select("category", "family", "time_class", first.alias("_first"), "first_row")
 
 
 def _materialized(summary: DataFrame) -> DataFrame:

@@ -138,3 +138,13 @@ def timeline_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_record_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Years between successive records per family in each category."""
     return comparison.category_record_intervals(clean_categories(spark, tables_dir))
+
+
+def tradeoff_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each quantum family's unbeaten pairs of time and space class."""
+    return comparison.tradeoff_frontier(clean_categories(spark, tables_dir))
+
+
+def advantage_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Families where quantum leads, ties or trails the best classical class, per year 1940-2026."""
+    return comparison.advantage_over_time(clean_categories(spark, tables_dir))

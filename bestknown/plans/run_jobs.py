@@ -9,22 +9,19 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestknown import presets
 from bestknown.operators import cleaning, keys
-from bestknown.plans import comparison, primary
+from bestknown.plans import comparison, insights, primary
 from bestknown.session import durable_dir, work_dir
 from bestknown.sources import exports, publish, sheets
 from bestknown.streaming import improvements
 
 
-def _clean_schema(spark: SparkSession, tables_dir: str):
-    return cleaning.clean_algorithms(sheets.read_algorithms(spark, tables_dir)).schema
-
-
 def publish_clean_tables(
     spark: SparkSession, tables_dir: str, version: str = "v1", root: str | None = None, rebuild: bool = False
 ) -> DataFrame:
@@ -64,36 +61,60 @@ def comparison_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Returns one row per report with its output folder and row count.
     """
-    root = work_dir(spark, "comparison_run")
     cats = cleaning.clean_categories(
         sheets.read_algorithms(spark, tables_dir),
         sheets.read_serial(spark, tables_dir),
         sheets.read_parallel(spark, tables_dir),
     )
-    cats.write.mode("overwrite").parquet(f"{root}/categories")
-    cats = spark.read.parquet(f"{root}/categories")
-    comparison.category_summary(cats).coalesce(1).write.mode("overwrite").json(f"{root}/summary")
+    _cats, reports = write_comparison(cats, work_dir(spark, "comparison_run"))
+    index = None
+    for name, path in reports.items():
+        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("report"), F.lit(path).alias("path"), "n_rows"
+        )
+        index = part if index is None else index.unionByName(part)
+    return index
+
+
+def write_comparison(cats: DataFrame, root: str) -> tuple[DataFrame, dict[str, str]]:
+    """Write the cleaned categories, their summary and every comparison report under ``root``.
+
+    Returns the written categories and the folder of each report by name.
+    """
+    spark = cats.sparkSession
+    cats.write.partitionBy("category").parquet(f"{root}/categories")
+    # Reports on one category then read only its folder.
+    cats = spark.read.schema(cats.schema).parquet(f"{root}/categories")
+    comparison.category_summary(cats).coalesce(1).write.json(f"{root}/summary")
 
     def write_report(name: str, build) -> str:
         path = f"{root}/reports/{name}"
-        build(cats).write.mode("overwrite").parquet(path)
+        build(cats).write.parquet(path)
         return path
 
     # The reports are independent small jobs over the written table; submitting
     # them together lets the scheduler run their stages side by side.
     with ThreadPoolExecutor(max_workers=len(comparison.COMPARISON_REPORTS)) as pool:
-        futures = [
-            (name, pool.submit(write_report, name, build))
-            for name, build in comparison.COMPARISON_REPORTS
-        ]
-        paths = [(name, future.result()) for name, future in futures]
-    index = None
-    for name, path in paths:
-        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("report"), F.lit(path).alias("path"), "n_rows"
-        )
-        index = part if index is None else index.unionByName(part)
-    return index
+        written = {name: pool.submit(write_report, name, build) for name, build in comparison.COMPARISON_REPORTS}
+        return cats, {name: future.result() for name, future in written.items()}
+
+
+def catalogue_changes(
+    spark: SparkSession, tables_dir: str, cutoff: datetime = datetime(2024, 1, 1), root: str | None = None
+) -> DataFrame:
+    """Publish the catalogue as loaded before ``cutoff`` and as it is now, then tell which problems changed.
+
+    Both versions are built anew under their own names, 'before' and
+    'current', and read back by name. ``cutoff`` is compared with the load
+    times as stored, whatever the session's time zone.
+    """
+    root = root or work_dir(spark, "catalogue_changes")
+    raw = sheets.read_algorithms(spark, tables_dir)
+    loaded_before = F.col("loaded_at") < F.timestamp_micros(F.lit((cutoff - datetime(1970, 1, 1)) // timedelta(microseconds=1)))
+    for version, rows in (("before", raw.where(loaded_before)), ("current", raw)):
+        publish.publish_tables({"algorithms": cleaning.clean_algorithms(rows)}, root, version, rebuild=True)
+    old, new = (publish.read_published(spark, root, version, "algorithms") for version in ("before", "current"))
+    return insights.version_changes(old, new)
 
 
 def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:

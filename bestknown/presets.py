@@ -12,6 +12,7 @@ ALGORITHMS_TABLE = "quantum_algorithms"
 PROBLEMS_TABLE = "problem_catalog"
 SERIAL_TABLE = "serial_algorithms"
 PARALLEL_TABLE = "parallel_algorithms"
+WORKBOOKS_TABLE = "workbook_files"
 
 # Category of each comparison sheet.
 CATEGORIES = ("quantum", "serial", "parallel")
@@ -116,6 +117,19 @@ CLASSICAL_HEADERS = {
     "Quantum?": "quantum",
 }
 
+# The sheets of a workbook: name -> its headers and their raw column names.
+WORKBOOK_SHEETS = {
+    ALGORITHMS_SHEET: ALGORITHM_HEADERS,
+    PROBLEMS_SHEET: PROBLEM_HEADERS,
+    SERIAL_SHEET: CLASSICAL_HEADERS,
+    PARALLEL_SHEET: CLASSICAL_HEADERS,
+}
+
+# Cell texts of a workbook that mean "no value".
+MISSING_CELLS = (
+    "#N/A", "#NA", "N/A", "n/a", "NA", "<NA>", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None",
+)
+
 # looked_at value that marks a row as not yet reviewed; such rows are dropped.
 EXCLUDED_LOOKED_AT = (0.001,)
 

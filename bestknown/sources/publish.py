@@ -1,7 +1,8 @@
 """Publishing the cleaned tables once, for every report to read.
 
 ``publish_clean_tables`` cleans the raw algorithm and problem sheets and
-writes one build of a version, under ``<root>/<version>/builds/<build id>/``:
+``publish_tables`` writes one build of a version, under
+``<root>/<version>/builds/<build id>/``:
 
 * ``algorithms/`` and ``problems/``: the cleaned tables as Parquet;
 * ``algorithms_csv/``, ``problems_csv/``: headed CSV exports;
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +35,8 @@ from bestknown.operators.cleaning import clean_algorithms, clean_problems
 from bestknown.operators.stats import table_summary
 from bestknown.sources.exports import write_csv, write_json_lines
 
-SUMMARY_SCHEMA = "table_name string, n_rows bigint, n_problems bigint, n_families bigint, build string"
+SUMMARY_SCHEMA = "table_name string, n_rows bigint, n_problems bigint, n_families bigint, build string, n_tables int"
 SUMMARY_COLUMNS = ("table_name", "n_rows", "n_problems", "n_families")
-TABLES = ("algorithms", "problems")
 
 
 def publication_dir(root: str, version: str) -> str:
@@ -51,7 +52,7 @@ def read_summary(spark: SparkSession, root: str, version: str) -> DataFrame | No
     try:
         summaries = spark.read.schema(SUMMARY_SCHEMA).json(f"{publication_dir(root, version)}/summaries/*")
         # Builds are named by time; one is complete when its summary holds every table.
-        complete = summaries.groupBy("build").agg(F.count_distinct("table_name").alias("n")).where(F.col("n") == len(TABLES))
+        complete = summaries.groupBy("build").agg(F.count_distinct("table_name").alias("n"), F.max("n_tables").alias("n_tables")).where("n = n_tables")
         latest = complete.agg(F.max("build")).first()[0]
     except AnalysisException:
         return None
@@ -69,7 +70,7 @@ def current_build_dir(spark: SparkSession, root: str, version: str) -> str:
 
 
 def read_published(spark: SparkSession, root: str, version: str, table: str) -> DataFrame:
-    """One published cleaned table ('algorithms' or 'problems') of the current build."""
+    """One published table (such as 'algorithms' or 'problems') of the current build."""
     return spark.read.parquet(f"{current_build_dir(spark, root, version)}/{table}")
 
 
@@ -79,22 +80,36 @@ def publish_clean_tables(
     root: str,
     version: str = "v1",
     rebuild: bool = False,
+    notes: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Clean and publish both tables; returns the per-table summary rows."""
-    spark = algorithms_raw.sparkSession
+    cleaned = {"algorithms": clean_algorithms(algorithms_raw), "problems": clean_problems(problems_raw)}
+    return publish_tables(cleaned, root, version, rebuild, notes)
+
+
+def publish_tables(
+    cleaned: Mapping[str, DataFrame],
+    root: str,
+    version: str = "v1",
+    rebuild: bool = False,
+    notes: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Publish cleaned tables by name; returns one summary row per table.
+
+    ``notes`` are tables about the build, such as rejected inputs. They are
+    written as Parquet beside the others, without exports or summary rows.
+    """
+    spark, notes = next(iter(cleaned.values())).sparkSession, dict(notes or {})
     if not rebuild:
         existing = read_summary(spark, root, version)
         if existing is not None:
             return existing.select(*SUMMARY_COLUMNS)
     build = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
     target = build_dir(root, version, build)
-    cleaned = {
-        "algorithms": clean_algorithms(algorithms_raw),
-        "problems": clean_problems(problems_raw),
-    }
+    tables = {**cleaned, **notes}
 
     def write_parquet(name: str) -> None:
-        cleaned[name].write.mode("overwrite").parquet(f"{target}/{name}")
+        tables[name].write.mode("overwrite").parquet(f"{target}/{name}")
 
     def export(name: str, writer, suffix: str) -> None:
         writer(spark.read.parquet(f"{target}/{name}"), f"{target}/{name}_{suffix}")
@@ -102,7 +117,7 @@ def publish_clean_tables(
     # The tables, and then their exports, are independent jobs: submitted
     # together, the scheduler runs their stages side by side.
     with ThreadPoolExecutor(max_workers=2 * len(cleaned)) as pool:
-        for future in [pool.submit(write_parquet, name) for name in cleaned]:
+        for future in [pool.submit(write_parquet, name) for name in tables]:
             future.result()
         exports = [
             pool.submit(export, name, writer, suffix)
@@ -112,9 +127,9 @@ def publish_clean_tables(
         for future in exports:
             future.result()
     summary = None
-    for name in TABLES:
+    for name in cleaned:
         part = table_summary(spark.read.parquet(f"{target}/{name}")).select(
-            F.lit(name).alias("table_name"), "*", F.lit(build).alias("build")
+            F.lit(name).alias("table_name"), "*", F.lit(build).alias("build"), F.lit(len(cleaned)).alias("n_tables")
         )
         summary = part if summary is None else summary.unionByName(part)
     summary_dir = f"{publication_dir(root, version)}/summaries/{build}"

@@ -1,188 +1,235 @@
-"""Decoding a folder of spreadsheet workbooks (.xlsx) into all-text tables.
-
-Spark has no workbook source, so files are listed with the ``binaryFile``
-source and decoded on the executors with ``mapInPandas``: one workbook per
-input row, cells streamed with ``iterparse`` so a sheet is never held as a
-tree. A workbook cannot be split, so parallelism is per file. Cell values
-are returned as text exactly as stored: shared and inline strings, numbers,
-booleans (TRUE/FALSE) and cached formula results; missing cells are NULL.
-
-Each decoded row keeps ``source_file`` (the file name) and ``sheet_row``
-(1-based row number, the header being row 1). ``row_id`` orders rows by
-file name, then row: the file's rank among the listed files times 2^32 plus
-the row number. Ranks come from the file listing alone (one row per file,
-contents not read) through a distributed dense index, and are attached to
-the files before decoding, so decoded rows are never joined or shuffled.
-The rank table is broadcast only while the file count is within
-``BROADCAST_MAX_FILES``; beyond it the listing is joined by a shuffle on the
-file name, one row per file on each side.
+"""Decoding spreadsheet workbooks (.xlsx) into all-text tables.
+
+``decode_workbooks`` takes one row per workbook, a unique ``workbook_id`` and
+either its bytes (``content``) or its location (``path``), and decodes the
+wanted sheets on the executors. Every cell arrives as the text or number that
+the file stores, a formula as its stored result, true and false as 1 and 0.
+Texts that mean "missing" are NULL.
+
+A workbook that cannot be read gives one row with ``error`` set and no other
+rows: its decoded rows are held back, packed, until its last sheet has been
+read. The file format allows 2^20 rows a sheet, so what is held is bounded.
+
+``folder_workbooks`` lists a folder. Only paths are ranked and shuffled there;
+the decoder opens the files, so their bytes never cross a shuffle.
 """
 
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
 import re
+import urllib.parse
 import zipfile
-from collections.abc import Iterator, Mapping, Sequence
-from xml.etree.ElementTree import iterparse
+import zlib
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from xml.etree.ElementTree import Element, ParseError, iterparse
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.fs as pafs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bestknown import presets
 from bestknown.operators.ordering import dense_index
 from bestknown.session import ship_package
 
-# Largest file count whose rank table (a name and a long per file, a few
-# megabytes at this count) is broadcast to the decoding tasks.
-BROADCAST_MAX_FILES = 50_000
+DECODED_SCHEMA = "workbook_id long, sheet string, sheet_row int, cells array<string>, error string"
+_ARROW_SCHEMA = pa.schema(
+    [("workbook_id", pa.int64()), ("sheet", pa.string()), ("sheet_row", pa.int32()), ("cells", pa.list_(pa.string())), ("error", pa.string())]
+)
+
+# Row numbers of the file format end at 2^20, so they fit below a workbook's number.
+ROW_BITS = 21
+MAX_SHEET_ROW = 1 << 20
+BLOCK_ROWS = 10_000
+
+# What reading damaged bytes raises. The bytes are in memory by then, so a
+# failing disk or network is not among these and fails the task as usual.
+UNREADABLE = (
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, ParseError, EOFError, OSError,
+    LookupError, ValueError, NotImplementedError, RuntimeError,
+)
+_CELL_REF = re.compile(r"([A-Z]+)\d+")
 
-_NS_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-_NS_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-_NS_PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-_CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
+def _name(elem: Element) -> str:
+    """Tag without its namespace, which differs between writers."""
+    return elem.tag.rpartition("}")[2]
 
-def _column_index(letters: str) -> int:
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
 
+def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
+    """Every element of one name, emptied once the caller is done with it."""
+    with archive.open(part) as fh:
+        for _event, elem in iterparse(fh):
+            if _name(elem) == name:
+                yield elem
+                elem.clear()
 
-def _text_of(elem) -> str:
-    """Concatenated text of all <t> descendants (plain or rich-text runs)."""
-    return "".join(t.text or "" for t in elem.iter(f"{_NS_MAIN}t"))
 
+def _plain_text(elem: Element) -> str:
+    """Text of a string item: plain or in formatted runs, without phonetic hints."""
+    runs = [run for run in elem if _name(run) == "r"]
+    return "".join(t.text or "" for holder in (elem, *runs) for t in holder if _name(t) == "t")
 
-def _sheet_paths(zf: zipfile.ZipFile) -> dict[str, str]:
+
+def _sheet_parts(archive: zipfile.ZipFile) -> dict[str, str]:
     """Sheet name -> worksheet part inside the package."""
-    rels = {}
-    with zf.open("xl/_rels/workbook.xml.rels") as fh:
-        for _ev, el in iterparse(fh):
-            if el.tag == f"{_NS_PKG}Relationship":
-                target = el.get("Target")
-                rels[el.get("Id")] = (
-                    target.lstrip("/") if target.startswith("/") else posixpath.join("xl", target)
-                )
-    out = {}
-    with zf.open("xl/workbook.xml") as fh:
-        for _ev, el in iterparse(fh):
-            if el.tag == f"{_NS_MAIN}sheet":
-                out[el.get("name")] = rels[el.get(f"{_NS_REL}id")]
-    return out
-
-
-def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in zf.namelist():
-        return []
-    strings = []
-    with zf.open("xl/sharedStrings.xml") as fh:
-        for _ev, el in iterparse(fh):
-            if el.tag == f"{_NS_MAIN}si":
-                strings.append(_text_of(el))
-                el.clear()
-    return strings
-
-
-def _cell_value(cell, shared: list[str]) -> str | None:
-    kind = cell.get("t", "n")
-    if kind == "inlineStr":
-        inline = cell.find(f"{_NS_MAIN}is")
-        return None if inline is None else _text_of(inline)
-    v = cell.find(f"{_NS_MAIN}v")
-    if v is None or v.text is None:
-        return None
-    if kind == "s":
-        return shared[int(v.text)]
-    if kind == "b":
-        return "TRUE" if v.text.strip() == "1" else "FALSE"
-    return v.text
-
-
-def iter_sheet_rows(zf: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
-    """(row number, {column index: text}) for every non-empty row of a sheet."""
-    with zf.open(part) as fh:
-        row_no = 0
-        for _ev, el in iterparse(fh):
-            if el.tag != f"{_NS_MAIN}row":
-                continue
-            # A row without its optional number follows the one before.
-            row_no = int(el.get("r") or row_no + 1)
-            cells = {}
-            for pos, cell in enumerate(el.iter(f"{_NS_MAIN}c")):
-                ref = cell.get("r")
-                col = _column_index(_CELL_REF.match(ref).group(1)) if ref else pos
-                value = _cell_value(cell, shared)
-                if value is not None:
-                    cells[col] = value
-            el.clear()
-            yield row_no, cells
-
-
-def decode_sheet(content: bytes, sheet: str, headers: Sequence[str]) -> pd.DataFrame:
-    """One sheet of one workbook as text columns ``headers`` plus ``sheet_row``.
-
-    Headers are matched to the sheet's first row by exact text; a header the
-    sheet lacks gives a NULL column. A workbook without the sheet gives no rows.
+    targets = {
+        rel.attrib["Id"]: posixpath.normpath(posixpath.join("/xl", rel.attrib["Target"])).lstrip("/")
+        for rel in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship")
+    }
+    parts = {}
+    for sheet in _elements(archive, "xl/workbook.xml", "sheet"):
+        relation = next(value for key, value in sheet.attrib.items() if key.endswith("}id"))
+        parts[sheet.attrib["name"]] = targets[relation]
+    return parts
+
+
+def _column_of(cell: Element, following: int) -> int:
+    """0-based column of a cell; one without a reference follows the cell before."""
+    ref = cell.get("r")
+    if not ref:
+        return following
+    match = _CELL_REF.fullmatch(ref)
+    if not match:
+        raise ValueError(f"cell reference {ref!r}")
+    number = 0
+    for letter in match.group(1):
+        number = number * 26 + ord(letter) - 64
+    return number - 1
+
+
+def _cell_text(cell: Element, shared: Sequence[str]) -> str | None:
+    stored = None
+    for part in cell:
+        if _name(part) == "is":
+            return _plain_text(part)
+        if _name(part) == "v":
+            stored = part.text
+    kind = cell.get("t")
+    if stored is not None and kind == "s":
+        return shared[int(stored)]
+    if stored is not None and kind == "b":
+        return "1" if stored.strip().lower() in ("1", "true") else "0"
+    return stored
+
+
+def sheet_rows(archive: zipfile.ZipFile, part: str, shared: Sequence[str], missing: Collection[str]) -> Iterator[tuple[int, dict[int, str]]]:
+    """(row number, {column: text}) for every stored row, blank ones included."""
+    number = 0
+    for row in _elements(archive, part, "row"):
+        before, number = number, int(row.get("r") or number + 1)
+        if not before < number <= MAX_SHEET_ROW:
+            raise ValueError(f"row {number} after row {before}")
+        cells, column = {}, -1
+        for cell in row:
+            if _name(cell) == "c":
+                column = _column_of(cell, column + 1)
+                text = _cell_text(cell, shared)
+                if text and text not in missing:
+                    cells[column] = text
+        yield number, cells
+
+
+def decode_content(content: bytes, sheets: Mapping[str, Sequence[str]], missing: Collection[str]) -> Iterator[tuple[str, list[int], list[list]]]:
+    """Blocks of (sheet, row numbers, rows) of one workbook.
+
+    A row lists the cells under the sheet's wanted headers, None for absent
+    ones. The first row holds the headers; of equal ones the first counts.
+    Blank rows are left out but counted.
     """
-    cols: dict[str, list] = {"sheet_row": [], **{h: [] for h in headers}}
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        parts = _sheet_paths(zf)
-        if sheet not in parts:
-            return pd.DataFrame(cols)
-        shared = _shared_strings(zf)
-        position: dict[str, int] = {}
-        for row_no, cells in iter_sheet_rows(zf, parts[sheet], shared):
-            if not position:
-                for col, text in cells.items():
-                    position.setdefault(text, col)
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        parts = _sheet_parts(archive)
+        has_shared = "xl/sharedStrings.xml" in archive.namelist()
+        shared = [_plain_text(item) for item in _elements(archive, "xl/sharedStrings.xml", "si")] if has_shared else []
+        for sheet, headers in sheets.items():
+            if sheet not in parts:
                 continue
-            cols["sheet_row"].append(row_no)
-            for h in headers:
-                cols[h].append(cells.get(position[h]) if h in position else None)
-    return pd.DataFrame(cols)
-
-
-def read_workbook_sheet(
-    spark: SparkSession,
-    folder: str,
-    sheet: str,
-    headers: Sequence[str],
-    rename: Mapping[str, str] | None = None,
-    glob: str = "*.xlsx",
+            rows = sheet_rows(archive, parts[sheet], shared, missing)
+            columns: dict[str, int] = {}
+            for column, header in sorted(next(rows, (1, {}))[1].items()):
+                columns.setdefault(header, column)
+            wanted = [columns.get(header) for header in headers]
+            numbers, values = [], []
+            for number, cells in rows:
+                if cells:
+                    numbers.append(number)
+                    values.append([cells.get(column) for column in wanted])
+                if len(numbers) == BLOCK_ROWS:
+                    yield sheet, numbers, values
+                    numbers, values = [], []
+            yield sheet, numbers, values
+
+
+def _content_at(path: str) -> bytes:
+    fs, inner = pafs.FileSystem.from_uri(urllib.parse.quote(path, safe="/:"))
+    with fs.open_input_file(inner) as fh:
+        return fh.read()
+
+
+def decode_workbooks(
+    workbooks: DataFrame, sheets: Mapping[str, Sequence[str]], missing: Collection[str] = presets.MISSING_CELLS
 ) -> DataFrame:
-    """All rows of one sheet across every workbook in ``folder``, as text.
+    """Rows of the wanted ``sheets`` (name -> headers) of every workbook.
 
-    Columns: row_id, source_file, sheet_row, then one string column per
-    header (renamed through ``rename`` when given).
+    Columns: workbook_id, sheet, sheet_row (header row 1, blank rows counted),
+    cells (text under each wanted header) and error, which is set on the one
+    row of an unreadable workbook and NULL elsewhere. A sheet that a workbook
+    lacks gives no rows. NULL content counts as unreadable.
     """
-    ship_package(spark)
-    rename = dict(rename or {})
-    out_names = [rename.get(h, h) for h in headers]
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .withColumn("source_file", F.regexp_extract("path", r"([^/]+)$", 1))
+    ship_package(workbooks.sparkSession)
+    source = "content" if "content" in workbooks.columns else "path"
+    sheets, missing = {name: list(headers) for name, headers in sheets.items()}, frozenset(missing)
+
+    def packed(workbook_id: int, sheet: str | None, numbers: list, values: list, error: str | None = None) -> pa.RecordBatch:
+        n = len(numbers)
+        columns = ([workbook_id] * n, [sheet] * n, numbers, values, [error] * n)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ARROW_SCHEMA)], schema=_ARROW_SCHEMA)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for workbook_id, value in zip(batch.column(0), batch.column(1)):
+                workbook_id, content = workbook_id.as_py(), value.as_py()
+                if source == "path":
+                    content = _content_at(content)
+                try:
+                    blocks = [packed(workbook_id, *block) for block in decode_content(content or b"", sheets, missing)]
+                except UNREADABLE as problem:
+                    blocks = [packed(workbook_id, None, [None], [None], f"{type(problem).__name__}: {problem}")]
+                yield from blocks
+
+    return workbooks.select("workbook_id", source).mapInArrow(decode, DECODED_SCHEMA)
+
+
+def folder_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
+    """Workbooks of a folder and its subfolders: workbook_id (0, 1, ... by path) and path."""
+    paths = (
+        spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(folder).select("path")
     )
-    ranks = dense_index(listing, "path", "_file_rank")
-    if ranks.count() <= BROADCAST_MAX_FILES:
-        ranks = F.broadcast(ranks)
-    files = listing.select("path", "source_file", "content").join(ranks, "path")
-    schema = "row_id long, source_file string, sheet_row int, " + ", ".join(
-        f"`{n}` string" for n in out_names
+    return dense_index(paths, "path", "workbook_id")
+
+
+def sheet_table(decoded: DataFrame, sheet: str, headers: Mapping[str, str]) -> DataFrame:
+    """One sheet of ``decode_workbooks`` output as a raw sheet table.
+
+    ``headers`` are the sheet's wanted headers, in the order they were decoded
+    in, with their column names. ``row_id`` orders rows by workbook, then row.
+    """
+    row_id = F.shiftleft("workbook_id", ROW_BITS) + F.col("sheet_row")
+    cells = [F.col("cells")[place].alias(column) for place, column in enumerate(headers.values())]
+    return decoded.where(F.col("sheet") == sheet).select(row_id.alias("row_id"), "workbook_id", "sheet_row", *cells)
+
+
+def place_of(row_id: str) -> tuple[Column, Column]:
+    """The workbook_id and sheet_row that a ``sheet_table`` row id stands for."""
+    return (
+        F.shiftright(row_id, ROW_BITS).alias("workbook_id"),
+        F.col(row_id).bitwiseAND(F.lit((1 << ROW_BITS) - 1)).cast("int").alias("sheet_row"),
     )
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for name, rank, content in zip(batch["source_file"], batch["_file_rank"], batch["content"]):
-                rows = decode_sheet(bytes(content), sheet, headers)
-                rows.columns = ["sheet_row", *out_names]
-                rows.insert(0, "source_file", name)
-                rows.insert(0, "row_id", rows["sheet_row"].astype("int64") + (int(rank) << 32))
-                yield rows
-
-    return files.mapInPandas(decode, schema)
+
+def unreadable(decoded: DataFrame) -> DataFrame:
+    """The workbooks that could not be read: workbook_id and error."""
+    return decoded.where(F.col("error").isNotNull()).select("workbook_id", "error")

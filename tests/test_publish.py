@@ -49,7 +49,7 @@ def test_failed_rebuild_leaves_the_previous_build_in_use(spark, scratch):
 def test_an_incomplete_summary_is_no_publication(spark, scratch):
     alg = raw_algorithms(spark, PRIMARY_ROWS)
     prob = raw_problems(spark, [dict(row_id=1, family_name="Sorting", variation="Comparison")])
-    partial = spark.createDataFrame([("algorithms", 1, 1, 1, "0")], publish.SUMMARY_SCHEMA)
+    partial = spark.createDataFrame([("algorithms", 1, 1, 1, "0", 2)], publish.SUMMARY_SCHEMA)
     partial.write.json(f"{scratch}/v1/summaries/0")
     partial.limit(0).write.json(f"{scratch}/v1/summaries/1")
     assert publish.read_summary(spark, scratch, "v1") is None
