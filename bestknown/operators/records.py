@@ -168,12 +168,20 @@ def mark_improvements(
     metric: str = "time_class",
     year_col: str = "year",
     order_col: str = "row_id",
+    unique_rows: bool = False,
 ) -> DataFrame:
-    """Every input row with ``is_first`` and ``is_improvement`` (never NULL)."""
-    events = progression_events(df, keys, metric, year_col, order_col).select(
-        *keys, year_col, order_col, "is_first", F.lit(True).alias("_improved")
-    )
-    marked = _null_safe_join(df, events, [*keys, year_col, order_col], "left")
+    """Every input row with ``is_first`` and ``is_improvement`` (never NULL).
+
+    Set ``unique_rows`` when ``order_col`` is unique in the whole table and
+    never NULL: the flags then join back on that column alone.
+    """
+    events = progression_events(df, keys, metric, year_col, order_col)
+    flags = ["is_first", F.lit(True).alias("_improved")]
+    if unique_rows:
+        marked = df.join(events.select(order_col, *flags), order_col, "left")
+    else:
+        place = [*keys, year_col, order_col]
+        marked = _null_safe_join(df, events.select(*place, *flags), place, "left")
     return marked.withColumns(
         {
             "is_first": F.coalesce("is_first", F.lit(False)),

@@ -4,8 +4,8 @@ A plain equi-join of rows to a per-group table sends every row of a group to
 one task; if one family holds a third of all rows, so does that task. Here
 the rows get a salt derived from a unique column and the (small) per-group
 side is replicated once per salt value, so a hot group is spread over
-``salt_buckets`` tasks. The replicated side grows by ``salt_buckets``, not
-with the data. The join also stays a candidate for Spark's own broadcast and
+``salt_buckets`` tasks, by default as many as a shuffle has partitions. The
+replicated side grows by ``salt_buckets``, not with the data. The join also stays a candidate for Spark's own broadcast and
 skew-join handling.
 """
 
@@ -16,18 +16,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_SALT_BUCKETS = 16
-
 
 def join_group_values(
     rows: DataFrame,
     per_group: DataFrame,
     keys: Sequence[str],
     salt_of: str = "row_id",
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    salt_buckets: int | None = None,
     how: str = "inner",
 ) -> DataFrame:
     """Join ``per_group`` (one row per key) to ``rows`` on ``keys`` with salting."""
+    salt_buckets = salt_buckets or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted_rows = rows.withColumn(
         "_salt", F.pmod(F.xxhash64(salt_of), F.lit(salt_buckets)).cast("int")
     )

@@ -123,7 +123,7 @@ def mark_improvements(spark: SparkSession, tables_dir: str) -> DataFrame:
     alg = clean_algorithms(spark, tables_dir).select(
         "row_id", "family", "variation", "year", "time_class"
     )
-    return records.mark_improvements(alg).select(
+    return records.mark_improvements(alg, unique_rows=True).select(
         "row_id", "family", "variation", "year", "time_class", "is_first", "is_improvement"
     )
 
@@ -133,7 +133,7 @@ def mark_space_improvements(spark: SparkSession, tables_dir: str) -> DataFrame:
     alg = clean_algorithms(spark, tables_dir).select(
         "row_id", "family", "variation", "year", "space_class"
     )
-    return records.mark_improvements(alg, metric="space_class").select(
+    return records.mark_improvements(alg, metric="space_class", unique_rows=True).select(
         "row_id", "family", "variation", "year", "space_class", "is_first", "is_improvement"
     )
 
