@@ -42,6 +42,13 @@ WEAKER = {
     "local_phone": (_LOCAL_PHONE, 0.3, ("phone", "call", "tel", "mobile", "fax", "telefon", "téléphone", "teléfono")),
     "identity": (_IDENTITY, 0.3, ("ssn", "social security", "identity", "passport", "tax id")),
 }
+# Characters of an account by country code, from the registry of ISO 13616.
+ACCOUNT_CHARS = {c[:2]: int(c[2:]) for c in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 FI18 FK18 FO18 "
+    "FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 "
+    "MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 "
+    "SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30"
+).split()}
 CONTEXT_CHARS = 60
 CONTEXT_GAIN = 0.4
 REPORT_FROM = 0.6
@@ -74,6 +81,25 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, end))
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank accounts that pass their checksum.
+
+    The pattern also takes in capital words and numbers that follow an account,
+    or starts at a code before it. So a match is cut where the country's length
+    is reached; for other countries every end of a group is tried, the last
+    first. The search goes on behind an account, or inside a match without one.
+    """
+    m = _ACCOUNT.search(text)
+    while m:
+        ends = [m.end(), *(m.start() + i for i in range(len(m[0]) - 1, 0, -1) if m[0][i] == " ")]
+        chars = ACCOUNT_CHARS.get(m[0][:2])
+        ends = [e for e in ends if e - m.start() - text.count(" ", m.start(), e) == chars] or (ends[:1] if chars else ends)
+        end = next((e for e in ends if mod_97(text[m.start() : e])), None)
+        if end:
+            yield m.start(), end
+        m = _ACCOUNT.search(text, end or m.start() + 1)
+
+
 def certain_spans(text: str) -> list[tuple[str, int, int]]:
     """E-mail and IP addresses, cards and phones, by kind and then start."""
     out = [("email", *s) for s in _emails(text)] if "@" in text else []
@@ -95,13 +121,11 @@ def weaker_spans(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str
         return out
     free = sorted((s, e) for _, s, e in taken)
     for kind, (pattern, score, words) in WEAKER.items():
-        for m in pattern.finditer(text):
-            if kind == "account" and not mod_97(m[0]):
-                continue
-            near = text[max(0, m.start() - CONTEXT_CHARS) : m.end() + CONTEXT_CHARS].lower()
+        for start, end in _accounts(text) if kind == "account" else (m.span() for m in pattern.finditer(text)):
+            near = text[max(0, start - CONTEXT_CHARS) : end + CONTEXT_CHARS].lower()
             own = score + CONTEXT_GAIN * any(w in near for w in words)
-            if own >= REPORT_FROM and not any(s < m.end() and m.start() < e for s, e in free):
-                out.append((kind, m.start(), m.end()))
+            if own >= REPORT_FROM and not any(s < end and start < e for s, e in free):
+                out.append((kind, start, end))
     return out
 
 

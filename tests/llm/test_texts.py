@@ -141,6 +141,19 @@ def test_weaker_kinds_need_checksums_or_context():
     assert personal_data.mask("write to a.b@example.com, ssn 078-05-1120") == "write to <email>, ssn <identity>"
 
 
+def test_accounts_end_before_the_words_that_follow():
+    # Published examples of their formats (the last with a made-up country); the words around them are made up.
+    accounts = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "SE45 5000 0000 0583 9825 7466", "GB82 WEST 1234 5698 7654 32"]
+    own = "2100 0418 4502 0005 1332"
+    check = next(f"{n:02}" for n in range(2, 99) if personal_data.mod_97(f"QX{n:02} {own}"))
+    for account in [*accounts, f"QX{check} {own}"]:
+        for written in (account, account.replace(" ", "")):
+            for after in ("", " BIC CAIXESBB", " EUR 20", " 2024", " A", " CAIX ESBB XXX", " now"):
+                assert personal_data.mask(f"pay to {written}{after}") == f"pay to <account>{after}"
+    assert personal_data.mask(f"REF AB12 {accounts[0]} {accounts[3]} BIC") == "REF AB12 <account> <account> BIC"
+    assert personal_data.mask("ES92 2100 0418 4502 0005 1332 BIC") == "ES92 2100 0418 4502 0005 1332 BIC"
+
+
 def test_fingerprints_tell_equal_texts_and_locate_edits():
     text = "one two three\nfour five six\n\nseven eight nine"
     same, edited, spaced = merkle.fingerprints([text, text.replace("five", "5"), text + " "])
