@@ -23,12 +23,13 @@ LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 MOST_LOST = 0.5
 
-# Phrases of page furniture, lower case. A line holding one is boilerplate if it is short.
+# Phrases of page furniture as patterns, lower case. A line holding one as whole words is boilerplate if it is short.
 BOILERPLATE = (
-    "all rights reserved", "cookie", "privacy policy", "terms of use", "terms of service", "sign up", "sign in",
-    "log in", "subscribe", "newsletter", "click here", "read more", "share this", "skip to content", "javascript",
+    "all rights reserved", "cookies?", "privacy policy", "terms of use", "terms of services?", "sign up", "sign in(?:to)?",
+    "log in(?:to)?", "(?:un)?subscribe(?:s|d|rs?)?", "newsletters?", "click here", "read more", "share this", "skip to content", "javascript",
     "lorem ipsum", "back to top", "add to cart",
 )
+BOILERPLATE_LINE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"
 BOILERPLATE_MOST_WORDS = 30
 # Separators between the entries of a menu, standing alone between spaces.
 MENU_SEPARATOR = r"[\x20\x09][|»›·•>][\x20\x09]"
@@ -52,7 +53,7 @@ def line_fails(line: Column) -> Column:
     """Whether a line breaks a rule; lines without a word never do."""
     n_words = _count(F.trim(line), SPACES) + 1
     marked = lambda pattern: _count(line, pattern) > MOST_MARKED * n_words
-    boilerplate = (n_words <= BOILERPLATE_MOST_WORDS) & F.lower(line).rlike("|".join(BOILERPLATE))
+    boilerplate = (n_words <= BOILERPLATE_MOST_WORDS) & F.lower(line).rlike(BOILERPLATE_LINE)
     return marked(MENU_SEPARATOR) | marked(LOUD_WORD) | boilerplate
 
 

@@ -114,6 +114,14 @@ def test_line_rules_remove_page_furniture(spark):
     assert not found[2].kept and not found[3].kept
 
 
+def test_boilerplate_phrases_are_whole_words(spark):
+    # Made-up lines.
+    clean = ["She started a blog in 2015.", "The catalog in the hall lists them.", "He praised the design in his talk.", "They design upholstery and sign upon delivery."]
+    furniture = ["Log in", "Log into your account", "Sign in or sign up!", "We use cookies.", "Unsubscribe", "For subscribers: our newsletters", "[Read more]", "Please enable JavaScript"]
+    lines = spark.createDataFrame([(line,) for line in clean + furniture], "line string")
+    assert [r.line for r in lines.where(~line_rules.line_fails(F.col("line"))).collect()] == clean
+
+
 def test_personal_data_equals_plain_patterns(table, texts):
     # Made-up addresses and numbers.
     odd = ["a@b@c.d.e f@g..h a@b.c@d.e", "1.2.3.4.5.6.7.8 001.2.3.4 256.1.1.1", "+1 2 3456789 .-+1(((2 +49 (30) 901820", "4111 1111 1111 1111 4111-1111-1111-1112", "@" * 5000 + "a" * 5000]
