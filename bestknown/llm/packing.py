@@ -1,13 +1,14 @@
 """Hierarchical packing of token sequences for several context sizes.
 
-Context sizes are the powers of two up to the longest window. A document is
-routed by its length: whole windows are cut from it first; what remains goes
-to the largest tier it fills at least in part. Tiers are packed from long to
-short: a sequence starts with the longest waiting remainder, takes the longest
-ones that still fit, and its last gap is filled with a piece cut from a
-shorter tier, so windows are full. Only when a packer runs out of remainders
-are the last ones cut at powers of two into shorter sequences, which need no
-padding either.
+Context sizes are the powers of two from ``SHORTEST`` up to the longest
+window, each a tier. Whole windows are cut from a document first; what remains
+goes to the smallest tier that holds it in one piece. Tiers are packed from
+long to short, each at its own size: a sequence starts with the longest waiting
+remainder and takes the longest ones that still fit, which for all but the
+lowest tier come from shorter tiers. A last gap is filled with a piece cut from
+the shortest remainder, so sequences are full. Only when a packer runs out of
+remainders are the last ones cut at powers of two into shorter sequences, which
+need no padding either.
 
 Every task packs the documents it reads, so nothing is shuffled and a lost
 task is simply packed again. A packer holds at most ``HELD_TOKENS`` tokens of
@@ -35,6 +36,7 @@ from bestknown.llm.token_counts import byte_characters
 from bestknown.session import ship_package
 
 WINDOW = 2048
+SHORTEST = 256
 END_ID = 1
 STEP_TOKENS = 64 * WINDOW
 HELD_TOKENS = 4_000_000
@@ -84,17 +86,21 @@ class Packer:
         if whole < len(ids):
             self._keep((doc_id, whole, len(ids), ids[whole:]))
         while self.held > self.held_tokens:
-            self._pack_one()
+            self._pack_one(self._highest_tier())
 
     def finish(self) -> None:
-        while self.held >= self.window:
-            self._pack_one()
-        # Less than one window is left: sequences of power-of-two lengths take it all.
+        while self.held and self.held >= (size := self._highest_tier()):
+            self._pack_one(size)
+        # Less than one sequence is left: power-of-two lengths take it all.
         rest = self.held
         for size in (1 << b for b in reversed(range(self.window.bit_length()))):
             if rest & size:
                 self._pack_one(size)
 
+    def _highest_tier(self) -> int:
+        """The smallest context size that holds the longest remainder."""
+        return max(min(SHORTEST, self.window), 1 << (self.lengths[-1] - 1).bit_length())
+
     def _keep(self, piece: tuple) -> None:
         n = len(piece[3])
         if n not in self.waiting:
@@ -115,10 +121,9 @@ class Packer:
         self.held -= n
         return piece
 
-    def _pack_one(self, size: int | None = None) -> None:
+    def _pack_one(self, size: int) -> None:
         """Fill one sequence; at least ``size`` tokens are waiting."""
-        size = gap = size or self.window
-        pieces = []
+        gap, pieces = size, []
         while gap:
             piece = self._take(gap)
             if piece is None:

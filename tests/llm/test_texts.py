@@ -82,6 +82,19 @@ def test_packing_holds_every_token_once_without_padding(table, texts):
     assert all(n <= packing.WINDOW and n & (n - 1) == 0 for n in used.values())
 
 
+def test_packing_gives_short_documents_short_contexts():
+    packer = packing.Packer(0, step_tokens=4096)
+    for i, n in enumerate([1536] * 4 + [512] * 40 + [200, 56] * 40):
+        packer.add(i, np.zeros(n, "<u4"))
+    packer.finish()
+    names = [c.split()[0] for c in packing.PIECES.split(", ")]
+    pieces = [dict(zip(names, row)) for row in packer.drain()]
+    assert all(p["length"] == p["doc_tokens"] for p in pieces)
+    sequences = {p["sequence_id"]: (p["sequence_length"], p["step_group"]) for p in pieces}
+    assert Counter(n for n, _ in sequences.values()) == {2048: 4, 512: 36, 256: 40}
+    assert Counter((n, n * k) for (n, _), k in Counter(sequences.values()).items()) == {(2048, 4096): 2, (512, 4096): 4, (512, 2048): 1, (256, 4096): 2, (256, 2048): 1}
+
+
 def test_packing_an_empty_table(table):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     assert packing.pack(table.limit(0), path).collect() == []
