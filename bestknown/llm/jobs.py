@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestknown.llm import line_rules, packing, personal_data, piece_codec, quality_model, repeated_windows, shingle_join, token_counts, toxicity_model
+from bestknown.llm import line_rules, minhash_groups, packing, personal_data, piece_codec, quality_model, repeated_windows, shingle_join, token_counts, toxicity_model
 
 TOKEN_LIMIT = 2048
 
@@ -94,3 +94,8 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into training sequences of at most 2048 tokens."""
     return packing.pack(read_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+
+
+def minhash_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose three-word shingles are at least 85 % alike, and mark the one to keep."""
+    return minhash_groups.near_copies(read_documents(spark, tables_dir))

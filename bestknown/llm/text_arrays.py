@@ -1,8 +1,9 @@
 """Words and byte ranges of many texts as flat numpy arrays.
 
 Texts of an Arrow batch are laid end to end in one byte array and hashed
-together: a 64-bit polynomial prefix sum gives the hash of any byte range in
-constant time, so no Python code runs per word. A word is a run of bytes
+together, so no Python code runs per word. A word's hash sums a random value for
+each of its bytes and their places in the word. A polynomial prefix sum gives
+the hash of any other byte range in constant time. A word is a run of bytes
 other than space and ``\\t`` to ``\\r``; UTF-8 never uses these bytes inside a
 character.
 """
@@ -112,10 +113,20 @@ def _block(encoded: list[bytes], fold_case: bool, letters_only: bool) -> Block:
     edges = np.diff(inside)
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     block = Block(data, doc_bytes, np.searchsorted(starts, doc_bytes), starts, ends, starts, prefix)
-    block.words = block.range_hashes(starts, ends)
+    block.words = _word_hashes(_byte_values(fold_case)[data], starts, ends)
     return block
 
 
+def _word_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each word from the values of all bytes; every value is first mixed with its place in the word."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    place = np.arange(starts[0], len(values)) - np.repeat(starts, np.diff(np.append(starts, len(values))))
+    total = np.zeros(len(place) + 1, np.uint64)
+    np.cumsum(mix(values[starts[0] :] + place.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)), out=total[1:])
+    return mix(total[ends - starts[0]] - total[starts - starts[0]] + (ends - starts).astype(np.uint64))
+
+
 def blocks(texts: Iterable[str | None], fold_case: bool = False, letters_only: bool = False) -> Iterator[Block]:
     """Hash texts in blocks of about ``BLOCK_BYTES``; a longer text is a block of its own.
 
