@@ -1,8 +1,8 @@
 """N-gram Jaccard join by PartEnum signatures.
 
-A document's set holds its distinct shingles of ``WORDS`` words, A-Z
-lower-cased; a shorter text counts as one shingle. Two documents link when
-the Jaccard similarity of their sets is at least 0.8. The join is exact:
+A document's set holds its distinct shingles of five words, A-Z lower-cased; a
+shorter text counts as one shingle. Two documents link when the Jaccard
+similarity of their sets is at least 0.8. The join is exact:
 
 1. Sets fall into bands by size. Linked sets of one band differ in at most a
    known number of shingles, ``k``. The shingle domain is dealt into groups,
@@ -12,19 +12,8 @@ the Jaccard similarity of their sets is at least 0.8. The join is exact:
    A document needs only the signatures of its first ``k / 2 + 1`` groups with
    shingles in two parts or more.
 2. A count-min sketch drops signatures that no other document can have.
-3. The documents of a signature are assigned to its hub, the document with
-   the most shared signatures. Near copies of one text thus meet at one or a
-   few hubs, and their texts are sent there rather than to every signature.
-4. Documents that only share a common passage meet at hubs too. So a hub first
-   compares small sketches (the lowest hash in each of ``BINS`` bins) and keeps
-   groups with an estimated similarity of ``LEAST_ESTIMATE``. A linked pair
-   falls below it with a probability under one in ten million.
-5. The texts of each group are compared exactly, by sparse counts; only a tree
-   of links leaves, never all pairs. Hubs with more than ``BLOCK`` documents
-   are dealt into pairs of blocks.
-6. Links are joined to components.
-
-Documents with equal sets count as one until the end, so exact copies cost nothing.
+3. Documents that share a signature are compared exactly, without all pairs; see
+   ``star_links``.
 """
 
 from __future__ import annotations
@@ -37,87 +26,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bestknown.llm.columns import batch_column
-from bestknown.llm.components import component_labels
-from bestknown.llm.count_sketch import bits_for, maybe_repeated, only_with, repeated_cells, text_bytes
-from bestknown.llm.text_arrays import Block, blocks, chain, mix, windows
+from bestknown.llm.count_sketch import bits_for, maybe_repeated, repeated_cells, text_bytes
+from bestknown.llm.star_links import Rule, bin_counts, component_ids, set_ids, shingle_sets, starts_of
+from bestknown.llm.text_arrays import blocks, chain, mix
 from bestknown.session import work_dir
 
-WORDS = 5
+RULE = Rule(words=5, percent=80)
 PARTS = 2
 # Linked sets with r and s shingles differ in at most (r + s) / 9 of them, and s <= 1.25 r.
-SHARE, OF = 80, 100
 BAND_TOPS = 4 * 2 ** np.arange(40)
 LEAST_SIZE = 4
-BLOCK = 1500
-BINS = 64
-LEAST_ESTIMATE = 0.5
 BYTES_PER_SIGNATURE = 20
 
 _U = np.uint64
 
 
-def _sets(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of all texts, the text of each, and the set sizes; sorted by text."""
-    n_words = np.diff(block.doc_words)
-    shingles = windows(block.words, WORDS)
-    doc = block.doc_of_word()
-    whole = np.flatnonzero(doc[: len(shingles)] == doc[WORDS - 1 :])
-    hashes, owner = shingles[whole], doc[whole]
-    short = np.flatnonzero((n_words > 0) & (n_words < WORDS))
-    if len(short):
-        alone = []
-        for i in short:
-            h = np.full(1, n_words[i], np.uint64)
-            for w in range(block.doc_words[i], block.doc_words[i + 1]):
-                h = chain(h, block.words[w : w + 1])
-            alone.append(h[0])
-        hashes, owner = np.append(hashes, np.array(alone, np.uint64)), np.append(owner, short)
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
-    first = np.ones(len(hashes), bool)
-    first[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    return hashes[first], owner[first], np.bincount(owner[first], minlength=len(n_words))
-
-
 def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, first) if len(first) else values[:0]
 
 
-def _starts(keys: np.ndarray) -> np.ndarray:
-    """Where a new key begins in a sorted array."""
-    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-
-
-def set_ids(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A hash of each set, 0 for empty ones."""
-    out = np.zeros(len(sizes), np.uint64)
-    out[sizes > 0] = mix(_sums(mix(hashes), _starts(owner)) + sizes[sizes > 0].astype(np.uint64))
-    return out
-
-
-def sketches(hashes: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:
-    """Per text the lowest hash in each bin of the hash range, 0 for an empty bin."""
-    out = np.zeros((n_texts, BINS), np.uint32)
-    spread = mix(hashes)
-    order = np.lexsort((spread, owner))
-    spread, owner = spread[order], owner[order]
-    first = _starts(owner * BINS + (spread >> _U(58)).astype(np.int64))
-    out[owner[first], (spread[first] >> _U(58)).astype(np.int64)] = (spread[first] >> _U(20)).astype(np.uint32) | np.uint32(1)
-    return out
-
-
-def alike_groups(sketch: np.ndarray, at_once: int = 4_000_000) -> np.ndarray:
-    """Group of each text, as the lowest position in it, by estimated similarity."""
-    n = len(sketch)
-    links = np.zeros((n, n), bool)
-    step = max(at_once // (n * BINS), 1)
-    for a in range(0, n, step):
-        left = sketch[a : a + step, None, :]
-        used = ((left | sketch) != 0).sum(2)
-        links[a : a + step] = ((left == sketch) & (left != 0)).sum(2) >= LEAST_ESTIMATE * used
-    return _reachable(links)
-
-
 def signatures(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """PartEnum signatures of the sets, and the text of each.
 
@@ -138,11 +65,11 @@ def signatures(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> tupl
         part = (spread[mine] & _U(0xFFFF)).astype(np.int64) % PARTS
         key = ((doc << 32) + group) * PARTS + part
         order = np.argsort(key, kind="stable")
-        first = _starts(key[order])
+        first = starts_of(key[order])
         key, part_sum = key[order][first], _sums(value[mine][order], first)
         # From parts to groups: the total, and each part to leave out.
         of_group = key // PARTS
-        first = _starts(of_group)
+        first = starts_of(of_group)
         n_parts = np.diff(np.append(first, len(of_group)))
         of_part = np.zeros((len(first), PARTS), np.uint64)
         of_part[np.repeat(np.arange(len(first)), n_parts), key % PARTS] = part_sum
@@ -150,7 +77,7 @@ def signatures(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> tupl
         # Groups up to the last one needed; a set with too few good groups needs all, the empty ones too.
         good = n_parts > 1
         before = np.cumsum(good) - good
-        first = _starts(doc)
+        first = starts_of(doc)
         before -= np.repeat(before[first], np.diff(np.append(first, len(doc))))
         enough = np.bincount(doc[good], minlength=len(sizes)) >= needed
         sent = before < needed[doc]
@@ -183,138 +110,27 @@ def _add_empty(found, owners, poor, n_groups, band, doc, group, of_part) -> None
 
 def _all_signatures(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
     for block in blocks(texts, fold_case=True):
-        yield signatures(*_sets(block))[0]
+        yield signatures(*shingle_sets(block, RULE.words))[0]
 
 
 def _described(text: Column, cells) -> Column:
-    """Struct of the set's size, its id (NULL if empty), its sketch and the signatures that may be shared."""
+    """Struct of the set's size, its id (NULL if empty), its bin counts and the signatures that may be shared."""
 
     def rows(texts: pa.Array) -> pa.Array:
-        sizes, ids, shared, lengths, drawn = [], [], [], [], []
+        parts = []
         for block in blocks((t.as_py() for t in texts), fold_case=True):
-            sets = _sets(block)
+            sets = shingle_sets(block, RULE.words)
+            n, ids = len(sets[2]), set_ids(*sets).view(np.int64)
             found, owner = signatures(*sets)
             keep = maybe_repeated(cells.value, found)
             found, owner = found[keep], owner[keep]
-            shared.append(found[np.argsort(owner, kind="stable")].view(np.int64))
-            lengths.append(np.bincount(owner, minlength=len(sets[2])))
-            sizes.append(sets[2])
-            ids.append(set_ids(*sets).view(np.int64))
-            drawn += map(np.ndarray.tobytes, sketches(sets[0], sets[1], len(sets[2])))
-        join = lambda arrays: np.concatenate(arrays) if arrays else np.zeros(0, np.int64)
-        offsets = np.append(0, np.cumsum(join(lengths))).astype(np.int32)
-        own = join(ids)
-        return pa.StructArray.from_arrays(
-            [pa.array(join(sizes), pa.int64()), pa.array(own, pa.int64(), mask=own == 0), pa.array(drawn, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(join(shared), pa.int64()))],
-            ["n_shingles", "set_id", "sketch", "signatures"],
-        )
-
-    return batch_column(rows, "n_shingles long, set_id long, sketch binary, signatures array<long>", text)
-
-
-def linked(sets: list[np.ndarray], columns: int = 4_000_000) -> np.ndarray:
-    """Component of each set under the link rule, as the lowest position in it."""
-    sizes = np.array([len(s) for s in sets], np.int32)
-    hashes, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(hashes, kind="stable")
-    hashes, owner = hashes[order], owner[order]
-    first = _starts(hashes)
-    times = np.diff(np.append(first, len(hashes)))
-    feature = np.repeat(np.cumsum(times > 1) - 1, times)
-    shared = np.repeat(times > 1, times)
-    feature, owner = feature[shared], owner[shared]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    width = max(columns // len(sets), 1)
-    for start in range(0, int(feature[-1]) + 1 if len(feature) else 0, width):
-        a, b = np.searchsorted(feature, (start, start + width))
-        has = np.zeros((len(sets), min(width, int(feature[-1]) + 1 - start)), np.float32)
-        has[owner[a:b], feature[a:b] - start] = 1
-        common += has @ has.T
-    common = common.astype(np.int32)
-    return _reachable(OF * common >= SHARE * (sizes[:, None] + sizes - common))
-
-
-def _reachable(links: np.ndarray) -> np.ndarray:
-    """Lowest position reachable from each by a symmetric link matrix."""
-    n = len(links)
-    label, seen = np.arange(n), np.zeros(n, bool)
-    for i in range(n):
-        if not seen[i]:
-            reached = front = links[i] | (np.arange(n) == i)
-            while front.any():
-                more = links[front].any(0) & ~reached
-                reached, front = reached | more, more
-            label[reached], seen = i, seen | reached
-    return label
-
-
-def _by_group(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[list[tuple]]:
-    """The other columns of consecutive rows with equal first ``n_keys`` columns, for groups of two rows or more."""
-    group, rows = None, []
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if row[:n_keys] != group:
-                if len(rows) > 1:
-                    yield rows
-                group, rows = row[:n_keys], []
-            rows.append(row[n_keys:])
-    if len(rows) > 1:
-        yield rows
-
-
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Split the members of each hub and block pair into groups of similar sketches; single ones go.
-
-    A group is named by a hash of the ids in it, so equal groups of several hubs are compared once.
-    """
-    for rows in _by_group(batches, 3):
-        doc_ids, set_ids_, drawn = zip(*rows)
-        label = alike_groups(np.frombuffer(b"".join(drawn), np.uint32).reshape(-1, BINS))
-        ids = np.array(set_ids_, np.int64)
-        times = np.bincount(label, minlength=len(label))
-        names = np.zeros(len(label), np.uint64)
-        np.add.at(names, label, mix(ids.view(np.uint64)))
-        chosen = np.flatnonzero(times[label] > 1)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.array(doc_ids, np.int64)[chosen]), pa.array(ids[chosen]), pa.array(names.view(np.int64)[label[chosen]])], ["doc_id", "set_id", "meeting"]
-        )
-
-
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the texts of each group exactly and join those that link to a tree."""
-    for rows in _by_group(batches, 1):
-        ids, texts = zip(*rows)
-        sets, known, done = [], [], 0
-        for block in blocks(texts, fold_case=True):
-            hashes, owner, sizes = _sets(block)
-            own = set_ids(hashes, owner, sizes).view(np.int64)
-            ends = np.cumsum(sizes)
-            for i, n in enumerate(sizes.tolist()):
-                # Another text under the same doc_id is not the one meant.
-                if n and own[i] == ids[done + i]:
-                    sets.append(hashes[ends[i] - n : ends[i]])
-                    known.append(own[i])
-            done += len(sizes)
-        if len(sets) > 1:
-            label, known = linked(sets), np.array(known, np.int64)
-            joined = np.flatnonzero(label != np.arange(len(label)))
-            yield pa.RecordBatch.from_arrays([pa.array(known[joined]), pa.array(known[label[joined]])], ["a", "b"])
-
-
-def _hub_members(sets: DataFrame) -> DataFrame:
-    """The hubs of each set: ``doc_id`` of one text with that set, ``set_id``, ``hub``."""
-    one_each = sets.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "signatures")).alias("s"))
-    shared = one_each.select(F.struct(F.size("s.signatures").alias("weight"), "set_id", "s.doc_id").alias("member"), F.explode("s.signatures").alias("signature"))
-    hubs = shared.groupBy("signature").agg(F.count("*").alias("n"), F.max("member").alias("hub")).where("n > 1")
-    return shared.join(hubs, "signature").select("member.doc_id", "member.set_id", F.col("hub.set_id").alias("hub")).distinct()
-
+            offsets = np.append(0, np.cumsum(np.bincount(owner, minlength=n))).astype(np.int32)
+            shared = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found[np.argsort(owner, kind="stable")].view(np.int64)))
+            counts = pa.array([c.tobytes() for c in bin_counts(sets[0], sets[1], n)], pa.binary())
+            parts.append(pa.StructArray.from_arrays([pa.array(sets[2]), pa.array(ids, mask=ids == 0), counts, shared], ["n_shingles", "set_id", "counts", "buckets"]))
+        return pa.concat_arrays(parts)
 
-def _block_pairs(members: DataFrame) -> DataFrame:
-    """Deal the members of each hub into blocks and send each to all pairs with its own block."""
-    n_blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("n_blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("n_blocks") - 1), lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
-    return members.join(n_blocks, "hub").select("doc_id", "set_id", "hub", F.explode(pairs).alias("pair"))
+    return batch_column(rows, "n_shingles long, set_id long, counts binary, buckets array<long>", text)
 
 
 def components(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -330,20 +146,4 @@ def components(docs: DataFrame, text: str = "text") -> DataFrame:
     cells = spark.sparkContext.broadcast(repeated_cells(texts, _all_signatures, bits))
     path = work_dir(spark, "shingle_join")
     texts.select("doc_id", _described(F.col("text"), cells).alias("s")).select("doc_id", "s.*").write.parquet(f"{path}/sets")
-    sets = spark.read.parquet(f"{path}/sets")
-    _hub_members(sets).write.parquet(f"{path}/members")
-    members = _block_pairs(spark.read.parquet(f"{path}/members")).join(sets.select("doc_id", "set_id", "sketch"), ["doc_id", "set_id"])
-    at_hubs = members.select("hub", "pair.low", "pair.high", "doc_id", "set_id", "sketch").dropDuplicates(["hub", "low", "high", "set_id"])
-    groups = at_hubs.repartition("hub", "low", "high").sortWithinPartitions("hub", "low", "high").mapInArrow(_groups, "doc_id long, set_id long, meeting long")
-    groups.distinct().write.parquet(f"{path}/groups")
-    groups = spark.read.parquet(f"{path}/groups")
-    sent = groups.join(only_with(texts, "doc_id", groups), "doc_id").select("meeting", "set_id", "text")
-    links = sent.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(_links, "a long, b long")
-    labels = component_labels(links)
-    known = sets.where("set_id is not null and doc_id is not null").select("doc_id", "n_shingles", "set_id")
-    lowest = known.groupBy("set_id").agg(F.min("doc_id").alias("lowest"))
-    labelled = lowest.join(labels, lowest.set_id == labels.node, "left").select("set_id", "lowest", F.coalesce("label", "set_id").alias("label"))
-    of_label = labelled.groupBy("label").agg(F.min("lowest").alias("component_id"))
-    of_set = labelled.join(of_label, "label").select("set_id", "component_id")
-    alone = sets.where("set_id is null or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return known.join(of_set, "set_id").select("doc_id", "n_shingles", "component_id").union(alone)
+    return component_ids(texts, spark.read.parquet(f"{path}/sets"), RULE, path)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from bestknown.llm import jobs, quality_model, repeated_windows, shingle_join, toxicity_model
+from bestknown.llm import jobs, quality_model, minhash_groups, prefix_trie, repeated_windows, shingle_join, star_links, toxicity_model
 from bestknown.llm.components import component_labels
 
 
@@ -35,21 +35,22 @@ def corpus(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, key string")
 
 
-def test_components_equal_all_pairs(corpus):
+@pytest.mark.parametrize("words, percent, join", [(5, 80, shingle_join.components), (3, 85, minhash_groups.near_copies)])
+def test_components_equal_all_pairs(corpus, words, percent, join):
     rows = [r for r in corpus.collect() if r.doc_id is not None]
     sets = {}
     for r in rows:
-        words = [w.lower() for w in _words(r.text)]
-        sets[r.doc_id] = {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
+        text = [w.lower() for w in _words(r.text)]
+        sets[r.doc_id] = {tuple(text[i : i + words]) for i in range(max(len(text) - words + 1, 1))} if text else set()
     label = {d: d for d in sets}
     ids = sorted(sets)
     for a in ids:
         for b in ids:
             both = len(sets[a] & sets[b])
-            if a < b and both and 100 * both >= 80 * len(sets[a] | sets[b]) and label[a] != label[b]:
+            if a < b and both and 100 * both >= percent * len(sets[a] | sets[b]) and label[a] != label[b]:
                 old, new = max(label[a], label[b]), min(label[a], label[b])
                 label = {d: new if x == old else x for d, x in label.items()}
-    found = shingle_join.components(corpus).collect()
+    found = join(corpus).collect()
     assert len(found) == len(rows) + 1
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.component_id == label[r.doc_id] for r in found if r.doc_id is not None)
     assert [r.component_id for r in found if r.doc_id is None] == [None]
@@ -57,7 +58,7 @@ def test_components_equal_all_pairs(corpus):
 
 def test_large_groups_are_compared_in_blocks(corpus, monkeypatch):
     whole = sorted(shingle_join.components(corpus).where("doc_id is not null").collect())
-    monkeypatch.setattr(shingle_join, "BLOCK", 20)
+    monkeypatch.setattr(star_links, "BLOCK_TEXTS", 20)
     assert sorted(shingle_join.components(corpus).where("doc_id is not null").collect()) == whole
 
 
