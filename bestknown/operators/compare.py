@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bestknown import presets
 from bestknown.operators.skew import join_group_values
+from bestknown.session import checkpoint_root
 
 
 def best_by_category(
@@ -106,11 +107,13 @@ def min_support(
 ) -> DataFrame:
     """Rows having every ``required`` value, of families with at least k such rows.
 
-    ``n`` is the family's count of such rows. The count is joined back with
-    salting, so a family holding most rows does not gather in one task.
+    ``n`` is the family's count of such rows. The counts are written to the
+    checkpoint folder and joined back so that a family holding most rows is
+    split over tasks.
     """
     rows = df.dropna(subset=list(required))
-    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
+    checkpoint_root(df.sparkSession)
+    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k).checkpoint()
     return join_group_values(rows, sizes, [key])
 
 

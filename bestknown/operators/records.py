@@ -17,6 +17,10 @@ earliest position is a record when no smaller-or-equal value occurs earlier.
 Its size is groups times distinct metric values (for complexity classes at
 most 18 values per group), independent of how many rows a group has.
 
+A continuous metric, such as a time or a count, may have as many values as rows.
+With ``continuous=True`` the running minimum is found in two passes over ranges of
+values, so that a single group is spread over all tasks.
+
 Reports that only need the events read them from the small table, so the
 full table is scanned once and never shuffled whole. Per-row flags need one
 join back on (group, year, row_id), which spreads evenly because row ids are
@@ -32,6 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bestknown import presets
+from bestknown.operators.ordering import other_ranges, value_ranges
 
 _FIRST = "_first"
 
@@ -93,6 +98,7 @@ def summary_events(
     year_col: str = "year",
     order_col: str = "row_id",
     carry: Sequence[str] = (),
+    continuous: bool = False,
 ) -> DataFrame:
     """Record events and first rows from a ``value_summary`` table.
 
@@ -100,18 +106,28 @@ def summary_events(
     ``is_record`` (strict record with a metric). A first row without a metric
     has ``is_record`` false; a first row with one is also a record.
     """
-    m = F.col(metric)
-    by_key = Window.partitionBy(*keys)
-    by_value = by_key.orderBy(m.asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    earliest_at_or_below = F.min(F.when(m.isNotNull(), F.col(_FIRST))).over(by_value)
+    m, first = F.col(metric), F.col(_FIRST)
+    known = F.when(m.isNotNull(), first)
+    within = keys
+    if continuous:
+        ranged = value_ranges(summary, keys, metric)
+        others = other_ranges(
+            ranged, keys, {"least": F.min(known), "earliest": F.min(first)},
+            {"_least_below": (F.min("least"), True), "_earliest": (F.min("earliest"), False)},
+        )
+        within = [*keys, "_range"]
+        summary = _null_safe_join(ranged, others, within, "left")
+    by_key = Window.partitionBy(*within)
+    by_value = by_key.orderBy(m.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earliest, at_or_below = F.min(first).over(by_key), F.min(known).over(by_value)
+    if continuous:
+        earliest, at_or_below = F.coalesce("_earliest", earliest), F.least("_least_below", at_or_below)
     flagged = summary.select(
         *keys,
         metric,
         _FIRST,
-        (F.col(_FIRST) == F.min(_FIRST).over(by_key)).alias("is_first"),
-        (m.isNotNull() & (F.col(_FIRST) == earliest_at_or_below)).alias("is_record"),
+        (first == earliest).alias("is_first"),
+        (m.isNotNull() & (first == at_or_below)).alias("is_record"),
     )
     return flagged.where(F.col("is_first") | F.col("is_record")).select(
         *keys,
@@ -131,16 +147,18 @@ def progression_events(
     year_col: str = "year",
     order_col: str = "row_id",
     carry: Sequence[str] = (),
+    continuous: bool = False,
 ) -> DataFrame:
     """Every improvement row of every group: first rows and strict records.
 
     Columns: keys, year, order_col, metric, carry, is_first, is_record.
-    ``order_col`` must be unique within a group for a given year.
+    ``order_col`` must be unique within a group for a given year. Set
+    ``continuous`` for a metric with many values per group.
     """
     if metric not in df.columns:
         raise ValueError(f"metric column {metric!r} not in {df.columns}")
     summary = value_summary(df, keys, metric, year_col, order_col, carry)
-    return summary_events(summary, keys, metric, year_col, order_col, carry)
+    return summary_events(summary, keys, metric, year_col, order_col, carry, continuous)
 
 
 def improvement_events(
@@ -169,13 +187,15 @@ def mark_improvements(
     year_col: str = "year",
     order_col: str = "row_id",
     unique_rows: bool = False,
+    continuous: bool = False,
 ) -> DataFrame:
     """Every input row with ``is_first`` and ``is_improvement`` (never NULL).
 
     Set ``unique_rows`` when ``order_col`` is unique in the whole table and
-    never NULL: the flags then join back on that column alone.
+    never NULL: the flags then join back on that column alone. Set
+    ``continuous`` for a metric with many values per group.
     """
-    events = progression_events(df, keys, metric, year_col, order_col)
+    events = progression_events(df, keys, metric, year_col, order_col, continuous=continuous)
     flags = ["is_first", F.lit(True).alias("_improved")]
     if unique_rows:
         marked = df.join(events.select(order_col, *flags), order_col, "left")

@@ -37,7 +37,8 @@ def join_group_values(
 ) -> DataFrame:
     """Join ``per_group`` (one row per key, ``size`` rows each) to ``rows`` on ``keys``, splitting heavy groups.
 
-    ``salt_of`` should differ between the rows of a group. ``tasks`` defaults to
+    ``per_group`` is read three times, so it should be a written or checkpointed
+    table. ``salt_of`` should differ between the rows of a group. ``tasks`` defaults to
     the session's shuffle partitions. ``how`` is ``inner`` or ``left``.
     """
     split = split_groups(per_group, size, tasks)

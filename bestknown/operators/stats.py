@@ -4,6 +4,10 @@ Exact quartiles are computed from a (group, value) -> count table that is
 aggregated map-side first; its size is groups times distinct values, so a
 hot group costs no more memory than a cold one. Whiskers and outliers come
 from the same small table in one more aggregation, never from raw rows.
+
+A continuous value may have as many distinct values as rows. With
+``continuous=True`` quartiles are picked by rank from ranges of values, so that no
+task holds a whole group.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bestknown import presets
+from bestknown.operators.ordering import other_ranges, value_ranges
+from bestknown.operators.skew import join_group_values
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -27,11 +33,39 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
+def ranked_quartiles(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Exact quartiles from a ``value_counts`` table of any size: keys, ``n``, ``n_values`` and ``_q``.
+
+    Every value covers the positions from ``low`` to ``high`` of its group's
+    sorted values. A quartile lies between the values at two neighbouring positions,
+    which are picked where they are found. Keys must not be NULL.
+    """
+    ranged = value_ranges(counts, keys, value)
+    within = [*keys, "_range"]
+    others = other_ranges(ranged, keys, {"n": F.sum("w")}, {"_before": (F.sum("n"), True), "_all": (F.sum("n"), False)})
+    own = Window.partitionBy(*within)
+    up_to = F.sum("w").over(own.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = ranged.join(others, within, "left").select(
+        *keys, F.col(value).cast("double").alias("v"), F.coalesce("_all", F.sum("w").over(own)).alias("n"),
+        (F.coalesce("_before", F.lit(0)) + up_to - 1).alias("high"), (F.coalesce("_before", F.lit(0)) + up_to - F.col("w")).alias("low"),
+    )
+    picked, found = [], []
+    for i, q in enumerate(QUARTILES):
+        position = F.lit(q) * (F.col("n") - 1)
+        for side, place in (("lo", F.floor(position)), ("hi", F.ceil(position))):
+            picked.append(F.max(F.when((F.col("low") <= place) & (place <= F.col("high")), F.col("v"))).alias(f"{side}_{i}"))
+        share = position - F.floor(position)
+        found.append((1 - share) * F.col(f"lo_{i}") + share * F.col(f"hi_{i}"))
+    per_group = placed.groupBy(*keys).agg(F.max("n").alias("n"), F.count(F.lit(1)).alias("n_values"), *picked)
+    return per_group.select(*keys, "n", "n_values", F.array(*found).alias("_q"))
+
+
 def box_stats(
     df: DataFrame,
     keys: Sequence[str],
     value: str = "time_class",
     whisker: float = presets.BOX_WHISKER_IQR,
+    continuous: bool = False,
 ) -> DataFrame:
     """Quartiles, whiskers and outlier count per group.
 
@@ -45,11 +79,16 @@ def box_stats(
 
     The quartiles are a window aggregate over each group's rows of the
     (group, value) -> count table, so the whiskers and outliers follow in
-    one aggregation of that table, with no join back.
+    one aggregation of that table, with no join back. Set ``continuous`` for
+    many values per group (keys must not be NULL then).
     """
     counts = value_counts(df, keys, value)
-    quartiles = F.percentile(value, list(QUARTILES), F.col("w")).over(Window.partitionBy(*keys))
-    framed = counts.select(*keys, value, "w", quartiles.alias("_q"))
+    if continuous:
+        quartiles = ranked_quartiles(counts, keys, value).drop("n").checkpoint()
+        framed = join_group_values(counts, quartiles, keys, size="n_values", salt_of=value)
+    else:
+        quartiles = F.percentile(value, list(QUARTILES), F.col("w")).over(Window.partitionBy(*keys))
+        framed = counts.select(*keys, value, "w", quartiles.alias("_q"))
     q1, median, q3 = F.col("_q")[0], F.col("_q")[1], F.col("_q")[2]
     lo_fence = q1 - F.lit(whisker) * (q3 - q1)
     hi_fence = q3 + F.lit(whisker) * (q3 - q1)
@@ -172,10 +211,15 @@ def top_studied(
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), key, "n")
 
 
-def table_summary(df: DataFrame, keys: Sequence[str] = presets.PROBLEM_KEYS) -> DataFrame:
-    """Rows, distinct key tuples (a NULL part counts as a value) and distinct families."""
-    return df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct(*keys)).alias("n_problems"),
-        F.count_distinct(keys[0]).alias("n_families"),
+def table_summary(df: DataFrame, keys: Sequence[str] = presets.PROBLEM_KEYS, by: Sequence[str] = ()) -> DataFrame:
+    """Rows, distinct key tuples (a NULL part counts as a value) and distinct families, for each ``by``.
+
+    Rows are counted per key tuple, tuples per family, then families, so no row
+    is copied for a distinct count.
+    """
+    family = keys[0]
+    problems = df.groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("n_rows"))
+    families = problems.groupBy(*by, family).agg(F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_problems"))
+    return families.groupBy(*by).agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_problems")), F.count(family).alias("n_families")
     )

@@ -334,11 +334,7 @@ def timeline_report(
 
 def category_summary(cats: DataFrame) -> DataFrame:
     """Rows, distinct problems (a NULL variation counts) and families per category."""
-    return cats.groupBy("category").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct("family", "variation")).alias("n_problems"),
-        F.count_distinct("family").alias("n_families"),
-    )
+    return stats.table_summary(cats, by=["category"])
 
 
 # The reports of a comparison run, by output name; the third has two tables.

@@ -41,7 +41,7 @@ def test_record_marking_windows_only_the_summary(spark, small_dir):
 @pytest.mark.parametrize(
     "job, scans",
     [(catalog_jobs.problems_introduced_per_year, 1), (catalog_jobs.restrict_to_known, 2),
-     (comparison_jobs.best_by_family_report, 3), (comparison_jobs.tradeoff_report, 2)],
+     (comparison_jobs.best_by_family_report, 3), (comparison_jobs.tradeoff_report, 1)],
 )
 def test_family_key_is_derived_once_per_scan(spark, small_dir, job, scans):
     # NULL checks on the key (dropped keys, join filters) must not re-derive it below the projection.
