@@ -55,7 +55,7 @@ def ranked_quartiles(counts: DataFrame, keys: Sequence[str], value: str) -> Data
         for side, place in (("lo", F.floor(position)), ("hi", F.ceil(position))):
             picked.append(F.max(F.when((F.col("low") <= place) & (place <= F.col("high")), F.col("v"))).alias(f"{side}_{i}"))
         share = position - F.floor(position)
-        found.append((1 - share) * F.col(f"lo_{i}") + share * F.col(f"hi_{i}"))
+        found.append(F.col(f"lo_{i}") + share * (F.col(f"hi_{i}") - F.col(f"lo_{i}")))
     per_group = placed.groupBy(*keys).agg(F.max("n").alias("n"), F.count(F.lit(1)).alias("n_values"), *picked)
     return per_group.select(*keys, "n", "n_values", F.array(*found).alias("_q"))
 

@@ -160,4 +160,4 @@ def stream_improvement_events(spark: SparkSession, tables_dir: str, root: str |
     root = root or durable_dir(spark, "improvement_stream", tables_dir)
     query = improvements.run_improvement_stream(sheet_stream(spark, tables_dir), f"{root}/out", f"{root}/progress")
     query.awaitTermination()
-    return improvements.current_events(spark, f"{root}/out")
+    return improvements.current_events(spark, f"{root}/out", f"{root}/progress")

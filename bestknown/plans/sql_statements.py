@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bestknown.plans import catalog_sql as c
 from bestknown.plans import comparison_sql as s
+from bestknown.plans import feed_sql as f
 
 # Job name -> DuckDB SQL over the raw tables registered as views by their names.
 STATEMENTS = {
@@ -73,4 +74,6 @@ STATEMENTS = {
     "resolve_family": s.RESOLVE_FAMILY_SQL,
     "timeline_report": s.TIMELINE_REPORT_SQL,
     "category_record_intervals": s.CATEGORY_RECORD_INTERVALS_SQL,
+    "live_catalogue": f.LIVE_CATALOGUE_SQL,
+    "gate_count_progress": f.GATE_COUNT_PROGRESS_SQL,
 }

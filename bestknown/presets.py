@@ -46,6 +46,14 @@ ALGORITHM_FIELDS = (
     ("remarks", "remarks", "text"),
 )
 
+# The live sheet carries some of the same fields, and a measured gate count.
+FEED_TABLE = "sheet_feed"
+FEED_FIELDS = (
+    ("revision", "revision", "key"),
+    *(f for f in ALGORITHM_FIELDS if f[0] in ("family", "variation", "algorithm", "year", "time_class", "looked_at")),
+    ("gate_count", "gate_count", "number"),
+)
+
 # Cleaned problem columns: (cleaned name, raw column, kind).
 PROBLEM_FIELDS = (
     ("family_id", "family_id", "number"),

@@ -45,12 +45,22 @@ PARALLEL_SCHEMA = T.StructType(
         *_text("family_name", "variation", "year", "time_class", "time_expr", "authors"),
     ]
 )
+FEED_SCHEMA = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("revision", T.IntegerType()),
+        *_text("action", "family_name", "variation", "algorithm_name", "year", "time_class", "looked_at", "gate_count"),
+    ]
+)
 
 SCHEMAS = {
     presets.ALGORITHMS_TABLE: ALGORITHMS_SCHEMA,
     presets.PROBLEMS_TABLE: PROBLEMS_SCHEMA,
     presets.SERIAL_TABLE: SERIAL_SCHEMA,
     presets.PARALLEL_TABLE: PARALLEL_SCHEMA,
+    presets.FEED_TABLE: FEED_SCHEMA,
 }
 
 

@@ -1,18 +1,10 @@
 """Strict improvement events maintained from a stream of algorithm rows.
 
 Rows may arrive in any order and in any batching: a late row (earlier year,
-or earlier row id within a year) can withdraw a later event or add one. So
-each micro-batch is reduced on the JVM, map-side, to (problem, value) ->
-earliest row, the same summary that batch record marking uses, and written
-under its batch id. Batches never read each other: the cost of a batch follows
-the batch, and no batch can lose what an earlier one wrote. Readers reduce the
-union of all batches, at most problems times distinct values rows each, and
-find the records in it.
-
-Exactly once: the stream's checkpoint fixes which files form each batch, and a
-batch that is replayed after a failure overwrites its own summary with the
-same rows. Every summary holds one marker row without a problem, so a missing
-batch is noticed and raises an error.
+or earlier row id within a year) can withdraw a later event or add one. So the
+stream keeps (problem, value) -> earliest row, the same summary that batch
+record marking uses. It has at most problems times distinct values rows, merges
+in any order, and a row delivered twice changes nothing.
 """
 
 from __future__ import annotations
@@ -22,51 +14,37 @@ from pyspark.sql import functions as F
 
 from bestknown import presets
 from bestknown.operators.cleaning import clean_algorithms
-from bestknown.operators.records import summary_events, value_summary
+from bestknown.operators.records import summary_events
+from bestknown.streaming.batch_state import BatchState
 
 KEYS = presets.PROBLEM_KEYS
 METRIC = "time_class"
-SUMMARY_SCHEMA = "family string, variation string, year int, row_id bigint, time_class double"
+SUMMARY_SCHEMA = "family string, variation string, time_class double, year int, row_id bigint"
 EVENT_COLUMNS = ("row_id", "family", "variation", "year", "time_class")
 
 
-def summarise_batch(batch: DataFrame) -> DataFrame:
-    """The earliest row of each problem and value in a batch of raw rows, and the marker row."""
-    rows = clean_algorithms(batch).select("row_id", *KEYS, "year", METRIC)
-    summary = value_summary(rows, KEYS, METRIC).select(*KEYS, "_first.year", "_first.row_id", METRIC)
-    return summary.union(batch.sparkSession.createDataFrame([(None,) * 5], SUMMARY_SCHEMA))
+def _earliest_rows(rows: DataFrame) -> DataFrame:
+    """The earliest row of each problem and value."""
+    in_year = rows.groupBy(*KEYS, METRIC, "year").agg(F.min("row_id").alias("row_id"))
+    first = in_year.groupBy(*KEYS, METRIC).agg(F.min(F.struct("year", "row_id")).alias("first"))
+    return first.select(*KEYS, METRIC, "first.year", "first.row_id")
+
+
+def improvement_state(out_dir: str, checkpoint_dir: str) -> BatchState:
+    return BatchState(out_dir, checkpoint_dir, SUMMARY_SCHEMA, _earliest_rows)
 
 
-def run_improvement_stream(
-    raw_stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
-):
-    """Start the query that writes batch summaries to ``out_dir``; returns the StreamingQuery.
+def run_improvement_stream(raw_stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Start the query that keeps the summaries in ``out_dir``; returns the StreamingQuery.
 
     Progress lives in ``checkpoint_dir``; restarting with the same folders
     resumes after the last committed batch.
     """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        summarise_batch(batch).write.mode("overwrite").parquet(f"{out_dir}/batches/batch_id={batch_id}")
-
-    writer = (
-        raw_stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    clean = lambda batch: clean_algorithms(batch).select(*KEYS, METRIC, "year", "row_id")
+    return improvement_state(out_dir, checkpoint_dir).start(raw_stream, clean, available_now)
 
 
-def current_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The improvement events over all batches; raises if the summary of a batch is missing."""
-    batches = spark.read.schema(SUMMARY_SCHEMA + ", batch_id bigint").parquet(f"{out_dir}/batches")
-    marks = batches.where("family is null").agg(F.count_distinct("batch_id").alias("found"), F.max("batch_id").alias("last")).first()
-    if marks["found"] != (marks["last"] if marks["last"] is not None else -1) + 1:
-        raise FileNotFoundError(f"{out_dir} holds {marks['found']} batch summaries up to number {marks['last']}")
-    summary = (
-        batches.where("family is not null")
-        .groupBy(*KEYS, METRIC)
-        .agg(F.min(F.struct("year", "row_id")).alias("_first"))
-    )
+def current_events(spark: SparkSession, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """The improvement events over all committed batches; raises if the summary of one is missing."""
+    summary = improvement_state(out_dir, checkpoint_dir).table(spark).select(*KEYS, METRIC, F.struct("year", "row_id").alias("_first"))
     return summary_events(summary, KEYS, METRIC).where(F.col("is_record") & ~F.col("is_first")).select(*EVENT_COLUMNS)

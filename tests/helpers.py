@@ -16,7 +16,8 @@ def raw_table(spark, schema, rows: list[dict]):
     out = []
     for i, r in enumerate(rows):
         rec = {f.name: None for f in schema.fields}
-        rec.update({"source_file": "book.xlsx", "sheet_row": i + 2, "loaded_at": _LOADED.to_pydatetime()})
+        if "row_id" in rec:
+            rec.update({"source_file": "book.xlsx", "sheet_row": i + 2, "loaded_at": _LOADED.to_pydatetime()})
         rec.update(r)
         out.append(tuple(rec[f.name] for f in schema.fields))
     return spark.createDataFrame(out, schema)
@@ -42,7 +43,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 9)
+        return float(f"{round(v, 9):.12g}")
     return v
 
 

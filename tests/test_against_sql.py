@@ -12,12 +12,12 @@ import os
 import duckdb
 import pytest
 
-from bestknown.plans import catalog_jobs, comparison_jobs
+from bestknown.plans import catalog_jobs, comparison_jobs, feed_jobs
 from bestknown.plans.sql_statements import STATEMENTS
 from bestknown.sources.sheets import SCHEMAS
 from tests.helpers import frame_rows, rows_of
 
-JOBS = {n: getattr(catalog_jobs, n, None) or getattr(comparison_jobs, n, None) for n in STATEMENTS}
+JOBS = {n: getattr(catalog_jobs, n, None) or getattr(comparison_jobs, n, None) or getattr(feed_jobs, n, None) for n in STATEMENTS}
 CASES = sorted(n for n, fn in JOBS.items() if fn is not None)
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from bestknown.operators.cleaning import clean_algorithms
 from bestknown.operators.records import improvement_events
-from bestknown.sources.sheets import ALGORITHMS_SCHEMA
-from bestknown.streaming import improvements
-from tests.helpers import raw_algorithms, rows_of
+from bestknown.sources.sheets import ALGORITHMS_SCHEMA, FEED_SCHEMA
+from bestknown.streaming import batch_state, catalogue, improvements
+from tests.helpers import raw_table, rows_of
 
 
 def _stream(spark, folder):
@@ -45,17 +47,51 @@ def test_stream_equals_batch_with_late_rows_and_restart(spark, small_dir, scratc
     improvements.run_improvement_stream(_stream(spark, src), out, ckpt).awaitTermination()
 
     want = improvement_events(clean_algorithms(table)).select(*improvements.EVENT_COLUMNS)
-    assert rows_of(improvements.current_events(spark, out)) == rows_of(want)
+    assert rows_of(improvements.current_events(spark, out, ckpt)) == rows_of(want)
+
+
+def _deliver(spark, root, deliveries, first_batch=0):
+    """Save each list of made-up deliveries as one committed batch of a live catalogue."""
+    state = catalogue.catalogue_state(root)
+    os.makedirs(f"{root}/progress/commits", exist_ok=True)
+    for i, rows in enumerate(deliveries, first_batch):
+        state.save(raw_table(spark, FEED_SCHEMA, rows), i)
+        with open(f"{root}/progress/commits/{i}", "w") as f:
+            f.write("v1\n{}")
+
+
+def _put(delivery_id, entry_id, revision, time_class, year="2000", action="put"):
+    return dict(delivery_id=delivery_id, entry_id=entry_id, revision=revision, action=action, family_name="sorting", variation="x", year=year, time_class=time_class)
 
 
-def test_a_missing_batch_is_an_error(spark, scratch):
-    import pytest
+def test_late_corrections_and_withdrawals_change_the_flags(spark, scratch):
+    flags = lambda: {r.entry_id: (r.revision, r.is_first, r.is_improvement) for r in catalogue.current_catalogue(spark, scratch).collect()}
+    _deliver(spark, scratch, [[_put(1, 10, 1, "5", "1990"), _put(2, 11, 2, "3", "1995")], [_put(3, 12, 1, "4")]])
+    assert flags() == {10: (1, True, True), 11: (2, False, True), 12: (1, False, False)}
+    # An older revision that comes late changes nothing; a withdrawal makes room for the next record.
+    _deliver(spark, scratch, [[_put(4, 11, 1, "1")], [_put(5, 11, 3, None, None, "withdraw"), _put(6, 10, 1, "5", "1990")]], 2)
+    assert flags() == {10: (1, True, True), 12: (1, False, True)}
 
-    rows = raw_algorithms(spark, [dict(row_id=1, family_name="Sorting", variation="Comparison", year="1990", time_class="5")])
-    for batch_id in (0, 2):
-        improvements.summarise_batch(rows).write.parquet(f"{scratch}/batches/batch_id={batch_id}")
+
+def test_reading_opens_few_folders_and_merges_lose_nothing(spark, scratch, monkeypatch):
+    assert all(len(batch_state.summary_folders(n)) <= 15 * 4 for n in range(1, 5000, 7))
+    monkeypatch.setattr(batch_state, "MERGE_EVERY", 2)
+    _deliver(spark, scratch, [[_put(i, i, 1, str(9 - i))] for i in range(7)])
+    assert batch_state.summary_folders(7) == ["level_0/6", "level_1/2", "level_2/0"]
+    assert catalogue.current_catalogue(spark, scratch).where("is_improvement").count() == 7
+    # A replayed batch overwrites its own summary and the merged ones it completes.
+    catalogue.catalogue_state(scratch).save(raw_table(spark, FEED_SCHEMA, [_put(3, 3, 1, "6")]), 3)
+    assert catalogue.current_catalogue(spark, scratch).count() == 7
+
+
+def test_a_missing_batch_is_an_error_also_the_last(spark, scratch):
+    _deliver(spark, scratch, [[_put(1, 1, 1, "5")], []])
+    assert catalogue.current_catalogue(spark, scratch).count() == 1
+    with open(f"{scratch}/progress/commits/2", "w") as f:
+        f.write("v1\n{}")
     with pytest.raises(FileNotFoundError):
-        improvements.current_events(spark, scratch)
-    # A batch without usable rows counts as present.
-    improvements.summarise_batch(rows.limit(0)).write.parquet(f"{scratch}/batches/batch_id=1")
-    assert improvements.current_events(spark, scratch).collect() == []
+        catalogue.current_catalogue(spark, scratch)
+
+
+def test_no_stream_yet(spark, scratch):
+    assert catalogue.current_catalogue(spark, scratch).collect() == []
