@@ -7,6 +7,10 @@ symbols. Words without a mergeable pair leave the working arrays. The result
 equals merging one pair at a time, because a trained vocabulary gives a piece
 a later rank than the pieces it is made of.
 
+Long words are first cut between symbols that no piece of the vocabulary holds side
+by side. No merge can reach across such a place, and a word of a million random
+letters becomes many short ones.
+
 Pieces that share one rank (runs of spaces in some vocabularies) do depend on
 the order, so from ``tied_from`` on only the leftmost pair of a word merges in
 a round.
@@ -19,6 +23,7 @@ from collections.abc import Iterable
 import numpy as np
 
 NO_RANK = np.iinfo(np.int64).max
+LONG_WORD = 200
 
 
 class MergeTable:
@@ -32,6 +37,21 @@ class MergeTable:
         self.ranks = np.append(table[:, 2], NO_RANK)
         self.merged = np.append(table[:, 3], 0)
         self.tied_from = tied_from
+        self.neighbours = self._neighbours(table)
+
+    def _neighbours(self, table: np.ndarray) -> np.ndarray:
+        """Sorted keys of the base symbols that meet where two symbols merge."""
+        first, last = np.arange(self.n_symbols), np.arange(self.n_symbols)
+        left, right, merged = table[:, 0], table[:, 1], table[:, 3]
+        # Each pass resolves one more level of pieces made of pieces.
+        while (first[merged] != first[left]).any() or (last[merged] != last[right]).any():
+            first[merged], last[merged] = first[left], last[right]
+        return np.unique(last[left] * self.n_symbols + first[right])
+
+    def meet(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether some piece holds the base symbols side by side."""
+        key = left * self.n_symbols + right
+        return np.isin(key, self.neighbours)
 
     def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Index of each pair; pairs that don't merge get the last index, whose rank is NO_RANK."""
@@ -54,6 +74,18 @@ def merge_words(symbols: np.ndarray, lengths: np.ndarray, table: MergeTable) ->
 
     Every word has at least one symbol.
     """
+    if len(lengths) and lengths.max() > LONG_WORD:
+        new = np.ones(len(symbols), bool)
+        new[1:] = ~table.meet(symbols[:-1].astype(np.int64), symbols[1:].astype(np.int64))
+        first = np.cumsum(lengths) - lengths
+        new[first] = True
+        parts = np.flatnonzero(new)
+        symbols, part_lengths = _merge_parts(symbols, np.diff(np.append(parts, len(symbols))), table)
+        return symbols, np.add.reduceat(part_lengths, np.searchsorted(parts, first))
+    return _merge_parts(symbols, lengths, table)
+
+
+def _merge_parts(symbols: np.ndarray, lengths: np.ndarray, table: MergeTable) -> tuple[np.ndarray, np.ndarray]:
     done_symbols, done_words = [], []
     word = np.repeat(np.arange(len(lengths)), lengths)
     symbols = symbols.astype(np.int64)

@@ -4,9 +4,10 @@ A paragraph is a line; blank lines end a section. Within a paragraph, phrases
 of about eight words are cut where a word's hash says so, so the same passage
 gives the same phrases wherever it stands; in the first ``FINE_WORDS`` words
 every second word ends a phrase, and the first ``SINGLE_WORDS`` stand alone,
-which keeps short texts comparable. A node's
-digest covers those below it, and the root covers every byte of the text:
-equal texts have equal roots, different ones different roots.
+which keeps short texts comparable. A paragraph's
+digest covers its bytes up to the next paragraph, and a node's digest those
+below it. So the root covers every byte of the text: equal texts have equal
+roots, different ones different roots.
 
 A fingerprint is written as the root (32 hex digits), a colon, and 6
 characters per phrase: its code of 5 letters, digits, ``+`` or ``_``, then
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from bestknown.llm.columns import batch_column
-from bestknown.llm.text_arrays import Block, blocks
+from bestknown.llm.text_arrays import Block, blocks, sequence_hashes
 
 SINGLE_WORDS = 4
 FINE_WORDS = 32
@@ -61,39 +62,33 @@ def fingerprints(texts: Iterable[str | None]) -> list[str]:
     for block in blocks(texts):
         ends, marks = _phrase_ends(block)
         first_words = np.append(0, ends + 1)[:-1]
-        codes = block.range_hashes(block.starts[first_words], block.ends[ends]) if len(ends) else block.words
+        codes = sequence_hashes(block.words, first_words, ends + 1)
         leaves = np.empty((len(ends), LEAF_CHARS), np.uint8)
         for k in range(CODE_CHARS):
             leaves[:, k] = _DIGITS[(codes >> np.uint64(58 - 6 * k)).astype(np.int64) & 63]
         leaves[:, CODE_CHARS] = marks
         of_doc = np.searchsorted(ends, block.doc_words)
-        # Node digests cover all bytes: a phrase reaches to the next one, the first from the text's start.
-        from_byte = block.starts[first_words]
-        has_words = np.flatnonzero(np.diff(of_doc) > 0)
-        from_byte[of_doc[has_words]] = block.doc_bytes[has_words]
-        to_byte = np.append(from_byte[1:], 0)
-        to_byte[of_doc[has_words + 1] - 1] = block.doc_bytes[has_words + 1] - 1
-        full = block.range_hashes(from_byte, to_byte).astype("<u8").tobytes() if len(ends) else b""
-        written, mark_bytes = leaves.tobytes().decode("ascii"), marks.tobytes()
-        for i in range(len(of_doc) - 1):
-            a, b = int(of_doc[i]), int(of_doc[i + 1])
-            if a == b:
-                root = _digest(block.data[block.doc_bytes[i] : block.doc_bytes[i + 1] - 1].tobytes())
-            else:
-                root = _root(full[8 * a : 8 * b], mark_bytes[a:b])
+        written, raw = leaves.tobytes().decode("ascii"), block.data.tobytes()
+        # A paragraph reaches to the first word of the next one.
+        inner = np.flatnonzero(marks != ord("-"))
+        next_word = np.append(block.starts, len(raw))[ends[inner] + 1]
+        of_paragraph = np.searchsorted(inner, of_doc)
+        for i, (a, b) in enumerate(zip(of_doc[:-1].tolist(), of_doc[1:].tolist())):
+            first, last = of_paragraph[i], of_paragraph[i + 1]
+            start, end = int(block.doc_bytes[i]), int(block.doc_bytes[i + 1]) - 1
+            root = _root(raw, [start, *next_word[first : last - 1].tolist(), end], marks[inner[first:last]] == ord("/")) if a < b else _digest(raw[start:end])
             out.append(f"{root.hex()}:{written[LEAF_CHARS * a : LEAF_CHARS * b]}")
     return out
 
 
-def _root(leaves: bytes, marks: bytes) -> bytes:
-    sections, at = [], 0
-    for section in marks.split(b"/")[:-1]:
-        paragraphs = []
-        for paragraph in section.split(b"."):
-            size = 8 * (len(paragraph) + 1)
-            paragraphs.append(_digest(leaves[at : at + size]))
-            at += size
-        sections.append(_digest(b"".join(paragraphs)))
+def _root(raw: bytes, cuts: list[int], ends_section: np.ndarray) -> bytes:
+    """Root over the paragraphs between neighbouring ``cuts``, some of which end a section."""
+    sections, paragraphs = [], []
+    for start, end, closes in zip(cuts, cuts[1:], ends_section.tolist()):
+        paragraphs.append(_digest(raw[start:end]))
+        if closes:
+            sections.append(_digest(b"".join(paragraphs)))
+            paragraphs = []
     return _digest(b"".join(sections))
 
 

@@ -20,6 +20,7 @@ balanced; only the last group of a length in a task may be smaller.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
@@ -41,6 +42,9 @@ END_ID = 1
 STEP_TOKENS = 64 * WINDOW
 HELD_TOKENS = 4_000_000
 LOCAL_BITS = 36
+# tiktoken's split rule runs out of stack on about a million characters of white space in a row.
+LONGEST_SPACES = 100_000
+_SPACES = re.compile(r"\s++")
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -61,6 +65,20 @@ def _encoding(file: bytes):
     return tiktoken.Encoding("byte_level", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(file: bytes):
+    """The same tokenizer in its own library, for texts that tiktoken's split rule can't take."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(file.decode())
+
+
+def _token_ids(text: str, file: bytes) -> np.ndarray:
+    if len(text) > LONGEST_SPACES and any(m.end() - m.start() > LONGEST_SPACES for m in _SPACES.finditer(text)):
+        return np.array(_tokenizer(file).encode(text, add_special_tokens=False).ids, np.uint32)
+    return _encoding(file).encode_to_numpy(text, allowed_special="all")
+
+
 class Packer:
     """Packs the documents of one task; ``rows`` collects finished pieces as tuples of ``PIECES``."""
 
@@ -164,12 +182,10 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int
     file = read_local_file(tokenizer_path)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(file)
         packer = Packer(TaskContext.get().partitionId(), window, step_tokens)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                packer.add(doc_id, np.append(ids, np.uint32(end_id)))
+                packer.add(doc_id, np.append(_token_ids(text.as_py() or "", file), np.uint32(end_id)))
             yield _batch(packer.drain())
         packer.finish()
         yield _batch(packer.drain())

@@ -49,6 +49,8 @@ ACCOUNT_CHARS = {c[:2]: int(c[2:]) for c in (
     "MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 "
     "SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30"
 ).split()}
+# The words nearby count as whole words.
+_CONTEXT = {kind: re.compile(rf"\b(?:{'|'.join(words)})\b", re.IGNORECASE) for kind, (_, _, words) in WEAKER.items()}
 CONTEXT_CHARS = 60
 CONTEXT_GAIN = 0.4
 REPORT_FROM = 0.6
@@ -105,7 +107,7 @@ def certain_spans(text: str) -> list[tuple[str, int, int]]:
     out = [("email", *s) for s in _emails(text)] if "@" in text else []
     if not _DIGIT.search(text):
         return out
-    out += [("ip", m.start(), m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    out += [("ip", m.start(), m.end()) for m in _IP.finditer(text) if all(len(own := p.lstrip("0")) <= 3 and int(own or 0) <= 255 for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 13 and 13 <= len(digits := _NOT_DIGIT.sub("", m[0])) <= 19 and luhn(digits):
             out.append(("card", m.start(), m.end()))
@@ -120,10 +122,10 @@ def weaker_spans(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str
     if not _DIGIT.search(text):
         return out
     free = sorted((s, e) for _, s, e in taken)
-    for kind, (pattern, score, words) in WEAKER.items():
+    for kind, (pattern, score, _) in WEAKER.items():
         for start, end in _accounts(text) if kind == "account" else (m.span() for m in pattern.finditer(text)):
-            near = text[max(0, start - CONTEXT_CHARS) : end + CONTEXT_CHARS].lower()
-            own = score + CONTEXT_GAIN * any(w in near for w in words)
+            near = text[max(0, start - CONTEXT_CHARS) : end + CONTEXT_CHARS]
+            own = score + CONTEXT_GAIN * bool(_CONTEXT[kind].search(near))
             if own >= REPORT_FROM and not any(s < end and start < e for s, e in free):
                 out.append((kind, start, end))
     return out

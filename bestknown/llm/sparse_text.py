@@ -128,7 +128,10 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, most: int, dam
 
 
 def trained_in_one_task(rows: DataFrame, train) -> np.ndarray:
-    """Run ``train(labels, indices, values) -> float64 array`` over a bounded sample in one executor task."""
+    """Run ``train(labels, indices, values) -> float64 array`` over a bounded sample in one executor task.
+
+    Only the sample moves there; it is made where the texts are.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, schema=None) if (batches := list(batches)) else None
@@ -143,4 +146,4 @@ def trained_in_one_task(rows: DataFrame, train) -> np.ndarray:
             )
         yield pa.RecordBatch.from_arrays([pa.array([train(*examples).astype("<f8").tobytes()], pa.binary())], ["model"])
 
-    return np.frombuffer(rows.coalesce(1).mapInArrow(run, "model binary").first()["model"], "<f8")
+    return np.frombuffer(rows.repartition(1).mapInArrow(run, "model binary").first()["model"], "<f8")

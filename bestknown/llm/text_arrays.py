@@ -2,10 +2,8 @@
 
 Texts of an Arrow batch are laid end to end in one byte array and hashed
 together, so no Python code runs per word. A word's hash sums a random value for
-each of its bytes and their places in the word. A polynomial prefix sum gives
-the hash of any other byte range in constant time. A word is a run of bytes
-other than space and ``\\t`` to ``\\r``; UTF-8 never uses these bytes inside a
-character.
+each of its bytes and their places in the word. A word is a run of bytes other than
+space and ``\\t`` to ``\\r``; UTF-8 never uses these bytes inside a character.
 """
 
 from __future__ import annotations
@@ -17,8 +15,6 @@ from functools import lru_cache
 import numpy as np
 
 BLOCK_BYTES = 1_000_000
-_BASE = 0x9E3779B97F4A7C15 | 5
-_MASK = (1 << 64) - 1
 
 
 @lru_cache(maxsize=2)
@@ -30,31 +26,6 @@ def _byte_values(fold_case: bool) -> np.ndarray:
     return values
 
 
-class _Powers:
-    """Powers of the base and of its inverse, grown to the longest block seen."""
-
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def get(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            self.up, self.down = (_power_array(b, n) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
-        return self.up[:n], self.down[:n]
-
-
-def _power_array(base: int, n: int) -> np.ndarray:
-    out = np.ones(n, np.uint64)
-    done = 1
-    while done < n:
-        step = min(done, n - done)
-        out[done : done + step] = out[:step] * np.uint64(pow(base, done, 1 << 64))
-        done += step
-    return out
-
-
-_POWERS = _Powers()
-
-
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -81,12 +52,6 @@ class Block:
     starts: np.ndarray
     ends: np.ndarray
     words: np.ndarray
-    _prefix: np.ndarray
-
-    def range_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hashes of the byte ranges ``[start, end)``."""
-        _, down = _POWERS.get(len(self.data) + 1)
-        return mix((self._prefix[ends] - self._prefix[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
     def doc_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.doc_words) - 1), np.diff(self.doc_words))
@@ -105,20 +70,19 @@ def _block(encoded: list[bytes], fold_case: bool, letters_only: bool) -> Block:
     data = np.frombuffer(b" ".join(encoded) + b" ", np.uint8)
     lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
     doc_bytes = np.concatenate(([0], np.cumsum(lengths + 1)))
-    up, _ = _POWERS.get(len(data) + 1)
-    prefix = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values(fold_case)[data] * up[:-1], out=prefix[1:])
     inside = np.zeros(len(data) + 1, np.int8)
     inside[1:] = _word_bytes(letters_only)[data]
     edges = np.diff(inside)
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    block = Block(data, doc_bytes, np.searchsorted(starts, doc_bytes), starts, ends, starts, prefix)
-    block.words = _word_hashes(_byte_values(fold_case)[data], starts, ends)
-    return block
+    words = sequence_hashes(_byte_values(fold_case)[data], starts, ends)
+    return Block(data, doc_bytes, np.searchsorted(starts, doc_bytes), starts, ends, words)
 
 
-def _word_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each word from the values of all bytes; every value is first mixed with its place in the word."""
+def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each sequence ``values[start:end]``; every value is first mixed with its place in the sequence.
+
+    Sequences are in ascending order and don't overlap.
+    """
     if not len(starts):
         return np.zeros(0, np.uint64)
     place = np.arange(starts[0], len(values)) - np.repeat(starts, np.diff(np.append(starts, len(values))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -12,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bestknown.llm import line_rules, merkle, packing, personal_data, piece_codec, token_counts
+from bestknown.llm import line_rules, merkle, packing, personal_data, piece_codec, text_arrays, token_counts
 
 # Made-up texts: odd white space, unknown characters, special strings, long runs.
 ODD = [
@@ -33,6 +34,11 @@ def table(spark, texts):
     return spark.createDataFrame([(i, t, i, "x") for i, t in enumerate(texts)], "doc_id long, text string, n_tokens int, rules string")
 
 
+@pytest.fixture(scope="module")
+def tokenizer_dir():
+    return os.environ["TOKENIZER_DIR"]
+
+
 def _by_id(df):
     return [r for _, r in sorted((r["doc_id"], r) for r in df.collect())]
 
@@ -129,8 +135,12 @@ def test_line_rules_remove_page_furniture(spark):
 
 def test_boilerplate_phrases_are_whole_words(spark):
     # Made-up lines.
-    clean = ["She started a blog in 2015.", "The catalog in the hall lists them.", "He praised the design in his talk.", "They design upholstery and sign upon delivery."]
+    clean = [
+        "The recipe makes twelve cookies.", "He wrote the first version in JavaScript in ten days.", "You can read more in the appendix.", "Home is where they sign in the evening.",
+        "She started a blog in 2015.", "The catalog in the hall lists them.", "He praised the design in his talk.", "They design upholstery and sign upon delivery.",
+    ]
     furniture = ["Log in", "Log into your account", "Sign in or sign up!", "We use cookies.", "Unsubscribe", "For subscribers: our newsletters", "[Read more]", "Please enable JavaScript"]
+    furniture += ["Home", "Alle Rechte vorbehalten.", "Impressum | Datenschutz", "Kontakt", "© 2024 Tous droits réservés", "Lire la suite", "À propos", "Política de privacidad", "Iniciar sesión", "Inicio"]
     lines = spark.createDataFrame([(line,) for line in clean + furniture], "line string")
     assert [r.line for r in lines.where(~line_rules.line_fails(F.col("line"))).collect()] == clean
 
@@ -182,3 +192,58 @@ def test_fingerprints_tell_equal_texts_and_locate_edits():
     assert merkle.changed_paragraphs(same, edited) == [(0, 1)] and merkle.changed_paragraphs(same, same) == []
     assert merkle.likeness(same, same) == 1 and 0.5 < merkle.likeness(same, edited) < 1
     assert spaced != same and len({*merkle.fingerprints([None, "", " ", "\n"])}) == 3
+
+
+def test_long_digit_runs_and_words_inside_words():
+    # Made-up numbers.
+    assert personal_data.certain_spans("0" * 5000 + "1.1.1.1") == [("ip", 0, 5007)]
+    assert personal_data.find_spans("the hotel part 212-555-0147, typically") == []
+    assert personal_data.find_spans("Tel. 212-555-0147") == [("local_phone", 5, 17)]
+
+
+def test_a_million_spaces_are_packed(spark, tokenizer_dir):
+    text = "a" + " " * 1_000_001 + "b"
+    rows = packing.pack(spark.createDataFrame([(1, text)], "doc_id long, text string"), f"{tokenizer_dir}/byte_bpe_50k.json").collect()
+    assert sum(r.length for r in rows) == 1_000_003 and {r.doc_tokens for r in rows} == {1_000_003}
+
+
+def test_very_long_words_keep_the_libraries_ids(tokenizer_dir):
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    word = "".join(random.Random(8).choices("abcdefghijklmnopqrstuvwxyzABCXYZ0123456789+/é", k=100_000))
+    library = SentencePieceProcessor(model_file=f"{tokenizer_dir}/piece_bpe_32k.model")
+    with open(f"{tokenizer_dir}/piece_bpe_32k.model", "rb") as f:
+        own = piece_codec.PieceCodec(f.read())
+    assert own.ids(word) == library.encode(word)
+    with open(f"{tokenizer_dir}/word_bpe_49k.json", "rb") as f:
+        counter = token_counts.TokenCounter(f.read())
+    letters = "".join(c for c in word if c.isalpha())
+    assert counter.count([letters]) == [len(Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json").encode(letters, add_special_tokens=False).ids)]
+
+
+def test_merkle_roots_equal_a_plain_tree(texts):
+    digest = lambda b: hashlib.blake2b(b, digest_size=16).digest()
+    for text, found in zip(texts, merkle.fingerprints(texts)):
+        raw = (text or "").encode()
+        words = [m.span() for m in re.finditer(rb"[^\x20\x09-\x0d]+", raw)]
+        sections, start = [[]], 0
+        for (_, end), (following, _) in zip(words, words[1:]):
+            if breaks := raw.count(b"\n", end, following):
+                sections[-1].append(digest(raw[start:following]))
+                start = following
+                if breaks > 1:
+                    sections.append([])
+        sections[-1].append(digest(raw[start:]))
+        expected = digest(b"".join(digest(b"".join(s)) for s in sections)) if words else digest(raw)
+        assert found.split(":")[0] == expected.hex()
+
+
+def test_words_that_swap_two_letters_everywhere_differ():
+    # The Thue-Morse word and its mirror image collide under polynomial hashes.
+    a = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    b = a.translate(str.maketrans("ab", "ba"))
+    hashes = next(text_arrays.blocks([a, b])).words
+    assert hashes[0] != hashes[1]
+    roots = merkle.fingerprints([a, b])
+    assert roots[0][:32] != roots[1][:32] and merkle.likeness(*roots) < 1
