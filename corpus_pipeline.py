@@ -32,10 +32,13 @@ def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the lowest doc_id of each group of near copies.
 
-    Rows that repeat a doc_id count as one document; rows without one all stay.
+    Rows that repeat a doc_id count as one document, of which the row with the lowest
+    text hash stays; rows without one all stay.
     """
     kept = shingle_join.components(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).union(docs.where("doc_id is null"))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    one_each = docs.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by(row, F.xxhash64("text")).alias("_row"))
+    return one_each.select("_row.*").union(docs.where("doc_id is null"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
