@@ -9,13 +9,12 @@ are found, so events before or after the window are never invented.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bestknown import presets
 from bestknown.operators import periods, records
 from bestknown.operators.keys import restrict_to_known
-from bestknown.session import checkpoint_root
 
 _BINS = (periods.BY_YEAR, periods.BY_DECADE)
 
@@ -124,38 +123,58 @@ DEFAULT_RUN = (
 )
 
 
+def family_activity(algorithms: DataFrame) -> DataFrame:
+    """Per family and year the problems first tackled and the improvements, and whether the family is new.
+
+    Everything that the period reports count derives from this table, which has at
+    most one row per family and year.
+    """
+    events = records.progression_events(algorithms)
+    per_year = events.groupBy("family", "year").agg(
+        F.count_if("is_first").alias("problems"), F.count_if(~F.col("is_first")).alias("improvements")
+    )
+    return per_year.withColumn("is_new", F.col("year") == F.min("year").over(Window.partitionBy("family")))
+
+
 def default_period_reports(algorithms: DataFrame) -> DataFrame:
     """All ten default reports in one table: report, period, label, n, value.
 
     ``value`` is the percentage for the share reports and NULL otherwise.
-    All ten come from one aggregation of the table to (problem, class) ->
-    earliest row, written once to the checkpoint folder: events, first
-    years per problem and family, and the family count all derive from it,
-    so the table is scanned once rather than once per report.
+    Records are found once. The yearly activity of the families is rolled up to
+    years and decades together, and the reports are read off the columns of one
+    table of periods.
     """
-    checkpoint_root(algorithms.sparkSession)
-    keys_ = presets.PROBLEM_KEYS
-    summary = records.value_summary(algorithms, keys_, "time_class").checkpoint(eager=True)
-    events = records.summary_events(summary, keys_, "time_class").where(~F.col("is_first"))
-    problem_firsts = summary.groupBy(*keys_).agg(F.min("_first.year").alias("first_year"))
-    family_firsts = problem_firsts.groupBy("family").agg(F.min("first_year").alias("first_year"))
-    n_families = family_firsts.select(F.count(F.lit(1))).scalar()
-    builders = {
-        "problems": lambda by: periods.count_per_period(problem_firsts, by, year_col="first_year"),
-        "families": lambda by: periods.count_per_period(family_firsts, by, year_col="first_year"),
-        "improvements": lambda by: periods.count_per_period(events, by),
-        "families_improved": lambda by: periods.count_per_period(events, by, distinct=["family"]),
-        "family_share": lambda by: periods.with_share(
-            periods.count_per_period(events, by, distinct=["family"]), n_families
-        ),
-    }
-    out = None
-    for name, what, by in DEFAULT_RUN:
-        series = builders[what](by)
-        value = F.col("pct") if "pct" in series.columns else F.lit(None).cast("double")
-        part = series.select(F.lit(name).alias("report"), "period", "label", "n", value.alias("value"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    whole, spark = "all", algorithms.sparkSession
+    in_period = [F.struct(F.lit(by).alias("by"), periods.period_of(by).alias("period")) for by in _BINS]
+    places = F.array(*in_period, F.struct(F.lit(whole).alias("by"), F.lit(0).alias("period")))
+    placed = family_activity(algorithms).withColumn("place", F.explode(places)).where("place.period is not null")
+    per_family = placed.groupBy("family", "place").agg(
+        F.sum("problems").alias("problems"), F.sum("improvements").alias("improvements"), F.max("is_new").alias("is_new")
+    )
+    counts = per_family.groupBy("place.by", "place.period").agg(
+        F.sum("problems").alias("problems"),
+        F.sum("improvements").alias("improvements"),
+        F.count_if("is_new").alias("families"),
+        F.count_if(F.col("improvements") > 0).alias("families_improved"),
+    )
+    axis = spark.range(1).select(F.lit(whole).alias("by"), F.lit(0).alias("period"), F.lit("").alias("label"))
+    for by in _BINS:
+        axis = axis.union(periods.period_axis(spark, by).select(F.lit(by), "period", "label"))
+    # One row per period of the axes, so this window is small.
+    n_families = F.max(F.when(F.col("by") == whole, F.col("families"))).over(Window.partitionBy(F.lit(0)))
+    table = axis.join(counts, ["by", "period"], "left").select("*", n_families.alias("n_families"))
+    share = F.coalesce("families_improved", F.lit(0)) / F.greatest("n_families", F.lit(1)) * F.lit(100.0)
+    reports = F.array(*(
+        F.struct(
+            F.lit(name).alias("report"), F.lit(by).alias("report_by"),
+            F.coalesce("families_improved" if what == "family_share" else what, F.lit(0)).cast("long").alias("n"),
+            (share if what == "family_share" else F.lit(None).cast("double")).alias("value"),
+        )
+        for name, what, by in DEFAULT_RUN
+    ))
+    return table.select("by", "period", "label", F.explode(reports).alias("r")).where("`by` = r.report_by").select(
+        "r.report", "period", "label", "r.n", "r.value"
+    )
 
 
 def report_totals(reports: DataFrame) -> DataFrame:
