@@ -5,15 +5,16 @@ Texts come with bucket hashes, chosen so that linked texts share a bucket.
 
 1. Each bucket points its texts to one hub, the text with the most shared
    buckets, so a bucket of n texts gives n - 1 candidate edges.
-2. A hub's set is compared with its members' sets, which are read one
-   after another. In a group of near copies that settles nearly everything, in
-   time proportional to its size. Members of large hubs are dealt over tasks.
+2. A hub is compared with its members, which are read one after another. In a
+   group of near copies that settles nearly everything, in time proportional to
+   its size. Members of large hubs are dealt over tasks. First the numbers of
+   shingles per hash bin are compared: their summed differences never exceed the
+   true difference, so most texts that merely share a passage are ruled out.
+   Only for the others are the texts sent and compared exactly.
 3. Two members may still link with each other but not with their hub. As one
    minus the similarity is a metric, a member settled close to the hub can't link
-   with one far from it. The others meet in blocks of bounded size. There the
-   numbers of shingles per hash bin rule out pairs: their summed differences
-   never exceed the true difference. The texts of pairs not ruled out are compared
-   exactly, and only a tree of links leaves the task.
+   with one far from it. The others meet in blocks of bounded size, where again the
+   bins rule out pairs before texts are compared. Only a tree of links leaves the task.
 4. Links are joined to components.
 
 Texts with equal sets count as one until the end, so exact copies cost nothing.
@@ -160,6 +161,28 @@ def _sets_of(texts, rule: Rule) -> Iterator[tuple[int, np.ndarray]]:
             yield own, hashes[end - n : end]
 
 
+def _screened(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
+    """Whether each member may link with its hub, and how far apart they are at least; the hub itself comes first."""
+    hub, hub_size, hub_counts = None, 0, None
+    for batch in batches:
+        hubs, members, ids, sizes = (batch[c].to_numpy(zero_copy_only=False) for c in ("hub", "member", "set_id", "n_shingles"))
+        counts = np.frombuffer(b"".join(batch["counts"].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
+        cuts = np.append(np.flatnonzero(~members), len(hubs))
+        parts = [(hub, hub_size, hub_counts, 0, int(cuts[0]))]
+        parts += [(hubs[a], sizes[a], counts[a], int(a) + 1, int(b)) for a, b in zip(cuts, cuts[1:])]
+        found = []
+        for hub, hub_size, hub_counts, a, b in parts:
+            if a < b:
+                apart = np.abs(counts[a:b] - hub_counts).sum(1)
+                found.append((slice(a, b), apart <= rule.most_apart(hub_size, sizes[a:b]), 2 * apart / (hub_size + sizes[a:b] + apart)))
+        if found:
+            join = lambda column: pa.array(np.concatenate([column[own] for own, _, _ in found]))
+            near, apart = (pa.array(np.concatenate([f[i] for f in found])) for i in (1, 2))
+            yield pa.RecordBatch.from_arrays(
+                [join(hubs), join(batch["hub_doc"].to_numpy()), join(ids), join(batch["doc_id"].to_numpy()), near, apart], ["hub", "hub_doc", "set_id", "doc_id", "near", "apart"]
+            )
+
+
 def _with_hub(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
     """Compare each hub's set with those of its members; a hub's own text comes before them."""
     hub, held = None, None
@@ -231,16 +254,17 @@ def _stars(sets: DataFrame, path: str) -> DataFrame:
     return met.select("member.doc_id", "member.set_id", F.col("hub.set_id").alias("hub"), F.col("hub.doc_id").alias("hub_doc")).where("set_id <> hub").distinct()
 
 
-def _hub_texts(stars: DataFrame, texts: DataFrame) -> DataFrame:
-    """Members and hubs with their texts, ``part`` by part of each hub; a hub's text goes to all its parts."""
+def _to_hubs(stars: DataFrame, content: DataFrame) -> DataFrame:
+    """Members and hubs with their ``content`` (by ``doc_id``), in order: each part of a hub begins with the hub's own."""
     per_hub = split_groups(stars.groupBy("hub", "hub_doc").agg(F.count("*").alias("n")))
     parts = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-    hubs = per_hub.select("hub", parts.alias("part"), F.lit(False).alias("member"), F.col("hub").alias("set_id"), F.col("hub_doc").alias("doc_id"))
+    hubs = per_hub.select("hub", "hub_doc", parts.alias("part"), F.lit(False).alias("member"), F.col("hub").alias("set_id"), F.col("hub_doc").alias("doc_id"))
     heavy = F.broadcast(per_hub.where("_parts > 1").select("hub", "_parts"))
     part = F.coalesce(F.pmod(F.xxhash64("set_id"), F.col("_parts")).cast("int"), F.lit(0))
-    members = stars.join(heavy, "hub", "left").select("hub", part.alias("part"), F.lit(True).alias("member"), "set_id", "doc_id")
+    members = stars.join(heavy, "hub", "left").select("hub", "hub_doc", part.alias("part"), F.lit(True).alias("member"), "set_id", "doc_id")
     sent = hubs.union(members)
-    return sent.join(only_with(texts, "doc_id", sent), "doc_id").select("hub", "part", "member", "set_id", "text")
+    found = sent.join(only_with(content, "doc_id", sent), "doc_id")
+    return found.repartition("hub", "part").sortWithinPartitions("hub", "part", "member")
 
 
 def _unsettled(compared: DataFrame, rule: Rule) -> DataFrame:
@@ -271,12 +295,16 @@ def component_ids(texts: DataFrame, sets: DataFrame, rule: Rule, path: str) -> D
     """
     spark = texts.sparkSession
     _stars(sets, path).write.parquet(f"{path}/stars")
-    sent = _hub_texts(spark.read.parquet(f"{path}/stars"), texts)
-    in_order = sent.repartition("hub", "part").sortWithinPartitions("hub", "part", "member")
-    in_order.mapInArrow(partial(_with_hub, rule=rule), "hub long, set_id long, linked boolean, apart double").write.parquet(f"{path}/compared")
-    compared = spark.read.parquet(f"{path}/compared")
-
     described = sets.where("set_id is not null and doc_id is not null").select("doc_id", "set_id", "n_shingles", "counts")
+    stars, own_set = spark.read.parquet(f"{path}/stars"), described.withColumnRenamed("set_id", "own_set")
+    at_hubs = _to_hubs(stars, own_set).where("own_set = set_id").select("hub", "hub_doc", "member", "set_id", "doc_id", "n_shingles", "counts")
+    at_hubs.mapInArrow(partial(_screened, rule=rule), "hub long, hub_doc long, set_id long, doc_id long, near boolean, apart double").write.parquet(f"{path}/screened")
+    screened = spark.read.parquet(f"{path}/screened")
+    near = _to_hubs(screened.where("near"), texts).select("hub", "set_id", "text")
+    near.mapInArrow(partial(_with_hub, rule=rule), "hub long, set_id long, linked boolean, apart double").write.parquet(f"{path}/compared")
+    far = screened.where("not near").select("hub", "set_id", F.lit(False).alias("linked"), "apart")
+    compared = spark.read.parquet(f"{path}/compared").union(far)
+
     left = _unsettled(compared, rule)
     one_each = described.join(left.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"])
     left.join(one_each, "set_id").write.parquet(f"{path}/unsettled")
