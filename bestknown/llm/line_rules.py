@@ -23,24 +23,35 @@ LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 MOST_LOST = 0.5
 
-# Phrases of page furniture as patterns, lower case. They count as whole words, and only where they make up most of a line.
+# Phrases of page furniture as patterns, lower case, each beginning with a letter. They count as whole words, and
+# only where they make up most of a line.
 PHRASES = (
     # English
     "all rights reserved", "privacy policy", "terms of use", "terms of services?", "terms and conditions", "sign up", "sign in(?:to)?", "sign out",
-    "log ?in(?:to)?(?: your account)?", "log ?out", "(?:un)?subscribe(?:s|d|rs?)?", "newsletters?", "click here", "read more", "share this", "skip to (?:main )?content",
-    "(?:enable|requires) javascript", "lorem ipsum", "back to top", "add to cart", "(?:we|this (?:web)?site) uses? cookies", "accept (?:all )?cookies", "cookie settings",
+    "log ?in(?:to)?(?: your account)?", "log ?out", "subscribe(?:s|d|rs?)?", "unsubscribe", "newsletters?", "click here", "read more", "share this", "skip to (?:main )?content",
+    "enable javascript", "requires javascript", "lorem ipsum", "back to top", "add to cart", "we use cookies", "this (?:web)?site uses cookies", "accept (?:all )?cookies", "cookie settings",
     # German
     "alle rechte vorbehalten", "datenschutz(?:erklärung)?", "impressum", "nutzungsbedingungen", "anmelden", "abmelden", "registrieren", "abonnieren", "hier klicken",
-    "weiterlesen", "mehr lesen", "zum inhalt springen", "nach oben", "in den warenkorb", "(?:wir|diese (?:web)?seite) verwende[nt] cookies", "cookies akzeptieren",
+    "weiterlesen", "mehr lesen", "zum inhalt springen", "nach oben", "in den warenkorb", "wir verwenden cookies", "diese (?:web)?seite verwendet cookies", "cookies akzeptieren",
     # French
     "tous droits réservés", "politique de confidentialité", "mentions légales", "conditions d['’]utilisation", "se connecter", "se déconnecter", "s['’]inscrire", "s['’]abonner",
-    "abonnez-vous", "cliquez ici", "lire la suite", "en savoir plus", "aller au contenu", "haut de page", "ajouter au panier", "(?:nous utilisons|ce site utilise) des cookies",
+    "abonnez-vous", "cliquez ici", "lire la suite", "en savoir plus", "aller au contenu", "haut de page", "ajouter au panier", "nous utilisons des cookies", "ce site utilise des cookies",
     # Spanish
     "todos los derechos reservados", "política de (?:privacidad|cookies)", "aviso legal", "términos (?:de uso|y condiciones)", "iniciar sesión", "cerrar sesión", "regístrate",
-    "suscríbete", "haz clic aquí", "leer más", "saltar al contenido", "volver arriba", "añadir al carrito", "(?:usamos|utilizamos|este sitio utiliza) cookies",
+    "suscríbete", "haz clic aquí", "leer más", "saltar al contenido", "volver arriba", "añadir al carrito", "usamos cookies", "utilizamos cookies", "este sitio utiliza cookies",
 )
-PHRASE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PHRASES)})(?![\p{{L}}\p{{N}}])"
-PHRASE_MOST_WORDS = 20
+
+
+def _by_first_letter(patterns: tuple[str, ...]) -> str:
+    """One pattern for all, so that a text is held only against those that begin with its letter."""
+    rest: dict[str, list[str]] = {}
+    for p in patterns:
+        rest.setdefault(p[0], []).append(p[1:])
+    return "|".join(f"{letter}(?:{'|'.join(own)})" for letter, own in rest.items())
+
+
+PHRASE = rf"(?<![\p{{L}}\p{{N}}])(?:{_by_first_letter(PHRASES)})(?![\p{{L}}\p{{N}}])"
+PHRASE_LINE_CHARS = 200
 # Entries of menus that stand one to a line, lower case; a line must hold nothing else.
 ENTRIES = (
     "home(?: ?page)?", "menu", "search", "contact(?: us)?", "about(?: us)?", "help", "faq", "site ?map", "next(?: page)?", "previous(?: page)?", "print", "share",
@@ -48,8 +59,8 @@ ENTRIES = (
     "accueil", "rechercher?", "contactez-nous", "à propos", "aide", "plan du site", "suivant", "précédent", "retour", "imprimer", "partager",
     "inicio", "menú", "buscar", "contacto", "sobre nosotros", "ayuda", "mapa del sitio", "siguiente", "anterior", "volver", "imprimir", "compartir",
 )
-ENTRY_LINE = rf"^[^\p{{L}}\p{{N}}]*(?:{'|'.join(ENTRIES)})[^\p{{L}}\p{{N}}]*$"
-ENTRY_MOST_WORDS = 4
+ENTRY_LINE = rf"^[^\p{{L}}\p{{N}}]*(?:{_by_first_letter(ENTRIES)})[^\p{{L}}\p{{N}}]*$"
+ENTRY_LINE_CHARS = 40
 # Separators between the entries of a menu, standing alone between spaces.
 MENU_SEPARATOR = r"[\x20\x09][|»›·•>][\x20\x09]"
 # A word of shouting or decoration: doubled marks or several symbols at its end.
@@ -71,11 +82,12 @@ def _words(text: Column) -> Column:
 def line_fails(line: Column) -> Column:
     """Whether a line breaks a rule; lines without a word never do."""
     n_words = _count(F.trim(line), SPACES) + 1
-    marked = lambda pattern: _count(line, pattern) > MOST_MARKED * n_words
+    # Most lines hold no mark at all; only the others are split to count.
+    marked = lambda pattern: line.rlike(pattern) & (_count(line, pattern) > MOST_MARKED * n_words)
     letters = lambda part: F.char_length(F.regexp_replace(part, r"\P{L}+", ""))
     low = F.lower(line)
-    boilerplate = (n_words <= PHRASE_MOST_WORDS) & low.rlike(PHRASE) & (2 * letters(F.regexp_replace(low, PHRASE, "")) < letters(low))
-    entry = (n_words <= ENTRY_MOST_WORDS) & low.rlike(ENTRY_LINE)
+    boilerplate = (F.char_length(line) <= PHRASE_LINE_CHARS) & low.rlike(PHRASE) & (2 * letters(F.regexp_replace(low, PHRASE, "")) < letters(low))
+    entry = (F.char_length(line) <= ENTRY_LINE_CHARS) & low.rlike(ENTRY_LINE)
     return marked(MENU_SEPARATOR) | marked(LOUD_WORD) | boilerplate | entry
 
 
