@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bestknown import presets
 from bestknown.functions.text import strip_ws
 from bestknown.operators import periods, records
+from bestknown.operators.closest import closest_listed
 
 KEYS = list(presets.PROBLEM_KEYS)
 
@@ -21,20 +22,12 @@ def unlisted_problems(algorithms: DataFrame, problems: DataFrame) -> DataFrame:
 
     ``edits`` counts the single-character changes between the two variations,
     case ignored; ties go to the variation that sorts first. Both it and
-    ``suggestion`` are NULL when the family is not listed. Only distinct
-    problems are compared, and each task keeps the best match so far, so the
-    compared pairs are never shuffled.
+    ``suggestion`` are NULL when the family is not listed.
     """
     listed = problems.select(KEYS).distinct()
     unlisted = algorithms.groupBy(KEYS).agg(F.count("*").alias("n_rows")).join(listed, KEYS, "left_anti")
-    choices = listed.select("family", F.col("variation").alias("suggestion"))
-    edits = F.levenshtein(F.lower("variation"), F.lower("suggestion"))
-    closest = F.min(F.when(F.col("suggestion").isNotNull(), F.struct(edits.alias("edits"), "suggestion")))
-    return (
-        unlisted.join(choices, "family", "left")
-        .groupBy(*KEYS, "n_rows")
-        .agg(closest.alias("closest"))
-        .select(*KEYS, "n_rows", F.col("closest").isNotNull().alias("family_listed"), "closest.suggestion", "closest.edits")
+    return closest_listed(unlisted, listed, "family", "variation").select(
+        *KEYS, "n_rows", F.col("edits").isNotNull().alias("family_listed"), "suggestion", "edits"
     )
 
 
