@@ -23,8 +23,8 @@ values, so that a single group is spread over all tasks.
 
 Reports that only need the events read them from the small table, so the
 full table is scanned once and never shuffled whole. Per-row flags need one
-join back on (group, year, row_id), which spreads evenly because row ids are
-unique.
+join back: on the row id alone where it is unique, shuffling only rows that may
+be events, or else on (group, year, row_id).
 """
 
 from __future__ import annotations
@@ -37,9 +37,15 @@ from pyspark.sql import functions as F
 
 from bestknown import presets
 from bestknown.operators.ordering import other_ranges, value_ranges
+from bestknown.session import checkpoint_root
 
 _FIRST = "_first"
 
+# Up to this many events (about 50 MB in memory) are copied to every task that flags rows.
+COPIED_EVENTS = 1_000_000
+# Size of the filter of event ids that takes their place beyond that: 32 MB.
+FILTER_BITS = 2**28
+
 
 def _null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str
@@ -180,6 +186,27 @@ def improvement_events(
     return events.where(keep).drop("is_first", "is_record")
 
 
+def _join_flags(df: DataFrame, events: DataFrame, order_col: str, copied_events: int) -> DataFrame:
+    """Left-join the few ``events`` to all rows without shuffling the rows that have none.
+
+    Few enough events are copied to every task. Otherwise every task gets a
+    bitmap of hashed event ids, and only rows whose bit is set are joined;
+    that costs a second scan of ``df``, but the shuffle grows with the events alone.
+    """
+    checkpoint_root(df.sparkSession)
+    events = events.checkpoint()
+    if events.count() <= copied_events:
+        return df.join(F.broadcast(events), order_col, "left")
+    bit = F.pmod(F.xxhash64(order_col), F.lit(FILTER_BITS))
+    place = F.bitmap_bit_position(bit)
+    bitmap = events.groupBy(F.bitmap_bucket_number(bit).alias("_bucket")).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.coalesce(byte.bitwiseAND(F.element_at(F.array(*(F.lit(1 << i) for i in range(8))), (place % 8 + 1).cast("int"))) != 0, F.lit(False))
+    probed = df.withColumn("_bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(bitmap), "_bucket", "left").withColumn("_may_be", is_set)
+    likely = probed.where("_may_be").select(df.columns).join(events, order_col, "left")
+    return likely.unionByName(probed.where("NOT _may_be").select(df.columns), allowMissingColumns=True)
+
+
 def mark_improvements(
     df: DataFrame,
     keys: Sequence[str] = presets.PROBLEM_KEYS,
@@ -188,17 +215,20 @@ def mark_improvements(
     order_col: str = "row_id",
     unique_rows: bool = False,
     continuous: bool = False,
+    copied_events: int = COPIED_EVENTS,
 ) -> DataFrame:
     """Every input row with ``is_first`` and ``is_improvement`` (never NULL).
 
     Set ``unique_rows`` when ``order_col`` is unique in the whole table and
-    never NULL: the flags then join back on that column alone. Set
-    ``continuous`` for a metric with many values per group.
+    never NULL: rows that are no event then get their flags in place, without
+    a shuffle, and the events are computed at once. ``copied_events`` is the
+    number of events that may be copied to every task. Set ``continuous`` for a
+    metric with many values per group.
     """
     events = progression_events(df, keys, metric, year_col, order_col, continuous=continuous)
     flags = ["is_first", F.lit(True).alias("_improved")]
     if unique_rows:
-        marked = df.join(events.select(order_col, *flags), order_col, "left")
+        marked = _join_flags(df, events.select(order_col, *flags), order_col, copied_events)
     else:
         place = [*keys, year_col, order_col]
         marked = _null_safe_join(df, events.select(*place, *flags), place, "left")

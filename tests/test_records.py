@@ -172,3 +172,24 @@ def test_improvement_magnitude_per_decade_equals_a_row_loop(spark, data_root):
             best[key] = value
         got = {r.period: (r.n, r.total_drop, r.mean_drop) for r in catalog_jobs.improvement_magnitude_per_decade(spark, folder).collect()}
         assert got == {p: (len(d), sum(d), sum(d) / len(d) if d else None) for p, d in drops.items()}
+
+
+def test_flags_through_the_filter_of_event_ids(spark):
+    """Too many events to copy: the flags stay the same, and rows that are no event are not shuffled."""
+    rows = spark.range(-20_000, 20_000).selectExpr(
+        "id AS row_id", "string(pmod(id * 7919, 5003)) AS family", "'v' AS variation",
+        "int(1980 + pmod(id, 40)) AS year", "IF(id % 9 = 0, NULL, double(pmod(xxhash64(id), 8))) AS time_class",
+    )
+    copied = records.mark_improvements(rows, unique_rows=True)
+    filtered = records.mark_improvements(rows, unique_rows=True, copied_events=0)
+    assert filtered.columns == copied.columns
+    assert filtered.count() == 40_000
+    assert filtered.exceptAll(copied).isEmpty()
+    assert filtered.exceptAll(records.mark_improvements(rows)).isEmpty()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = records.mark_improvements(rows, unique_rows=True, copied_events=0)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning(row_id") == 2  # likely rows and events; all others pass by
