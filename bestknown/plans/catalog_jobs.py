@@ -15,7 +15,7 @@ from bestknown.functions.labels import event_label as event_label_of
 from bestknown.functions.numbers import parse_number
 from bestknown.functions.text import normalize_family as normalize_family_of
 from bestknown.operators import cleaning, keys, periods, records, stats
-from bestknown.plans import insights, primary
+from bestknown.plans import bounds, insights, primary
 from bestknown.sources.sheets import read_algorithms, read_problems
 
 
@@ -349,3 +349,13 @@ def domain_progress_per_decade(spark: SparkSession, tables_dir: str) -> DataFram
 def author_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Authors with their algorithms, improvements and best-known results still held."""
     return insights.author_records(clean_algorithms(spark, tables_dir))
+
+
+def open_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which listed problems are settled or open, and where quantum algorithms beat the upper bound."""
+    return bounds.open_problems(clean_algorithms(spark, tables_dir), clean_problems(spark, tables_dir))
+
+
+def classes_from_expressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each time class checked against its complexity expression, and supplied where it is missing."""
+    return bounds.classes_from_expressions(clean_algorithms(spark, tables_dir))

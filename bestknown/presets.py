@@ -171,6 +171,18 @@ CLASS_LABELS = {
     8: "O(2ⁿ)",
 }
 
+# How each integer time class grows: rate of the exponential, power of n, power of log n.
+CLASS_GROWTH = {
+    1: (0, 0, 0),
+    2: (0, 0, 1),
+    3: (0, 1, 0),
+    4: (0, 1, 1),
+    5: (0, 2, 0),
+    6: (0, 3, 0),
+    7: (0, 4, 0),
+    8: (1, 0, 0),
+}
+
 # Suffixes removed from event labels, tried once each in this order.
 LABEL_SUFFIXES = (" Algorithm", " algorithm", "'s Algorithm", "'s algorithm")
 LABEL_MAX_CHARS = 28
