@@ -15,7 +15,7 @@ from bestknown.functions.labels import event_label as event_label_of
 from bestknown.functions.numbers import parse_number
 from bestknown.functions.text import normalize_family as normalize_family_of
 from bestknown.operators import cleaning, keys, periods, records, stats
-from bestknown.plans import bounds, insights, primary
+from bestknown.plans import bounds, insights, papers, primary
 from bestknown.sources.sheets import read_algorithms, read_problems
 
 
@@ -359,3 +359,8 @@ def open_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classes_from_expressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each time class checked against its complexity expression, and supplied where it is missing."""
     return bounds.classes_from_expressions(clean_algorithms(spark, tables_dir))
+
+
+def paper_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Papers, merged from entries that share an identifier, with their improvements and best-known results still held."""
+    return papers.paper_records(clean_algorithms(spark, tables_dir))

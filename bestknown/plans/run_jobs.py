@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestknown import presets
-from bestknown.operators import cleaning, keys
+from bestknown.operators import cleaning, keys, quarantine
 from bestknown.plans import comparison, insights, primary
 from bestknown.session import durable_dir, work_dir
 from bestknown.sources import exports, publish, sheets
@@ -161,3 +161,24 @@ def stream_improvement_events(spark: SparkSession, tables_dir: str, root: str |
     query = improvements.run_improvement_stream(sheet_stream(spark, tables_dir), f"{root}/out", f"{root}/progress")
     query.awaitTermination()
     return improvements.current_events(spark, f"{root}/out", f"{root}/progress")
+
+
+def quarantine_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Set aside the rows that cleaning drops, and list every cell at fault in both sheets.
+
+    The dropped rows go, as they came, to the Parquet tables ``algorithms`` and
+    ``problems`` in ``root``, which must not hold them yet; it defaults to a fresh
+    folder ``bestknown/quarantine_report/...`` in the checkpoint folder.
+    """
+    root = root or work_dir(spark, "quarantine_report")
+    faults = []
+    for name, raw, fields in (
+        ("algorithms", sheets.read_algorithms(spark, tables_dir), presets.ALGORITHM_FIELDS),
+        ("problems", sheets.read_problems(spark, tables_dir), presets.PROBLEM_FIELDS),
+    ):
+        judged = quarantine.with_faults(raw, fields)
+        quarantine.dropped_rows(judged).write.parquet(f"{root}/{name}")
+        faults.append(judged.select(F.lit(name).alias("table_name"), "row_id", "source_file", "sheet_row", F.inline("faults")))
+    return faults[0].union(faults[1]).select(
+        "table_name", "row_id", "column_name", "source_file", "sheet_row", "value", "drops_row"
+    )
