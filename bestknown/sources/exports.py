@@ -4,6 +4,10 @@ CSV: UTF-8 with a header, every non-NULL field quoted and quotes doubled, so
 commas, quotes, newlines and backslashes survive; NULL is an empty unquoted
 field. JSON Lines: one object per row with every column present, NULL as
 null. Both are read back with the table's explicit schema, never inferred.
+
+``compression`` (such as 'gzip') is for exports that are kept: the text is
+several times the size of the table's Parquet files. Readers tell it from the
+file names.
 """
 
 from __future__ import annotations
@@ -21,10 +25,13 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# For gzip: its fastest level takes under half the CPU time of the default, for files about 30 % larger.
+_FILE_OPTIONS = {"zlib.compress.level": "BEST_SPEED"}
+
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", compression: str = "none") -> None:
     """Write ``df`` as headed, fully quoted UTF-8 CSV files under ``path``."""
-    df.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
+    df.write.mode(mode).options(**_CSV_OPTIONS, **_FILE_OPTIONS).csv(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -38,9 +45,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite", compression: str = "none") -> None:
     """Write ``df`` as JSON Lines, keeping NULL fields as explicit nulls."""
-    df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+    df.write.mode(mode).options(**_FILE_OPTIONS).json(path, compression=compression, ignoreNullFields=False)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -5,8 +5,8 @@
 ``<root>/<version>/builds/<build id>/``:
 
 * ``algorithms/`` and ``problems/``: the cleaned tables as Parquet;
-* ``algorithms_csv/``, ``problems_csv/``: headed CSV exports;
-* ``algorithms_json/``, ``problems_json/``: JSON Lines exports.
+* ``algorithms_csv/``, ``problems_csv/``: headed CSV exports, gzipped;
+* ``algorithms_json/``, ``problems_json/``: JSON Lines exports, gzipped.
 
 Then ``<root>/<version>/summaries/<build id>/`` (rows, distinct problems and distinct
 families per table, and the build id) is written last. The summary is the
@@ -112,7 +112,7 @@ def publish_tables(
         tables[name].write.mode("overwrite").parquet(f"{target}/{name}")
 
     def export(name: str, writer, suffix: str) -> None:
-        writer(spark.read.parquet(f"{target}/{name}"), f"{target}/{name}_{suffix}")
+        writer(spark.read.parquet(f"{target}/{name}"), f"{target}/{name}_{suffix}", compression="gzip")
 
     # The tables, and then their exports, are independent jobs: submitted
     # together, the scheduler runs their stages side by side.

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from bestknown.sources import publish
-from tests.helpers import raw_algorithms, raw_problems
+import glob
+import gzip
+
+from bestknown.sources import exports, publish
+from tests.helpers import raw_algorithms, raw_problems, rows_of
 from tests.test_records import PRIMARY_ROWS
 
 
@@ -54,3 +57,17 @@ def test_an_incomplete_summary_is_no_publication(spark, scratch):
     partial.limit(0).write.json(f"{scratch}/v1/summaries/1")
     assert publish.read_summary(spark, scratch, "v1") is None
     assert publish.publish_clean_tables(alg, prob, scratch).count() == 2
+
+
+def test_published_exports_are_compressed_and_read_back_whole(spark, scratch):
+    # Made-up prose, long enough to show in the size of the files.
+    rows = [dict(row_id=i, family_name="Sorting", year="1990", description=f'entry {i}, "quoted"\n' * 200) for i in range(50)]
+    table = publish.clean_algorithms(raw_algorithms(spark, rows))
+    publish.publish_tables({"algorithms": table}, scratch)
+    target = publish.current_build_dir(spark, scratch, "v1")
+    for kind, read in (("csv", exports.read_csv), ("json", exports.read_json_lines)):
+        files = glob.glob(f"{target}/algorithms_{kind}/part-*")
+        packed = sum(len(open(f, "rb").read()) for f in files)
+        text = sum(len(gzip.open(f).read()) for f in files)
+        assert packed * 4 < text
+        assert rows_of(read(spark, f"{target}/algorithms_{kind}", table.schema)) == rows_of(table)
