@@ -109,7 +109,7 @@ def publish_tables(
     tables = {**cleaned, **notes}
 
     def write_parquet(name: str) -> None:
-        tables[name].write.mode("overwrite").parquet(f"{target}/{name}")
+        tables[name].write.mode("overwrite").parquet(f"{target}/{name}", compression="zstd")
 
     def export(name: str, writer, suffix: str) -> None:
         writer(spark.read.parquet(f"{target}/{name}"), f"{target}/{name}_{suffix}", compression="gzip")

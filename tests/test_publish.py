@@ -5,6 +5,8 @@ from __future__ import annotations
 import glob
 import gzip
 
+import pyarrow.parquet as pq
+
 from bestknown.sources import exports, publish
 from tests.helpers import raw_algorithms, raw_problems, rows_of
 from tests.test_records import PRIMARY_ROWS
@@ -71,3 +73,10 @@ def test_published_exports_are_compressed_and_read_back_whole(spark, scratch):
         text = sum(len(gzip.open(f).read()) for f in files)
         assert packed * 4 < text
         assert rows_of(read(spark, f"{target}/algorithms_{kind}", table.schema)) == rows_of(table)
+
+
+def test_published_tables_are_stored_compactly(spark, scratch):
+    publish.publish_tables({"algorithms": publish.clean_algorithms(raw_algorithms(spark, PRIMARY_ROWS))}, scratch)
+    files = glob.glob(f"{publish.current_build_dir(spark, scratch, 'v1')}/algorithms/part-*")
+    groups = [m.row_group(i) for m in map(pq.read_metadata, files) for i in range(m.num_row_groups)]
+    assert groups and {g.column(i).compression for g in groups for i in range(g.num_columns)} == {"ZSTD"}
