@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import glob
 import gzip
+import os
 
 import pyarrow.parquet as pq
 
+from bestknown.plans import run_jobs
 from bestknown.sources import exports, publish
 from tests.helpers import raw_algorithms, raw_problems, rows_of
 from tests.test_records import PRIMARY_ROWS
 
 
+def size_of(folder: str) -> int:
+    return sum(os.path.getsize(f) for f in glob.glob(f"{folder}/**/part-*", recursive=True))
+
+
 def test_publish_reuse_and_rebuild(spark, scratch):
     alg = raw_algorithms(spark, PRIMARY_ROWS)
     prob = raw_problems(spark, [
@@ -80,3 +86,15 @@ def test_published_tables_are_stored_compactly(spark, scratch):
     files = glob.glob(f"{publish.current_build_dir(spark, scratch, 'v1')}/algorithms/part-*")
     groups = [m.row_group(i) for m in map(pq.read_metadata, files) for i in range(m.num_row_groups)]
     assert groups and {g.column(i).compression for g in groups for i in range(g.num_columns)} == {"ZSTD"}
+
+
+def test_a_publication_takes_less_room_than_plain_csv(spark, small_dir, scratch):
+    summary = {r.table_name: r.n_rows for r in run_jobs.publish_clean_tables(spark, small_dir, root=scratch).collect()}
+    target = publish.current_build_dir(spark, scratch, "v1")
+    for name, n_rows in summary.items():
+        table = publish.read_published(spark, scratch, "v1", name)
+        assert table.count() == n_rows
+        assert exports.read_csv(spark, f"{target}/{name}_csv", table.schema).exceptAll(table).isEmpty()
+        assert exports.read_json_lines(spark, f"{target}/{name}_json", table.schema).count() == n_rows
+        exports.write_csv(table, f"{scratch}/plain/{name}")
+    assert size_of(target) < size_of(f"{scratch}/plain")
