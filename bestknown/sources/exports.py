@@ -25,8 +25,10 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# For gzip: its fastest level takes under half the CPU time of the default, for files about 30 % larger.
-_FILE_OPTIONS = {"zlib.compress.level": "BEST_SPEED"}
+# CSV with newlines inside fields and gzip files cannot be split, so one task reads a whole file: files
+# stay short however many rows the task that writes them has. gzip's fastest level takes under half the
+# CPU time of the default, for files about 30 % larger.
+_FILE_OPTIONS = {"maxRecordsPerFile": "50000", "zlib.compress.level": "BEST_SPEED"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", compression: str = "none") -> None:

@@ -35,6 +35,16 @@ def test_json_round_trip_keeps_nulls(spark, scratch):
     assert rows_of(back) == rows_of(clean)
 
 
+def test_long_exports_are_cut_into_files_that_tasks_read_side_by_side(spark, scratch):
+    table = spark.range(0, 120_001, numPartitions=1)
+    for kind, write, read in (("csv", exports.write_csv, exports.read_csv), ("json", exports.write_json_lines, exports.read_json_lines)):
+        write(table, f"{scratch}/{kind}", compression="gzip")
+        back = read(spark, f"{scratch}/{kind}", table.schema)
+        per_file = [r["count"] for r in back.groupBy("_metadata.file_name").count().collect()]
+        assert sorted(per_file) == [20_001, 50_000, 50_000]
+        assert back.distinct().count() == 120_001
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_export_jobs_on_tables(spark, data_root, folder):
     from bestknown.plans import catalog_jobs, run_jobs
