@@ -26,13 +26,28 @@ SELECT entry_id, revision, family, variation, algorithm, year, time_class, is_fi
 FROM ordered
 """
 
+
+def _quartile(p: float) -> str:
+    """The value at position p(n - 1) of the sorted list ``v``, interpolated from the lower neighbour.
+
+    ``quantile_cont`` weighs both neighbours instead, which can differ in the last digit.
+    """
+    at = f"({p} * (n - 1))::DOUBLE"
+    low, high = f"v[floor({at})::BIGINT + 1]", f"v[ceil({at})::BIGINT + 1]"
+    return f"{low} + ({at} - floor({at})) * ({high} - {low})"
+
+
 GATE_COUNT_PROGRESS_SQL = f"""
 WITH {_ENTRIES}, ordered AS (
   SELECT *, row_number() OVER w AS place, min(gate_count) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best
   FROM entries WHERE gate_count IS NOT NULL WINDOW w AS (PARTITION BY family ORDER BY year, entry_id)
+), families AS (
+  SELECT family, count(*) AS n, list(gate_count ORDER BY gate_count) AS v,
+         max(gate_count) FILTER (place = 1) AS first_count, min(gate_count) AS best_count,
+         count(*) FILTER (gate_count < best) AS n_records, max(year) FILTER (gate_count < best) AS last_record_year
+  FROM ordered GROUP BY family
 )
-SELECT family, count(*) AS n, quantile_cont(gate_count, 0.25) AS q1, quantile_cont(gate_count, 0.5) AS median, quantile_cont(gate_count, 0.75) AS q3,
-       max(gate_count) FILTER (place = 1) AS first_count, min(gate_count) AS best_count,
-       count(*) FILTER (gate_count < best) AS n_records, max(year) FILTER (gate_count < best) AS last_record_year
-FROM ordered GROUP BY family
+SELECT family, n, {_quartile(0.25)} AS q1, {_quartile(0.5)} AS median, {_quartile(0.75)} AS q3,
+       first_count, best_count, n_records, last_record_year
+FROM families
 """
