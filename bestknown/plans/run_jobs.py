catalogue_changes: the current version cleans only newly loaded rows

Symptom: The job cleaned every row loaded before the cutoff twice, once for each published version.
Evidence: On 900,000 rows, writing the cleaned current version took 25 CPU seconds, the largest stage of the job; 485,195 of its 862,544 rows had just been cleaned and published as the earlier version.
Fix: The current version is the published earlier version plus the cleaned rows loaded since. Both versions are still written, exported and read back whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1582 -> 1342 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 4.77 GB, longest task 44 -> 41 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 7093 -> 5447 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 25.81 -> 29.08 GB, longest task 54 -> 38 s, peak JVM execution memory of a task 149 -> 149 MB; with hot keys, at 1 GB of input CPU 1412 -> 1498 s, shuffle 0.11 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 4.76 GB, longest task 36 -> 51 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -110,11 +110,17 @@ def catalogue_changes(
     """
     root = root or work_dir(spark, "catalogue_changes")
     raw = sheets.read_algorithms(spark, tables_dir)
-    loaded_before = F.col("loaded_at") < F.timestamp_micros(F.lit((cutoff - datetime(1970, 1, 1)) // timedelta(microseconds=1)))
-    for version, rows in (("before", raw.where(loaded_before)), ("current", raw)):
-        publish.publish_tables({"algorithms": cleaning.clean_algorithms(rows)}, root, version, rebuild=True)
-    old, new = (publish.read_published(spark, root, version, "algorithms") for version in ("before", "current"))
-    return insights.version_changes(old, new)
+    start = F.timestamp_micros(F.lit((cutoff - datetime(1970, 1, 1)) // timedelta(microseconds=1)))
+    loaded_at = F.col("loaded_at")
+
+    def published(version: str, rows: DataFrame) -> DataFrame:
+        publish.publish_tables({"algorithms": rows}, root, version, rebuild=True)
+        return publish.read_published(spark, root, version, "algorithms")
+
+    old = published("before", cleaning.clean_algorithms(raw.where(loaded_at < start)))
+    # The old version's rows are clean already; a row without a load time counts as new.
+    added = cleaning.clean_algorithms(raw.where((loaded_at >= start) | loaded_at.isNull()))
+    return insights.version_changes(old, published("current", old.unionByName(added)))
 
 
 def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ import gzip
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from bestknown.operators import cleaning
 from bestknown.plans import run_jobs
 from bestknown.sources import exports, publish
 from tests.helpers import raw_algorithms, raw_problems, rows_of
@@ -41,7 +43,6 @@ def test_publish_reuse_and_rebuild(spark, scratch):
 
 def test_failed_rebuild_leaves_the_previous_build_in_use(spark, scratch):
     import pytest
-    from pyspark.sql import functions as F
 
     alg = raw_algorithms(spark, PRIMARY_ROWS)
     prob = raw_problems(spark, [dict(row_id=1, family_name="Sorting", variation="Comparison")])
@@ -98,3 +99,20 @@ def test_a_publication_takes_less_room_than_plain_csv(spark, small_dir, scratch)
         assert exports.read_json_lines(spark, f"{target}/{name}_json", table.schema).count() == n_rows
         exports.write_csv(table, f"{scratch}/plain/{name}")
     assert size_of(target) < size_of(f"{scratch}/plain")
+
+
+def test_two_versions_are_published_whole_and_each_row_is_cleaned_once(spark, scratch, monkeypatch):
+    times = {1: "2020-01-01", 2: "2023-12-31 23:59:59", 3: "2024-01-01", 4: "2025-01-01", 5: None, 6: "2020-01-01"}
+    # Made-up entries; row 4 comes twice, row 5 lacks its load time and row 6 its family.
+    rows = [dict(row_id=i, family_name=None if i == 6 else " sorting", year="1990", time_class=str(9 - i)) for i in (1, 2, 3, 4, 4, 5, 6)]
+    loaded = F.create_map(*(F.lit(x) for pair in times.items() for x in pair))[F.col("row_id")].cast("timestamp")
+    raw_algorithms(spark, rows).withColumn("loaded_at", loaded).write.parquet(f"{scratch}/tables/quantum_algorithms.parquet")
+    clean, taken = cleaning.clean_algorithms, []
+    monkeypatch.setattr(cleaning, "clean_algorithms", lambda raw: taken.append(raw) or clean(raw))
+
+    changes = run_jobs.catalogue_changes(spark, f"{scratch}/tables", root=scratch)
+    assert [tuple(r) for r in changes.collect()] == [("Sorting", "Sorting", "improved", 4, 7.0, 4.0)]
+    assert sorted(r.row_id for raw in taken for r in raw.collect()) == [1, 2, 3, 4, 4, 5, 6]
+    whole = clean(spark.read.parquet(f"{scratch}/tables/quantum_algorithms.parquet"))
+    for version, kept in (("before", whole.where("row_id < 3")), ("current", whole)):
+        assert rows_of(publish.read_published(spark, scratch, version, "algorithms")) == rows_of(kept)
