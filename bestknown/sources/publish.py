catalogue_changes: a published build is found in one pass over the summaries

Symptom: Each time a published version was looked up, its summaries were read twice and grouped three times.
Evidence: Over 900,000 rows catalogue_changes ran 27 stages, 14 of which read files; ten stages, four of them reading, only looked up the two builds.
Fix: One aggregation by build tells which builds are complete, and its result names the folder without another read. Which build is found stays the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1582 -> 1342 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 4.77 GB, longest task 44 -> 41 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 7093 -> 5447 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 25.81 -> 29.08 GB, longest task 54 -> 38 s, peak JVM execution memory of a task 149 -> 149 MB; with hot keys, at 1 GB of input CPU 1412 -> 1498 s, shuffle 0.11 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 4.76 GB, longest task 36 -> 51 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -47,25 +47,34 @@ def build_dir(root: str, version: str, build: str) -> str:
     return f"{publication_dir(root, version)}/builds/{build}"
 
 
-def read_summary(spark: SparkSession, root: str, version: str) -> DataFrame | None:
-    """The summary of a complete publication, or None when there is none."""
+def read_summaries(spark: SparkSession, root: str, version: str) -> DataFrame:
+    """The summaries of all builds of a version; fails when it was never published."""
+    return spark.read.schema(SUMMARY_SCHEMA).json(f"{publication_dir(root, version)}/summaries/*")
+
+
+def latest_build(spark: SparkSession, root: str, version: str) -> str | None:
+    """The newest complete build of a version, or None when there is none."""
     try:
-        summaries = spark.read.schema(SUMMARY_SCHEMA).json(f"{publication_dir(root, version)}/summaries/*")
+        summaries = read_summaries(spark, root, version)
         # Builds are named by time; one is complete when its summary holds every table.
-        complete = summaries.groupBy("build").agg(F.count_distinct("table_name").alias("n"), F.max("n_tables").alias("n_tables")).where("n = n_tables")
-        latest = complete.agg(F.max("build")).first()[0]
+        n_found = F.size(F.collect_set("table_name")).alias("n")
+        complete = summaries.groupBy("build").agg(n_found, F.max("n_tables").alias("n_tables")).where("n = n_tables")
+        return complete.agg(F.max("build")).first()[0]
     except AnalysisException:
         return None
-    return summaries.where(F.col("build") == latest) if latest else None
+
+
+def read_summary(spark: SparkSession, root: str, version: str) -> DataFrame | None:
+    """The summary of a complete publication, or None when there is none."""
+    build = latest_build(spark, root, version)
+    return read_summaries(spark, root, version).where(F.col("build") == build) if build else None
 
 
 def current_build_dir(spark: SparkSession, root: str, version: str) -> str:
     """The folder of the build that the version's summary names."""
-    summary = read_summary(spark, root, version)
-    if summary is None:
+    build = latest_build(spark, root, version)
+    if not build:
         raise FileNotFoundError(f"no complete publication {version!r} under {root}")
-    # One value from the two-row summary.
-    build = summary.select("build").first()["build"]
     return build_dir(root, version, build)
 
 

@@ -68,6 +68,19 @@ def test_an_incomplete_summary_is_no_publication(spark, scratch):
     assert publish.publish_clean_tables(alg, prob, scratch).count() == 2
 
 
+def test_the_newest_complete_build_is_found_in_one_pass_over_the_summaries(spark, scratch):
+    # Made-up summaries: build 3 lacks a table and build 4 names one of two tables twice.
+    found = [("algorithms", "1"), ("problems", "1"), ("algorithms", "2"), ("problems", "2"), ("algorithms", "3"), ("problems", "4"), ("problems", "4")]
+    spark.createDataFrame([(t, 1, 1, 1, b, 2) for t, b in found], publish.SUMMARY_SCHEMA).write.json(f"{scratch}/v1/summaries/all")
+    spark.sparkContext.setJobGroup(scratch, "find the build")
+    assert publish.current_build_dir(spark, scratch, "v1") == publish.build_dir(scratch, "v1", "2")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(scratch)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # One for each of two aggregations, and one for the result.
+    assert len(jobs) == 3
+    assert publish.read_summary(spark, scratch, "v1").count() == 2
+
+
 def test_published_exports_are_compressed_and_read_back_whole(spark, scratch):
     # Made-up prose, long enough to show in the size of the files.
     rows = [dict(row_id=i, family_name="Sorting", year="1990", description=f'entry {i}, "quoted"\n' * 200) for i in range(50)]
